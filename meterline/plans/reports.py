@@ -16,6 +16,7 @@ from meterline.feeds import FHV, GREEN, METERED_FEEDS, YELLOW
 from meterline.functions.trips import SHARED_TRIP
 from meterline.months import Month
 from meterline.operators import reports as R
+from meterline.operators import sketches
 from meterline.operators.conform import label_feed
 from meterline.operators.joins import broadcast_if_small, zone_boroughs
 from meterline.plans.facts import (
@@ -360,3 +361,17 @@ def fhv_column_summary(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH
         f"'{n}', `{n}__count`, `{n}__mean`, `{n}__stddev`, `{n}__min`, `{n}__max`" for n in numeric + text
     )
     return one.select(F.expr(f"stack({len(numeric) + len(text)}, {rows})").alias("column_name", "count", "mean", "stddev", "min", "max"))
+
+
+# --- sketches --------------------------------------------------------------------------
+
+
+def approx_distinct_routes(spark: SparkSession, tables_dir: str, months=LANDED_MONTHS) -> DataFrame:
+    """Estimated distinct (pickup, drop-off) zone pairs per feed and landed month."""
+    facts = labelled_facts(spark, tables_dir, months, columns=["PickupLocationId", "DropLocationId", "ProcessMonth"])
+    return sketches.approx_distinct_routes(facts, ["TaxiType", "ProcessMonth"])
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH, top: int = 20) -> DataFrame:
+    """The heaviest zone pairs of the yellow fact for one month, with their trip counts."""
+    return sketches.heavy_routes(feed_fact(spark, tables_dir, YELLOW, month), top=top)
