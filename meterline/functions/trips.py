@@ -37,3 +37,14 @@ def duration_minutes(start, end) -> Column:
 def trip_type(shared: Column) -> Column:
     """``SharedTrip`` where ``shared`` is true, otherwise (also when null) ``SoloTrip``."""
     return F.when(shared, F.lit(SHARED_TRIP)).otherwise(F.lit(SOLO_TRIP))
+
+
+def hour_start(ts) -> Column:
+    """The timestamp truncated to its hour, staying zone-free.
+
+    ``date_trunc`` returns a session-zone timestamp, which would shift
+    wall-clock hours around clock changes; this rebuilds the hour from its
+    calendar parts instead.
+    """
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -29,13 +29,15 @@ def payment_type_dimension(lines: DataFrame, line_col: str = "line") -> DataFram
     return json_lines_permissive(lines, PAYMENT_TYPE_SCHEMA, line_col).drop("_corrupt_record")
 
 
-def base_dimension(bases: DataFrame) -> DataFrame:
+def base_dimension(bases: DataFrame, carry=()) -> DataFrame:
     """Flatten nested base records to the 13-column dimension, no deduplication.
 
     A null ``address`` or ``geo_location`` gives null in each of its fields;
-    text is kept verbatim.
+    text is kept verbatim. ``carry`` names columns kept in front (such as the
+    source file).
     """
     return bases.select(
+        *carry,
         F.col("license_number").alias("BaseLicenseNumber"),
         F.col("entity_name").alias("EntityName"),
         F.col("telephone_number").cast("bigint").alias("TelephoneNumber"),

@@ -31,13 +31,28 @@ def shared_trips_by_borough(zones: DataFrame, green: DataFrame, yellow: DataFram
     unmatched zone contributes. No trip row is shuffled on the few-valued
     borough key.
     """
+    per_zone = shared_pickups(green, yellow, enriched).groupBy("PickupLocationId", "TaxiType").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return shared_trips_by_borough_from_counts(zones, per_zone)
+
+
+def shared_pickups(green: DataFrame, yellow: DataFrame, enriched: DataFrame) -> DataFrame:
+    """``(TaxiType, PickupLocationId)`` of every shared trip of the three feeds, repeats kept."""
     shared = F.col("TripType") == SHARED_TRIP
-    trips = (
+    return (
         green.where(shared).select(F.lit("Green").alias("TaxiType"), "PickupLocationId")
         .unionByName(yellow.where(shared).select(F.lit("Yellow").alias("TaxiType"), "PickupLocationId"))
         .unionByName(enriched.where(shared).select(F.col("BaseType").alias("TaxiType"), "PickupLocationId"))
     )
-    per_zone = trips.groupBy("PickupLocationId", "TaxiType").agg(F.count(F.lit(1)).alias("n"))
+
+
+def shared_trips_by_borough_from_counts(zones: DataFrame, per_zone: DataFrame) -> DataFrame:
+    """Finish the report from shared-trip counts ``(PickupLocationId, TaxiType, n)``.
+
+    Every zone row is kept: one with no counted pickup contributes 1 under a
+    null TaxiType, as ``COUNT(*)`` over a left join would.
+    """
     joined = zones.select("LocationID", "Borough").join(
         per_zone, F.col("LocationID") == F.col("PickupLocationId"), "left"
     )
