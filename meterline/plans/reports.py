@@ -32,7 +32,10 @@ from meterline.plans.facts import (
 )
 from meterline.sources.tables import landed_month
 
-_SHARED = F.col("TripType") == SHARED_TRIP
+
+
+def _shared() -> F.Column:
+    return F.col("TripType") == SHARED_TRIP
 
 
 def _count_if(cond) -> F.Column:
@@ -106,7 +109,7 @@ def trip_counts_by_day(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH
     facts = labelled_facts(spark, tables_dir, month, columns=["TripYear", "TripMonth", "TripDay", "TripType", "TripTimeInMinutes"])
     return facts.groupBy("TaxiType", "TripYear", "TripMonth", "TripDay").agg(
         F.count(F.lit(1)).alias("trips"),
-        _count_if(_SHARED).alias("shared_trips"),
+        _count_if(_shared()).alias("shared_trips"),
         F.sum("TripTimeInMinutes").alias("trip_minutes"),
     )
 
@@ -137,7 +140,7 @@ def shared_trip_share_by_month(spark: SparkSession, tables_dir: str, months=LAND
     facts = labelled_facts(spark, tables_dir, months, columns=["TripType", "ProcessMonth"])
     return (
         facts.groupBy("TaxiType", "ProcessMonth")
-        .agg(F.count(F.lit(1)).alias("trips"), _count_if(_SHARED).alias("shared_trips"))
+        .agg(F.count(F.lit(1)).alias("trips"), _count_if(_shared()).alias("shared_trips"))
         .withColumn("share", F.col("shared_trips") / F.col("trips"))
     )
 
@@ -252,7 +255,7 @@ def base_monthly_activity(spark: SparkSession, tables_dir: str, months=LANDED_MO
     enriched = enriched_fhv(spark, tables_dir, months)
     return enriched.groupBy("BaseLicenseNumber", "ProcessMonth").agg(
         F.count(F.lit(1)).alias("trips"),
-        _count_if(_SHARED).alias("shared_trips"),
+        _count_if(_shared()).alias("shared_trips"),
         F.sum("TripTimeInMinutes").alias("trip_minutes"),
     )
 
