@@ -8,6 +8,7 @@ alone.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,11 +111,21 @@ def base_dimension_load(spark: SparkSession, tables_dir: str, warehouse: Warehou
     return _dimension_load(spark, tables_dir, "DimFHVBases", warehouse, "base_dimension_load")
 
 
-def run_monthly_load(spark: SparkSession, tables_dir: str, month, warehouse: Warehouse, stop_after: int | None = None) -> None:
+def run_monthly_load(
+    spark: SparkSession,
+    tables_dir: str,
+    month,
+    warehouse: Warehouse,
+    stop_after: int | None = None,
+    parallel: bool = True,
+) -> None:
     """Load the four dimensions and three facts of ``month``; any failing step fails the run.
 
-    The month is validated before anything is written. ``stop_after`` stops
-    the run on purpose after that many table writes (to exercise restarts).
+    The month is validated before anything is written. The seven table
+    writes read only landed data, never each other, so they are submitted as
+    concurrent Spark jobs; the run waits for all of them and raises the first
+    failure. ``stop_after`` stops the run on purpose after that many table
+    writes, in order (to exercise restarts).
     """
     month = Month.parse(month)
     warehouse.create()
@@ -126,10 +137,18 @@ def run_monthly_load(spark: SparkSession, tables_dir: str, month, warehouse: War
                 lambda f=feed: warehouse.replace_fact_month(feed_fact(spark, tables_dir, f, month), f.fact_table, _fact_columns(f), month),
             )
         )
-    for done, (_, step) in enumerate(steps):
-        if stop_after is not None and done >= stop_after:
-            raise LoadInterrupted(f"stopped after {done} of {len(steps)} table writes")
-        step()
+    if stop_after is not None or not parallel:
+        for done, (_, step) in enumerate(steps):
+            if stop_after is not None and done >= stop_after:
+                raise LoadInterrupted(f"stopped after {done} of {len(steps)} table writes")
+            step()
+    else:
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            futures = [pool.submit(step) for _, step in steps]
+            errors = [f.exception() for f in futures]
+        failed = [e for e in errors if e is not None]
+        if failed:
+            raise failed[0]
     for table in FACT_TABLES:
         warehouse.publish_fact_view(table, month)
 

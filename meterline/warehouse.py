@@ -128,9 +128,15 @@ class Warehouse:
     # -- facts --------------------------------------------------------------------------
 
     def ensure_fact_table(self, table: str, columns) -> None:
-        """Create the month-partitioned fact table at its folder if missing, keeping stored months."""
+        """Create the month-partitioned fact table at its folder if missing, keeping stored months.
+
+        A table the catalog already knows tracks its own partitions; only a
+        newly registered folder needs its partitions discovered.
+        """
         path = self.fact_path(table)
-        self._check_location(table, path)
+        if self.exists(table):
+            self._check_location(table, path)
+            return
         register_external(self.spark, self.qualified(table), path, columns, partition_by="ProcessMonth")
 
     def replace_fact_month(self, df: DataFrame, table: str, columns, month) -> None:
