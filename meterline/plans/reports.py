@@ -42,7 +42,7 @@ def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-# --- the reference reports -------------------------------------------------------------
+# --- the core cross-feed reports -------------------------------------------------------------
 
 
 def shared_trips_by_borough(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH) -> DataFrame:

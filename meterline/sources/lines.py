@@ -22,6 +22,7 @@ from meterline.functions.text import (
     strip_bom,
     strip_trailing_cr,
 )
+from meterline.operators.joins import broadcast_if_small
 from meterline.schemas import FHV_HEADER, FHV_LANDING_SCHEMA
 
 _FIELDS = [f.name for f in FHV_LANDING_SCHEMA.fields]
@@ -154,12 +155,14 @@ def raw_line_profile(lines: DataFrame) -> DataFrame:
     The header of a file is its line 1 with a byte-order mark and a trailing
     carriage return removed; ``header_lines`` counts lines equal to it after
     the same removal, line 1 included. ``longest_line`` is in code points.
+    The per-file headers (one row per file) are broadcast, so a file holding
+    most of the lines is not gathered into one task by the join.
     """
     norm = strip_bom(strip_trailing_cr("line"))
     headers = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_file"), norm.alias("_header")
     )
-    marked = lines.join(headers, F.col("file_name") == F.col("_file"), "left")
+    marked = lines.join(broadcast_if_small(headers), F.col("file_name") == F.col("_file"), "left")
     return marked.groupBy("file_name").agg(
         F.count(F.when(norm == F.col("_header"), 1)).alias("header_lines"),
         F.count(F.when(is_blank("line"), 1)).alias("blank_lines"),

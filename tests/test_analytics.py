@@ -95,7 +95,7 @@ def test_approx_distinct_routes_within_five_percent(spark):
     assert abs(est - exact) <= 0.05 * exact
 
 
-def test_heavy_routes_contract(spark):
+def test_heavy_routes_bounds(spark):
     rng = random.Random(9)
     rows = [(1, 2)] * 600 + [(3, 4)] * 300 + [(5, 6)] * 120 + [(rng.randrange(7, 60), rng.randrange(7, 60)) for _ in range(9000)]
     df = spark.createDataFrame(rows, "PickupLocationId int, DropLocationId int")
