@@ -15,7 +15,15 @@ from meterline.operators.sketches import ROUTE
 from meterline.plans.facts import DEFAULT_MONTH, LANDED_MONTHS, feed_fact
 from meterline.schemas import FHV_FACT_COLUMNS, METERED_FACT_COLUMNS, ddl
 from meterline.sources.files import read_csv_export, read_parquet, write_csv, write_parquet
-from meterline.warehouse import Warehouse, has_data_files, register_external, table_properties
+from meterline.warehouse import (
+    Warehouse,
+    drop_table,
+    has_data_files,
+    register_external,
+    save_external,
+    save_managed,
+    table_properties,
+)
 from meterline.workspace import run_folder
 
 
@@ -87,14 +95,14 @@ def table_lifecycle(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH, f
     fact = feed_fact(spark, tables_dir, GREEN, month).drop("ProcessMonth")
     managed, external = f"`{database}`.`green_fact_managed`", f"`{database}`.`green_fact_external`"
     external_path = f"{folder}/external/green_fact"
-    fact.write.format("parquet").saveAsTable(managed)
-    fact.write.format("parquet").option("path", external_path).saveAsTable(external)
+    save_managed(fact, managed)
+    save_external(fact, external, external_path)
     results = []
     for name in (managed, external):
         props = table_properties(spark, name)
         kind, location = props.get("Type", "").upper(), props.get("Location", "")
         rows = spark.table(name).count()
-        spark.sql(f"DROP TABLE {name}")
+        drop_table(spark, name)
         left = has_data_files(spark, location)
         again = None
         if kind == "EXTERNAL":

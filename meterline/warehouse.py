@@ -76,6 +76,21 @@ def register_external(spark: SparkSession, qualified: str, path: str, columns=No
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
 
+def save_managed(df: DataFrame, qualified: str) -> None:
+    """Create or replace a managed Parquet table: the catalog owns its files."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+
+
+def save_external(df: DataFrame, qualified: str, path: str) -> None:
+    """Create or replace an external Parquet table whose files live at ``path``."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(qualified)
+
+
+def drop_table(spark: SparkSession, qualified: str) -> None:
+    """Drop a table: a managed table loses its files, an external table keeps them."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+
+
 class Warehouse:
     """A catalog database whose tables live under one root folder."""
 
@@ -120,7 +135,7 @@ class Warehouse:
         """Replace a dimension table and its files; publish it as a shared view."""
         path = self.dimension_path(table)
         self._check_location(table, path)
-        df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(self.qualified(table))
+        save_external(df, self.qualified(table), path)
         stored = self.table(table)
         stored.createOrReplaceGlobalTempView(table)
         return stored
