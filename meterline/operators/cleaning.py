@@ -60,15 +60,19 @@ def clean_fhv(raw: DataFrame, feed: FeedSpec, month: Month | None = None) -> Dat
     return cleaned
 
 
-def cleaning_audit(raw: DataFrame, feed: FeedSpec, month: Month) -> DataFrame:
-    """Rows before and after each cleaning rule, in order, from one pass over the input.
-
-    Every row is keyed by its filled content when it passes the row filters and
-    by null otherwise; one aggregation then yields the raw count, the count
-    after each filter, the number of distinct surviving rows and how many of
-    those fall in the month window. Columns: step_no, step, rows_before, rows_after.
+def rule_counts(raw: DataFrame, feed: FeedSpec, month: Month | None = None, by=()) -> DataFrame:
+    """Rows left after each cleaning rule, per group of ``by`` columns, from one pass.
+
+    Every row is keyed by its filled content when it passes the row filters
+    and by null otherwise; one aggregation (partial first, so the null key and
+    repeated rows collapse before the shuffle) then yields: ``raw``,
+    ``first`` (after the measure filter; all rows for for-hire trips),
+    ``located``, ``distinct`` (deduplicated) and ``in_window``. The window is
+    that of ``month``, or of each row's ``ProcessMonth`` when ``month`` is
+    None.
     """
-    compared = [c for c in raw.columns if c not in NOT_COMPARED]
+    by = list(by)
+    compared = [c for c in raw.columns if c not in NOT_COMPARED and c not in by]
     if feed.metered:
         first = positive_measures()
         filled = {
@@ -80,19 +84,32 @@ def cleaning_audit(raw: DataFrame, feed: FeedSpec, month: Month) -> DataFrame:
         filled = {c: F.col(c) for c in compared}
     passed = first & feed.located()
     row = F.struct(*[filled[c].alias(c) for c in compared])
-    keyed = raw.select(
-        F.coalesce(first, F.lit(False)).alias("_first"),
-        F.when(passed, row).alias("_row"),
-    )
-    groups = keyed.groupBy("_first", "_row").agg(F.count(F.lit(1)).alias("_n"))
-    in_window = (F.col(f"_row.{feed.pickup}") >= month.start()) & (F.col(f"_row.{feed.dropoff}") < month.end())
-    totals = groups.agg(
+    keyed = raw.select(*by, F.coalesce(first, F.lit(False)).alias("_first"), F.when(passed, row).alias("_row"))
+    groups = keyed.groupBy(*by, "_first", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    if month is not None:
+        lo, hi = month.start(), month.end()
+    else:
+        year = (F.col("ProcessMonth") / 100).cast("int")
+        mon = F.col("ProcessMonth") % 100
+        lo = F.make_timestamp_ntz(year, mon, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        hi = lo + F.expr("INTERVAL 1 MONTH")
+    in_window = (F.col(f"_row.{feed.pickup}") >= lo) & (F.col(f"_row.{feed.dropoff}") < hi)
+    totals = groups.groupBy(*by).agg(
         F.sum("_n").alias("raw"),
         F.sum(F.when(F.col("_first"), F.col("_n"))).alias("first"),
         F.sum(F.when(F.col("_row").isNotNull(), F.col("_n"))).alias("located"),
         F.count(F.col("_row")).alias("distinct"),
         F.count(F.when(F.col("_row").isNotNull() & in_window, 1)).alias("in_window"),
-    ).select([F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("raw", "first", "located", "distinct", "in_window")])
+    )
+    return totals.select(*by, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("raw", "first", "located", "distinct", "in_window")])
+
+
+def cleaning_audit(raw: DataFrame, feed: FeedSpec, month: Month) -> DataFrame:
+    """Rows before and after each cleaning rule of one month, in order, from one pass over the input.
+
+    Columns: step_no, step, rows_before, rows_after.
+    """
+    totals = rule_counts(raw, feed, month)
     if feed.metered:
         steps = (
             "stack(4, 1, 'positive', raw, first, 2, 'located', first, located, "

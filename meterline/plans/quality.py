@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from meterline.feeds import FEEDS, FHV, GREEN, YELLOW, FeedSpec, file_month_start
 from meterline.months import Month
-from meterline.operators.cleaning import NOT_COMPARED, cleaning_audit
-from meterline.plans.facts import DEFAULT_MONTH
-from meterline.sources.tables import landed_month, landed_rows
+from meterline.operators.cleaning import NOT_COMPARED, cleaning_audit, rule_counts
+from meterline.plans.facts import DEFAULT_MONTH, LANDED_MONTHS
+from meterline.sources.tables import landed_month, landed_months, landed_rows
 
 
 def _audit(spark: SparkSession, tables_dir: str, feed: FeedSpec, month) -> DataFrame:
@@ -86,3 +86,27 @@ def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late and early rows per landing file of every feed."""
     parts = [late_rows(landed_rows(spark, tables_dir, feed), feed, feed.label) for feed in FEEDS]
     return reduce(DataFrame.unionByName, parts)
+
+
+def cleaning_summary_by_month(spark: SparkSession, tables_dir: str, months=LANDED_MONTHS) -> DataFrame:
+    """Per feed and landed month: raw rows, rows left after each cleaning rule, and in-window rows.
+
+    One pass per feed over all the months' files. ``positive_rows`` equals
+    ``raw_rows`` for the for-hire feed, which has no measure rule; ``fact_rows``
+    is the number of rows the month's fact stores.
+    """
+    parts = []
+    for feed in FEEDS:
+        counts = rule_counts(landed_months(spark, tables_dir, feed, months), feed, by=["ProcessMonth"])
+        parts.append(
+            counts.select(
+                F.lit(feed.label).alias("feed"),
+                "ProcessMonth",
+                F.col("raw").alias("raw_rows"),
+                F.col("first").alias("positive_rows"),
+                F.col("located").alias("located_rows"),
+                F.col("distinct").alias("fact_rows"),
+                F.col("in_window").alias("in_window_rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

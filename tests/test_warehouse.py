@@ -100,3 +100,22 @@ def test_results_do_not_depend_on_partitioning(spark, small_tables):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_cleaning_summary_agrees_with_monthly_audits(spark, small_tables):
+    from meterline.feeds import FHV
+    from meterline.plans import quality
+
+    summary = {(r.feed, r.ProcessMonth): r for r in quality.cleaning_summary_by_month(spark, small_tables).collect()}
+    assert len(summary) == 9
+    for month in ("2024-01", "2024-02", "2024-03"):
+        key = int(month.replace("-", ""))
+        audit = {r.step: r for r in quality.yellow_cleaning_audit(spark, small_tables, month).collect()}
+        row = summary[("Yellow", key)]
+        assert (row.raw_rows, row.positive_rows, row.located_rows, row.fact_rows, row.in_window_rows) == (
+            audit["positive"].rows_before, audit["positive"].rows_after, audit["located"].rows_after,
+            audit["deduplicated"].rows_after, audit["in_window"].rows_after,
+        )
+        assert row.fact_rows == feed_fact(spark, small_tables, YELLOW, month).count()
+        fhv = summary[("FHV", key)]
+        assert fhv.fact_rows == feed_fact(spark, small_tables, FHV, month).count() and fhv.positive_rows == fhv.raw_rows
