@@ -13,18 +13,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task: a few million short rows is tens of MB.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side broadcast to every task: at most this many rows and this many bytes of values.
+BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
+_FIXED_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the
-    side turns out to be large.
+def _value_bytes(df: DataFrame):
+    """Bytes of one row's values: UTF-8 length of strings, 8 for wider fixed types, 16 otherwise."""
+    parts = []
+    for field in df.schema.fields:
+        kind = field.dataType.simpleString()
+        if kind in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0)))
+        elif kind in _FIXED_WIDTH:
+            parts.append(F.lit(_FIXED_WIDTH[kind]))
+        elif kind in ("bigint", "double", "timestamp", "timestamp_ntz") or kind.startswith("decimal"):
+            parts.append(F.lit(8))
+        else:
+            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(F.col(f"`{field.name}`")))), F.lit(16)))
+    total = parts[0]
+    for part in parts[1:]:
+        total = total + part
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and ``max_bytes`` of values, else ``df``.
+
+    The check is one aggregation over at most ``max_rows + 1`` rows, so it
+    stays cheap when the side turns out to be large; above either bound the
+    join is left to a shuffle join under adaptive execution.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_value_bytes(df)).alias("bytes")).first()
+    rows, size = probe["rows"], probe["bytes"] or 0
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def enrich_fhv(fact: DataFrame, bases: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
