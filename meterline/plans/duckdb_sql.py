@@ -323,6 +323,143 @@ REGISTER_EXISTING_FACT_FILES_SQL = f"WITH {_ALL} SELECT ProcessMonth, count(*) A
 EXTERNAL_APPEND_NEW_SESSION_SQL = f"""WITH {_facts_cte(['2024-01', '2024-02'])}
 SELECT ProcessMonth, count(*) AS rows FROM yellow GROUP BY ProcessMonth"""
 
+def _non_blank(file_name: str) -> str:
+    return f"SELECT line FROM lookup_lines WHERE file_name = '{file_name}' AND NOT regexp_matches(line, '^\\s*$')"
+
+
+def _json_object(line: str = "line") -> str:
+    return f"(json_valid({line}) AND json_type(CASE WHEN json_valid({line}) THEN {line} END) = 'OBJECT')"
+
+
+def _json_int_or_absent(key: str, line: str = "line") -> str:
+    guarded = f"CASE WHEN json_valid({line}) THEN {line} END"
+    return f"coalesce(json_type({guarded}, '$.{key}') IN ('UBIGINT', 'BIGINT', 'NULL'), TRUE)"
+
+
+def _json_lines_sql(file_name: str, id_key: str, text_key: str, keep_corrupt: bool) -> str:
+    ok = f"({_json_object()} AND {_json_int_or_absent(id_key)})"
+    guarded = "CASE WHEN json_valid(line) THEN line END"
+    corrupt = f", CASE WHEN {ok} THEN NULL ELSE line END AS _corrupt_record" if keep_corrupt else ""
+    return f"""
+    SELECT CASE WHEN {ok} THEN CAST(json_extract_string({guarded}, '$.{id_key}') AS BIGINT) END AS {id_key},
+           CASE WHEN {_json_object()} THEN json_extract_string({guarded}, '$.{text_key}') END AS {text_key}{corrupt}
+    FROM ({_non_blank(file_name)})"""
+
+
+RATE_CODE_JSON_PERMISSIVE_SQL = _json_lines_sql("rate_codes.json", "RateCodeID", "RateCode", keep_corrupt=True)
+RATE_CODE_DIMENSION_SQL = f"""
+SELECT RateCodeID, RateCode FROM ({RATE_CODE_JSON_PERMISSIVE_SQL}) WHERE _corrupt_record IS NULL"""
+PAYMENT_TYPE_DIMENSION_SQL = _json_lines_sql("payment_types.json", "PaymentTypeID", "PaymentType", keep_corrupt=False)
+
+RATE_CODE_USAGE_SQL = f"""
+WITH codes AS ({RATE_CODE_DIMENSION_SQL}),
+raw AS (SELECT 'Yellow' AS feed, CAST(RatecodeID AS INTEGER) AS RatecodeID FROM yellow_trips
+        WHERE starts_with(source_file, 'yellow_tripdata_{MONTH}')
+        UNION ALL
+        SELECT 'Green', CAST(RatecodeID AS INTEGER) FROM green_trips WHERE starts_with(source_file, 'green_tripdata_{MONTH}'))
+SELECT feed, RatecodeID, count(*) AS trips,
+       coalesce(RatecodeID IN (SELECT RateCodeID FROM codes WHERE RateCodeID IS NOT NULL), FALSE) AS in_dimension
+FROM raw GROUP BY feed, RatecodeID"""
+
+REVENUE_BY_PAYMENT_TYPE_SQL = f"""WITH {_ONE},
+payments AS ({PAYMENT_TYPE_DIMENSION_SQL})
+SELECT TaxiType, PaymentType, count(*) AS trips, sum(TotalAmount) AS total_amount,
+       coalesce(PaymentType IN (SELECT PaymentTypeID FROM payments WHERE PaymentTypeID IS NOT NULL), FALSE) AS known
+FROM (SELECT 'Yellow' AS TaxiType, PaymentType, TotalAmount FROM yellow
+      UNION ALL SELECT 'Green', PaymentType, TotalAmount FROM green)
+GROUP BY TaxiType, PaymentType"""
+
+
+def _stored_rows(months, with_month: bool) -> str:
+    month_col = ", CAST(NULL AS INTEGER) AS process_month" if with_month else ""
+    fact_month = ", ProcessMonth AS process_month" if with_month else ""
+    group = ", process_month" if with_month else ""
+    return f"""WITH {_facts_cte(months)}
+    SELECT table_name{group}, count(*) AS rows FROM (
+        SELECT 'DimTaxiZones' AS table_name{month_col} FROM zones
+        UNION ALL SELECT 'DimRateCodes'{month_col} FROM ({RATE_CODE_DIMENSION_SQL})
+        UNION ALL SELECT 'DimPaymentTypes'{month_col} FROM ({PAYMENT_TYPE_DIMENSION_SQL})
+        UNION ALL SELECT 'DimFHVBases'{month_col} FROM dispatch_bases
+        UNION ALL SELECT 'FactYellowTaxiTripData'{fact_month} FROM yellow
+        UNION ALL SELECT 'FactGreenTaxiTripData'{fact_month} FROM green
+        UNION ALL SELECT 'FactFhvTaxiTripData'{fact_month} FROM fhv)
+    GROUP BY table_name{group}"""
+
+
+MONTHLY_WAREHOUSE_LOAD_SQL = _stored_rows([MONTH], with_month=False)
+MONTH_RELOAD_RESTART_SQL = _stored_rows(["2024-01", "2024-02"], with_month=True)
+
+PUBLISHED_FACT_VIEWS_SQL = f"""WITH {_ONE}
+SELECT 'FactYellowTaxiTripData' AS view_name, CAST(14 AS INTEGER) AS columns, (SELECT count(*) FROM yellow) AS rows
+UNION ALL SELECT 'FactGreenTaxiTripData', CAST(14 AS INTEGER), (SELECT count(*) FROM green)
+UNION ALL SELECT 'FactFhvTaxiTripData', CAST(10 AS INTEGER), (SELECT count(*) FROM fhv)"""
+
+DISTINCT_ROUTES_CSV_PARQUET_SQL = f"""WITH {_ONE},
+n AS (SELECT count(*) AS routes FROM (SELECT DISTINCT PickupLocationId, DropLocationId FROM green))
+SELECT routes AS routes_from_csv, routes AS routes_from_parquet FROM n"""
+
+
+def _tenths(column: str) -> str:
+    return f"make_timestamp(epoch_us({column}) // 100000 * 100000) AS {column}"
+
+
+GREEN_FACT_CSV_EXPORT_SQL = f"""WITH {_ONE}
+SELECT * EXCLUDE (ProcessMonth) REPLACE ({_tenths('PickupTime')}, {_tenths('DropTime')}) FROM green"""
+
+
+def _cleaning_summary(table: str, label: str, prefix: str, pick: str, drop: str, metered: bool) -> str:
+    base = f"""SELECT * EXCLUDE (source_file), {_process_month()} AS ProcessMonth FROM {table}
+               WHERE {_month_filter(prefix, MONTHS)}"""
+    positive = "passenger_count > 0 AND trip_distance > 0" if metered else "TRUE"
+    located = "PULocationID IS NOT NULL AND DOLocationID IS NOT NULL" if metered else "PUlocationID IS NOT NULL AND DOlocationID IS NOT NULL"
+    fill = " REPLACE (coalesce(payment_type, 5) AS payment_type, coalesce(RatecodeID, 1) AS RatecodeID)" if metered else ""
+    month_start = "make_timestamp(CAST(ProcessMonth // 100 AS BIGINT), CAST(ProcessMonth % 100 AS BIGINT), 1, 0, 0, 0)"
+    return f"""
+    SELECT '{label}' AS feed, r.ProcessMonth, r.raw_rows, r.positive_rows, r.located_rows,
+           coalesce(d.fact_rows, 0) AS fact_rows, coalesce(d.in_window_rows, 0) AS in_window_rows
+    FROM (SELECT ProcessMonth, count(*) AS raw_rows, count(*) FILTER (WHERE {positive}) AS positive_rows,
+                 count(*) FILTER (WHERE {positive} AND {located}) AS located_rows
+          FROM ({base}) GROUP BY ProcessMonth) r
+    LEFT JOIN (SELECT ProcessMonth, count(*) AS fact_rows,
+                      count(*) FILTER (WHERE {pick} >= {month_start} AND {drop} < {month_start} + INTERVAL 1 MONTH) AS in_window_rows
+               FROM (SELECT DISTINCT *{fill} FROM ({base}) WHERE {positive} AND {located}) GROUP BY ProcessMonth) d
+    ON r.ProcessMonth = d.ProcessMonth"""
+
+
+CLEANING_SUMMARY_BY_MONTH_SQL = " UNION ALL ".join(
+    [
+        _cleaning_summary("yellow_trips", "Yellow", "yellow_tripdata_", "tpep_pickup_datetime", "tpep_dropoff_datetime", True),
+        _cleaning_summary("green_trips", "Green", "green_tripdata_", "lpep_pickup_datetime", "lpep_dropoff_datetime", True),
+        _cleaning_summary("fhv_trips", "FHV", "fhv_tripdata_", "Pickup_DateTime", "DropOff_datetime", False),
+    ]
+)
+
+
+def _layout_rows() -> str:
+    from meterline.schemas import WAREHOUSE_LAYOUT
+
+    rows = [
+        f"('{table}', {i + 1}, '{name}', '{dtype}')"
+        for table, columns in WAREHOUSE_LAYOUT.items()
+        for i, (name, dtype) in enumerate(columns)
+    ]
+    return ", ".join(rows)
+
+
+WAREHOUSE_SCHEMA_REPORT_SQL = f"""
+SELECT table_name, CAST(ordinal AS INTEGER) AS ordinal, column_name, data_type
+FROM (VALUES {_layout_rows()}) AS t(table_name, ordinal, column_name, data_type)"""
+
+YELLOW_FACT_ALL_MONTHS_SQL = _metered_fact("yellow_trips", "yellow_tripdata_", "tpep", MONTHS)
+
+SHARED_TRIPS_BY_BOROUGH_ALL_MONTHS_SQL = f"""WITH {_ALL},
+shared AS (SELECT 'Green' AS TaxiType, PickupLocationId FROM green WHERE TripType = 'SharedTrip'
+           UNION ALL SELECT 'Yellow', PickupLocationId FROM yellow WHERE TripType = 'SharedTrip'
+           UNION ALL SELECT BaseType, PickupLocationId FROM enriched WHERE TripType = 'SharedTrip')
+SELECT z.Borough, s.TaxiType, count(*) AS TotalSharedTrips
+FROM zones z LEFT JOIN shared s ON s.PickupLocationId = z.LocationID
+GROUP BY z.Borough, s.TaxiType ORDER BY z.Borough NULLS FIRST, s.TaxiType NULLS FIRST"""
+
 # Query name -> reference SQL, for the jobs whose default result SQL can state exactly.
 REFERENCE_SQL = {
     "yellow_fact_load": YELLOW_FACT_SQL,
@@ -361,4 +498,17 @@ REFERENCE_SQL = {
     "multi_month_backfill": MULTI_MONTH_BACKFILL_SQL,
     "register_existing_fact_files": REGISTER_EXISTING_FACT_FILES_SQL,
     "external_append_new_session": EXTERNAL_APPEND_NEW_SESSION_SQL,
+    "rate_code_json_permissive": RATE_CODE_JSON_PERMISSIVE_SQL,
+    "rate_code_dimension_load": RATE_CODE_DIMENSION_SQL,
+    "lookup_json_quarantine": RATE_CODE_DIMENSION_SQL,
+    "payment_type_dimension_load": PAYMENT_TYPE_DIMENSION_SQL,
+    "rate_code_usage": RATE_CODE_USAGE_SQL,
+    "revenue_by_payment_type": REVENUE_BY_PAYMENT_TYPE_SQL,
+    "monthly_warehouse_load": MONTHLY_WAREHOUSE_LOAD_SQL,
+    "month_reload_restart": MONTH_RELOAD_RESTART_SQL,
+    "published_fact_views": PUBLISHED_FACT_VIEWS_SQL,
+    "distinct_routes_csv_parquet": DISTINCT_ROUTES_CSV_PARQUET_SQL,
+    "green_fact_csv_export": GREEN_FACT_CSV_EXPORT_SQL,
+    "cleaning_summary_by_month": CLEANING_SUMMARY_BY_MONTH_SQL,
+    "warehouse_schema_report": WAREHOUSE_SCHEMA_REPORT_SQL,
 }

@@ -32,3 +32,20 @@ def test_ordered_reports_keep_their_order(spark, tables, duck):
         got = [tuple(r) for r in _job(name)(spark, tables).collect()]
         expected = duck.execute(REFERENCE_SQL[name]).fetchall()
         assert [r[:2] for r in got] == [tuple(r[:2]) for r in expected]
+
+
+def test_three_month_facts_and_report_match_sql(spark, tables, duck):
+    from meterline.feeds import GREEN, YELLOW
+    from meterline.operators.reports import shared_trips_by_borough
+    from meterline.plans.duckdb_sql import SHARED_TRIPS_BY_BOROUGH_ALL_MONTHS_SQL, YELLOW_FACT_ALL_MONTHS_SQL
+    from meterline.plans.facts import LANDED_MONTHS, enriched_fhv, feed_fact, zones_dimension
+
+    facts = feed_fact(spark, tables, YELLOW, LANDED_MONTHS)
+    assert as_multiset(facts.collect()) == as_multiset(duck.execute(YELLOW_FACT_ALL_MONTHS_SQL).fetchall())
+    report = shared_trips_by_borough(
+        zones_dimension(spark, tables),
+        feed_fact(spark, tables, GREEN, LANDED_MONTHS),
+        facts,
+        enriched_fhv(spark, tables, LANDED_MONTHS),
+    )
+    assert [tuple(r) for r in report.collect()] == [tuple(r) for r in duck.execute(SHARED_TRIPS_BY_BOROUGH_ALL_MONTHS_SQL).fetchall()]
