@@ -460,6 +460,16 @@ SELECT z.Borough, s.TaxiType, count(*) AS TotalSharedTrips
 FROM zones z LEFT JOIN shared s ON s.PickupLocationId = z.LocationID
 GROUP BY z.Borough, s.TaxiType ORDER BY z.Borough NULLS FIRST, s.TaxiType NULLS FIRST"""
 
+APPROX_TOP_ROUTES_SQL = f"""WITH {_ONE},
+pairs AS (SELECT PickupLocationId, DropLocationId, count(*) AS trips FROM yellow GROUP BY ALL)
+SELECT PickupLocationId, DropLocationId, trips FROM pairs
+WHERE trips >= 0.005 * (SELECT count(*) FROM yellow)
+ORDER BY trips DESC, PickupLocationId, DropLocationId LIMIT 20"""
+
+TABLE_LIFECYCLE_SQL = f"""WITH {_ONE}, n AS (SELECT count(*) AS rows FROM green)
+SELECT 'MANAGED' AS table_kind, 'parquet' AS provider, rows, FALSE AS files_left, CAST(NULL AS BIGINT) AS rows_after_reregister FROM n
+UNION ALL SELECT 'EXTERNAL', 'parquet', rows, TRUE, rows FROM n"""
+
 # Query name -> reference SQL, for the jobs whose default result SQL can state exactly.
 REFERENCE_SQL = {
     "yellow_fact_load": YELLOW_FACT_SQL,
@@ -511,4 +521,6 @@ REFERENCE_SQL = {
     "green_fact_csv_export": GREEN_FACT_CSV_EXPORT_SQL,
     "cleaning_summary_by_month": CLEANING_SUMMARY_BY_MONTH_SQL,
     "warehouse_schema_report": WAREHOUSE_SCHEMA_REPORT_SQL,
+    "approx_top_routes": APPROX_TOP_ROUTES_SQL,
+    "table_lifecycle": TABLE_LIFECYCLE_SQL,
 }
