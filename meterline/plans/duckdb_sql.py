@@ -11,6 +11,8 @@ crossed, rounded half away from zero, and ``+ 0.0`` turns -0.0 into 0.0.
 from __future__ import annotations
 
 MONTH = "2024-02"
+# Header line of the for-hire landing files.
+FHV_HEADER_TEXT = "Pickup_DateTime,DropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Dispatching_base_number,Dispatching_base_num"
 MONTHS = ("2024-01", "2024-02", "2024-03")
 
 
@@ -470,6 +472,48 @@ TABLE_LIFECYCLE_SQL = f"""WITH {_ONE}, n AS (SELECT count(*) AS rows FROM green)
 SELECT 'MANAGED' AS table_kind, 'parquet' AS provider, rows, FALSE AS files_left, CAST(NULL AS BIGINT) AS rows_after_reregister FROM n
 UNION ALL SELECT 'EXTERNAL', 'parquet', rows, TRUE, rows FROM n"""
 
+def _csv_fields(text: str) -> str:
+    """Comma-separated fields of a line, a double-quoted field unquoted; a list, 1-based."""
+    raw = f"regexp_extract_all({text} || ',', '(\"[^\"]*\"|[^,\"]*),', 1)"
+    return f"list_transform({raw}, lambda f: regexp_replace(f, '^\"(.*)\"$', '\\1'))"
+
+
+def _strict_ts(f: str) -> str:
+    return f"CASE WHEN regexp_full_match({f}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') THEN try_strptime({f}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _strict_int(f: str) -> str:
+    return f"CASE WHEN regexp_full_match({f}, '[+-]?\\d+') THEN TRY_CAST({f} AS INTEGER) END"
+
+
+_FHV_FIELD_NAMES = ["Pickup_DateTime", "DropOff_datetime", "PUlocationID", "DOlocationID", "SR_Flag", "Dispatching_base_number", "Dispatching_base_num"]
+
+
+def _fhv_parsed_lines() -> str:
+    fields = [f"nullif(fields[{i + 1}], '')" for i in range(7)]
+    typed = [_strict_ts(fields[0]), _strict_ts(fields[1]), _strict_int(fields[2]), _strict_int(fields[3]), _strict_int(fields[4]), fields[5], fields[6]]
+    ok = " AND ".join(f"({fields[i]} IS NULL OR {typed[i]} IS NOT NULL)" for i in range(5))
+    return f"""
+    SELECT {", ".join(f"{expr} AS {name}" for expr, name in zip(typed, _FHV_FIELD_NAMES))}, file_name, line_no, text,
+           len(string_split(regexp_replace(text, '"[^"]*"', '', 'g'), ',')) = 7 AND {ok} AS well_formed
+    FROM (SELECT file_name, line_no, text, {_csv_fields('text')} AS fields
+          FROM (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM fhv_lines))"""
+
+
+FHV_LINES_PARSE_SQL = f"""
+SELECT {", ".join(_FHV_FIELD_NAMES)}, file_name, line_no FROM ({_fhv_parsed_lines()})
+WHERE line_no <> 1 AND text <> ''"""
+
+FHV_CSV_QUARANTINE_SQL = f"""
+SELECT {", ".join(_FHV_FIELD_NAMES)}, file_name, line_no FROM ({_fhv_parsed_lines()})
+WHERE text <> '' AND regexp_replace(text, '^' || chr(65279), '') <> '{FHV_HEADER_TEXT}' AND well_formed"""
+
+RATE_CODE_CSV_PERMISSIVE_SQL = f"""
+SELECT nullif(fields[1], '') AS RateCodeID, nullif(fields[2], '') AS RateCode
+FROM (SELECT line_no, {_csv_fields('text')} AS fields
+      FROM (SELECT line_no, regexp_replace(line, '\\r$', '') AS text FROM lookup_lines WHERE file_name = 'rate_codes.csv')
+      WHERE line_no <> 1 AND text <> '')"""
+
 # Query name -> reference SQL, for the jobs whose default result SQL can state exactly.
 REFERENCE_SQL = {
     "yellow_fact_load": YELLOW_FACT_SQL,
@@ -523,4 +567,7 @@ REFERENCE_SQL = {
     "warehouse_schema_report": WAREHOUSE_SCHEMA_REPORT_SQL,
     "approx_top_routes": APPROX_TOP_ROUTES_SQL,
     "table_lifecycle": TABLE_LIFECYCLE_SQL,
+    "fhv_lines_parse": FHV_LINES_PARSE_SQL,
+    "fhv_csv_quarantine": FHV_CSV_QUARANTINE_SQL,
+    "rate_code_csv_permissive": RATE_CODE_CSV_PERMISSIVE_SQL,
 }
