@@ -8,19 +8,16 @@ The tables folder carries landed files as line tables (``fhv_lines``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from meterline.operators.dimensions import payment_type_dimension, rate_code_dimension
 from meterline.schemas import RATE_CODE_SCHEMA
 from meterline.sources import lines as L
 from meterline.sources.quarantine import quarantine_fhv_lines, quarantine_json_lines, read_rejects
 from meterline.sources.records import csv_lines_permissive, json_lines_permissive
 from meterline.sources.tables import lines_of_file, read_table
-from meterline.workspace import run_folder
+from meterline.workspace import new_run_id, run_folder
 
 RATE_CODES_JSON = "rate_codes.json"
 RATE_CODES_CSV = "rate_codes.csv"
-PAYMENT_TYPES_JSON = "payment_types.json"
 
 
 def fhv_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,8 +26,8 @@ def fhv_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fhv_csv_quarantine(spark: SparkSession, tables_dir: str, reject_root: str | None = None) -> DataFrame:
-    """Strictly parsed for-hire rows; rejected lines stored with a reason under a run folder."""
-    folder = reject_root or run_folder(spark, "fhv_csv_quarantine")
+    """Strictly parsed for-hire rows; rejected lines stored with a reason under a folder of this run."""
+    folder = f"{reject_root.rstrip('/')}/run_id={new_run_id('reject')}" if reject_root else run_folder(spark, "fhv_csv_quarantine")
     accepted, _ = quarantine_fhv_lines(spark, read_table(spark, tables_dir, "fhv_lines"), folder)
     return accepted
 
@@ -72,11 +69,3 @@ def quarantine_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = lines_of_file(spark, tables_dir, "lookup_lines", RATE_CODES_JSON)
     _, folder = quarantine_json_lines(lines, RATE_CODE_SCHEMA, root)
     return read_rejects(spark, folder)
-
-
-def rate_code_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rate_code_dimension(lines_of_file(spark, tables_dir, "lookup_lines", RATE_CODES_JSON))
-
-
-def payment_type_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return payment_type_dimension(lines_of_file(spark, tables_dir, "lookup_lines", PAYMENT_TYPES_JSON))
