@@ -77,7 +77,8 @@ GREEN_FACT_SQL = _metered_fact("green_trips", "green_tripdata_", "lpep", [MONTH]
 FHV_FACT_SQL = _fhv_fact([MONTH])
 
 
-def _facts_cte(months) -> str:
+def facts_cte(months) -> str:
+    """Common table expressions yellow, green, fhv, bases, enriched and facts for the given months."""
     return f"""
     yellow AS ({_metered_fact('yellow_trips', 'yellow_tripdata_', 'tpep', months)}),
     green AS ({_metered_fact('green_trips', 'green_tripdata_', 'lpep', months)}),
@@ -99,8 +100,8 @@ def _facts_cte(months) -> str:
                TripTimeInMinutes, TripType, ProcessMonth FROM fhv)"""
 
 
-_ONE = _facts_cte([MONTH])
-_ALL = _facts_cte(MONTHS)
+_ONE = facts_cte([MONTH])
+_ALL = facts_cte(MONTHS)
 
 FHV_ENRICHED_TRIPS_SQL = f"WITH {_ONE} SELECT * EXCLUDE (ProcessMonth) FROM enriched"
 
@@ -322,7 +323,7 @@ UNION ALL SELECT 'FactFhvTaxiTripData', ProcessMonth, TripYear, TripMonth, count
 
 REGISTER_EXISTING_FACT_FILES_SQL = f"WITH {_ALL} SELECT ProcessMonth, count(*) AS rows FROM fhv GROUP BY ProcessMonth"
 
-EXTERNAL_APPEND_NEW_SESSION_SQL = f"""WITH {_facts_cte(['2024-01', '2024-02'])}
+EXTERNAL_APPEND_NEW_SESSION_SQL = f"""WITH {facts_cte(['2024-01', '2024-02'])}
 SELECT ProcessMonth, count(*) AS rows FROM yellow GROUP BY ProcessMonth"""
 
 def _non_blank(file_name: str) -> str:
@@ -376,7 +377,7 @@ def _stored_rows(months, with_month: bool) -> str:
     month_col = ", CAST(NULL AS INTEGER) AS process_month" if with_month else ""
     fact_month = ", ProcessMonth AS process_month" if with_month else ""
     group = ", process_month" if with_month else ""
-    return f"""WITH {_facts_cte(months)}
+    return f"""WITH {facts_cte(months)}
     SELECT table_name{group}, count(*) AS rows FROM (
         SELECT 'DimTaxiZones' AS table_name{month_col} FROM zones
         UNION ALL SELECT 'DimRateCodes'{month_col} FROM ({RATE_CODE_DIMENSION_SQL})
