@@ -10,7 +10,7 @@ others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.text import (
@@ -36,24 +36,36 @@ LINE_KEY = ["file_name", "line_no"]
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under ``path`` as ``(file_name, line_no, line)``.
 
-    Each file is read whole and split on newlines, which gives exact line
-    numbers; a landing file is the unit, as it is for Spark's own reader of
-    unsplittable files.
+    Files are read as splittable text: a large file is spread over many tasks
+    and no file is ever held whole. Only ``\n`` ends a line, so a carriage
+    return stays visible at the end of its line. See ``number_lines``.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
+    scanned = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
     )
-    return split_file_text(files)
+    return number_lines(scanned)
 
 
-def split_file_text(files: DataFrame, text_col: str = "value") -> DataFrame:
-    """``(file_name, text)`` rows to one row per line, numbered from 1.
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Line numbers from a text scan carrying ``file_name``, ``_split`` (split start) and ``_id``.
 
-    A final newline does not make an extra line.
+    Within one scan task ``monotonically_increasing_id`` counts rows in file
+    order, so a line's position in its split is ``_id`` minus the split's
+    smallest id. Lines per split are counted in a small aggregate; a running
+    sum over each file's splits (one row per split, never per line) gives each
+    split's first line number, which is broadcast back to the lines.
     """
-    body = F.regexp_replace(F.col(text_col), "\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+    splits = scanned.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    in_file = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = splits.select("file_name", "_split", "_first", (F.sum("_n").over(in_file) - F.col("_n")).alias("_before"))
+    numbered = scanned.join(broadcast_if_small(offsets), ["file_name", "_split"])
+    return numbered.select(
+        "file_name",
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
     )
 
 

@@ -13,7 +13,7 @@ from meterline.operators.conform import fhv_fact, metered_fact
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.reports import shared_trips_by_borough_from_counts
 from meterline.functions.trips import SHARED_TRIP, hour_start
-from meterline.sources.lines import LINE_KEY, classify_fhv_lines, split_file_text
+from meterline.sources.lines import LINE_KEY, classify_fhv_lines, number_lines
 from meterline.schemas import FHV_LANDING_SCHEMA
 
 
@@ -25,12 +25,20 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 # --- for-hire landing files ------------------------------------------------------------
 
 
-def landed_text_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of ``(file_name, value)``: each newly landed file once, whole."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+def landed_lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the lines of newly landed files, each file taken once, split like any text file.
+
+    Columns ``file_name``, ``_split`` (start of the split) and ``line``; only
+    ``\n`` ends a line. Lines are numbered per micro-batch (``number_lines``).
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(landing_dir).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    return reader.load(landing_dir).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("value").alias("line"),
+    )
 
 
 def start_fhv_landing_stream(
@@ -44,29 +52,31 @@ def start_fhv_landing_stream(
 ) -> StreamingQuery:
     """Parse for-hire files as they land: accepted rows to ``output_dir``, rejected lines to ``reject_dir``.
 
-    Lines are parsed exactly as the batch quarantine does. Each micro-batch
-    writes both outcomes under ``batch_id=<n>`` folders with overwrite, so a
-    batch replayed after a failure rewrites the same files instead of adding
-    copies; the checkpoint records which files were taken, so each landed file
-    is processed once across restarts.
+    Lines are numbered and parsed exactly as the batch quarantine does. Each
+    micro-batch writes both outcomes under ``batch_id=<n>`` folders with
+    overwrite, so a batch replayed after a failure rewrites the same files
+    instead of adding copies; the checkpoint records which files were taken,
+    so each landed file is processed once across restarts. Large files are
+    split across tasks like any text input.
     """
-    classified = classify_fhv_lines(split_file_text(landed_text_files(spark, landing_dir, max_files_per_trigger)))
     fields = FHV_LANDING_SCHEMA.fieldNames()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("outcome").isin("accepted", "rejected")).persist()
+        scanned = batch.withColumn("_id", F.monotonically_increasing_id()).persist()
+        classified = classify_fhv_lines(number_lines(scanned)).where(F.col("outcome").isin("accepted", "rejected")).persist()
         try:
-            batch.where(F.col("outcome") == "accepted").select(*fields, *LINE_KEY).write.mode("overwrite").parquet(
+            classified.where(F.col("outcome") == "accepted").select(*fields, *LINE_KEY).write.mode("overwrite").parquet(
                 f"{output_dir}/batch_id={batch_id}"
             )
-            batch.where(F.col("outcome") == "rejected").select(*LINE_KEY, "line", "reason").write.mode("overwrite").parquet(
+            classified.where(F.col("outcome") == "rejected").select(*LINE_KEY, "line", "reason").write.mode("overwrite").parquet(
                 f"{reject_dir}/batch_id={batch_id}"
             )
         finally:
-            batch.unpersist()
+            classified.unpersist()
+            scanned.unpersist()
 
-    writer = classified.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
+    writer = landed_lines_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+    return _run(writer.option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def read_fhv_landing_output(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -198,3 +198,30 @@ def test_base_dimension_null_struct(spark):
     row = base_dimension(bases).first()
     assert row.BaseLicenseNumber == "B1 " and row.BaseType == "livery " and row.AddressCity is None
     assert len(base_dimension(bases).columns) == 13
+
+
+def test_line_numbers_across_many_splits(spark, tmp_path):
+    import random
+
+    folder = tmp_path / "split"
+    folder.mkdir()
+    rng = random.Random(3)
+    expected = []
+    for f in range(4):
+        texts = []
+        for i in range(rng.randrange(5, 120)):
+            kind = rng.random()
+            texts.append("" if kind < 0.1 else f"row {i} with cr\r" if kind < 0.2 else BOM + "bom" if kind < 0.25 else "x" * rng.randrange(100, 900) if kind < 0.3 else f"2024-02-01 10:00:00,a,b,{i}")
+        name = f"file_{f}.csv"
+        (folder / name).write_bytes(("\n".join(texts) + ("\n" if f % 2 else "")).encode("utf-8"))
+        expected += [(name, i + 1, t) for i, t in enumerate(texts)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        from pyspark.sql import functions as F
+
+        assert spark.read.text(str(folder)).select(F.spark_partition_id()).distinct().count() > 4
+        got = sorted((r.file_name, r.line_no, r.line) for r in L.read_landed_lines(spark, str(folder)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(expected)
