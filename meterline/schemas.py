@@ -25,6 +25,28 @@ FHV_LANDING_SCHEMA = T.StructType(
     ]
 )
 
+
+def _fields(spec: str) -> T.StructType:
+    types = {"int": T.IntegerType(), "double": T.DoubleType(), "string": T.StringType(), "ts": T.TimestampNTZType()}
+    return T.StructType([T.StructField(name, types[kind]) for name, kind in (item.split(":") for item in spec.split())])
+
+
+# Yellow landing CSV files (comma separated, header line), in file column order.
+YELLOW_LANDING_SCHEMA = _fields(
+    "VendorID:int tpep_pickup_datetime:ts tpep_dropoff_datetime:ts passenger_count:int trip_distance:double "
+    "RatecodeID:int store_and_fwd_flag:string PULocationID:int DOLocationID:int payment_type:int "
+    "fare_amount:double extra:double mta_tax:double tip_amount:double tolls_amount:double "
+    "improvement_surcharge:double total_amount:double congestion_surcharge:double airport_fee:double"
+)
+
+# Green landing files (tab separated, header line), in file column order.
+GREEN_LANDING_SCHEMA = _fields(
+    "VendorID:int lpep_pickup_datetime:ts lpep_dropoff_datetime:ts store_and_fwd_flag:string RatecodeID:int "
+    "PULocationID:int DOLocationID:int passenger_count:int trip_distance:double fare_amount:double extra:double "
+    "mta_tax:double tip_amount:double tolls_amount:double ehail_fee:double improvement_surcharge:double "
+    "total_amount:double payment_type:int trip_type:int congestion_surcharge:double"
+)
+
 _ADDRESS = T.StructType(
     [
         T.StructField("building", T.StringType()),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.schemas import BASE_JSON_SCHEMA, FHV_LANDING_SCHEMA
+from meterline.schemas import BASE_JSON_SCHEMA, FHV_LANDING_SCHEMA, GREEN_LANDING_SCHEMA, YELLOW_LANDING_SCHEMA
 
 # Timestamp layout of CSV exports: date, time and tenths of a second (truncated).
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.S"
@@ -47,6 +47,20 @@ def read_fhv_landing(spark: SparkSession, path: str, header: bool = True) -> Dat
     return with_file_name(read_csv_declared(spark, path, FHV_LANDING_SCHEMA, header), "source_file")
 
 
+def read_metered_landing(spark: SparkSession, path: str, feed) -> DataFrame:
+    """Yellow (comma) or green (tab) landing files with their declared schema and file name.
+
+    Declared types skip the inference pass and keep a stray token from
+    turning a numeric column into strings: a bad field reads as null and the
+    row stays. Columns are those of the landed tables, so the fact builders
+    apply unchanged.
+    """
+    schema = YELLOW_LANDING_SCHEMA if feed.table == "yellow_trips" else GREEN_LANDING_SCHEMA
+    sep = "," if feed.table == "yellow_trips" else "\t"
+    rows = spark.read.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE")
+    return with_file_name(rows, "source_file")
+
+
 def read_json_lines(spark: SparkSession, path: str, schema=None, mode: str = "PERMISSIVE") -> DataFrame:
     """One JSON object per line; ``mode`` PERMISSIVE keeps broken lines, DROPMALFORMED drops them."""
     reader = spark.read.option("mode", mode)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 
+from pyspark.sql import functions as F
+
 from meterline.schemas import FHV_HEADER, RATE_CODE_SCHEMA
 from meterline.sources import lines as L
 from meterline.sources.files import read_base_documents, read_fhv_landing, read_json_lines
@@ -225,3 +227,33 @@ def test_line_numbers_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == sorted(expected)
+
+
+def test_metered_landing_files_feed_the_fact(spark, small_tables, tmp_path):
+    from meterline.feeds import GREEN, YELLOW
+    from meterline.plans.facts import feed_fact
+    from meterline.sources.files import read_metered_landing
+    from meterline.sources.tables import read_table
+
+    for feed, sep, name in ((YELLOW, ",", "yellow_tripdata_2024-02.csv"), (GREEN, "\t", "green_tripdata_2024-02.csv")):
+        rows = read_table(spark, small_tables, feed.table).where(F.col("source_file") == name).drop("source_file")
+        folder = tmp_path / feed.table
+        rows.coalesce(1).write.option("header", True).option("sep", sep).option(
+            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
+        ).csv(str(folder / "_written"))
+        part = next((folder / "_written").glob("part-*.csv"))
+        text = part.read_text(encoding="utf-8").splitlines()
+        # One made-up broken row: a non-numeric passenger count must read as null, not fail the load.
+        broken = text[1].split(sep)
+        broken[[c for c in rows.columns].index("passenger_count")] = "two"
+        landing = folder / "landing"
+        landing.mkdir()
+        (landing / name).write_text("\n".join(text + [sep.join(broken)]) + "\n", encoding="utf-8")
+        landed = read_metered_landing(spark, str(landing), feed)
+        assert landed.where(F.col("passenger_count").isNull()).count() >= 1
+        from meterline.operators.cleaning import clean_metered
+        from meterline.operators.conform import metered_fact
+
+        from_files = metered_fact(clean_metered(landed.withColumn("ProcessMonth", F.lit(202402)), feed), feed)
+        from_table = feed_fact(spark, small_tables, feed, "2024-02")
+        assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
