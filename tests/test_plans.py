@@ -39,3 +39,18 @@ def test_report_prunes_columns(spark, tables):
     assert schemas and all("source_file" in line for line in schemas)
     shares = _plan(reports.hourly_pickups_by_zone(spark, tables))
     assert "HashAggregate" in shares
+
+
+def test_stored_month_read_prunes_partitions(spark, small_tables, tmp_path):
+    import uuid
+
+    from meterline.plans import loads
+    from meterline.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), f"wh_{uuid.uuid4().hex[:8]}").create()
+    for month in ("2024-01", "2024-02"):
+        loads.yellow_fact_load(spark, small_tables, month, wh)
+    plan = _plan(wh.fact_month("FactYellowTaxiTripData", "2024-02"))
+    assert "PartitionFilters" in plan and "(ProcessMonth#" in plan and "= 202402)" in plan
+    scans = [line for line in plan.splitlines() if line.startswith("Location:")]
+    assert scans and all("ProcessMonth=202402" in line and "ProcessMonth=202401" not in line for line in scans)
