@@ -19,6 +19,7 @@ from meterline.operators import reports as R
 from meterline.operators import sketches
 from meterline.operators.conform import label_feed
 from meterline.operators.joins import broadcast_if_small, zone_boroughs
+from meterline.operators.profiling import describe_all, describe_columns
 from meterline.plans.facts import (
     DEFAULT_MONTH,
     LANDED_MONTHS,
@@ -327,43 +328,13 @@ def rate_code_usage(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH) -
 
 def yellow_measure_summary(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """count, mean, stddev, min and max of passenger count and trip distance in a raw yellow month."""
-    raw = landed_month(spark, tables_dir, YELLOW, month)
-    stats = []
-    for name in ("passenger_count", "trip_distance"):
-        c = F.col(name).cast("double")
-        stats += [
-            F.count(c).cast("double").alias(f"{name}_count"),
-            F.avg(c).alias(f"{name}_mean"),
-            F.stddev_samp(c).alias(f"{name}_stddev"),
-            F.min(c).alias(f"{name}_min"),
-            F.max(c).alias(f"{name}_max"),
-        ]
-    one = raw.agg(*stats)
-    rows = ", ".join(f"'{s}', passenger_count_{s}, trip_distance_{s}" for s in ("count", "mean", "stddev", "min", "max"))
-    return one.select(F.expr(f"stack(5, {rows})").alias("summary", "passenger_count", "trip_distance"))
+    return describe_columns(landed_month(spark, tables_dir, YELLOW, month), ["passenger_count", "trip_distance"])
 
 
 def fhv_column_summary(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH) -> DataFrame:
     """count, mean, stddev, min and max (as text) of every numeric and text column of a raw for-hire month."""
     raw = landed_month(spark, tables_dir, FHV, month)
-    numeric = ["PUlocationID", "DOlocationID", "SR_Flag"]
-    text = ["Dispatching_base_number", "Dispatching_base_num"]
-    aggs = []
-    for name in numeric + text:
-        c = F.col(name)
-        is_num = name in numeric
-        aggs += [
-            F.count(c).alias(f"{name}__count"),
-            (F.avg(c) if is_num else F.lit(None).cast("double")).alias(f"{name}__mean"),
-            (F.stddev_samp(c.cast("double")) if is_num else F.lit(None).cast("double")).alias(f"{name}__stddev"),
-            F.min(c).cast("string").alias(f"{name}__min"),
-            F.max(c).cast("string").alias(f"{name}__max"),
-        ]
-    one = raw.agg(*aggs)
-    rows = ", ".join(
-        f"'{n}', `{n}__count`, `{n}__mean`, `{n}__stddev`, `{n}__min`, `{n}__max`" for n in numeric + text
-    )
-    return one.select(F.expr(f"stack({len(numeric) + len(text)}, {rows})").alias("column_name", "count", "mean", "stddev", "min", "max"))
+    return describe_all(raw, ["PUlocationID", "DOlocationID", "SR_Flag"], ["Dispatching_base_number", "Dispatching_base_num"])
 
 
 # --- sketches --------------------------------------------------------------------------

@@ -37,9 +37,14 @@ def _same_location(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+def describe_table(spark: SparkSession, qualified: str) -> DataFrame:
+    """Columns, table type, provider and location of a table (``DESCRIBE TABLE EXTENDED``)."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
+
+
 def table_properties(spark: SparkSession, qualified: str) -> dict[str, str]:
     """``DESCRIBE TABLE EXTENDED`` as a dict (Type, Provider, Location, ...)."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+    rows = describe_table(spark, qualified).collect()
     return {r["col_name"]: r["data_type"] for r in rows if r["col_name"] and r["data_type"] is not None}
 
 
