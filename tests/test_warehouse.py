@@ -119,3 +119,37 @@ def test_cleaning_summary_agrees_with_monthly_audits(spark, small_tables):
         assert row.fact_rows == feed_fact(spark, small_tables, YELLOW, month).count()
         fhv = summary[("FHV", key)]
         assert fhv.fact_rows == feed_fact(spark, small_tables, FHV, month).count() and fhv.positive_rows == fhv.raw_rows
+
+
+def test_reports_from_stored_months_equal_reports_from_landed_rows(spark, small_tables, tmp_path):
+    import contextlib
+    import io
+
+    wh = _warehouse(spark, tmp_path)
+    for month in ("2024-01", "2024-02", "2024-03"):
+        loads.run_monthly_load(spark, small_tables, month, wh)
+    jobs = [
+        reports.shared_trips_by_borough,
+        reports.trip_time_by_base,
+        reports.merged_metered_trips,
+        reports.trip_counts_by_day,
+        reports.borough_flow_matrix,
+        reports.top_pickup_zones_per_borough,
+        reports.revenue_by_payment_type,
+        reports.unknown_zone_trips,
+        reports.bases_without_trips,
+        reports.unmatched_fhv_bases,
+        reports.shared_trip_share_by_month,
+        reports.vendor_monthly_summary,
+        reports.base_monthly_activity,
+    ]
+    for job in jobs:
+        stored = sorted(map(tuple, job(spark, wh).collect()), key=repr)
+        landed = sorted(map(tuple, job(spark, small_tables).collect()), key=repr)
+        assert stored == landed, job.__name__
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        reports.shared_trips_by_borough(spark, wh).explain("formatted")
+    plan = out.getvalue()
+    assert "yellow_trips.parquet" not in plan and "fhv_trips.parquet" not in plan
+    assert "PartitionFilters: [isnotnull(ProcessMonth" in plan
