@@ -153,3 +153,18 @@ def test_reports_from_stored_months_equal_reports_from_landed_rows(spark, small_
     plan = out.getvalue()
     assert "yellow_trips.parquet" not in plan and "fhv_trips.parquet" not in plan
     assert "PartitionFilters: [isnotnull(ProcessMonth" in plan
+
+
+def test_command_line_load_and_report(spark, small_tables, tmp_path):
+    import uuid as _uuid
+
+    from meterline.__main__ import main
+
+    database = f"cli_{_uuid.uuid4().hex[:8]}"
+    assert main(["load", "--tables", small_tables, "--warehouse", str(tmp_path / "wh"), "--database", database, "--month", "2024-02"]) == 0
+    out = str(tmp_path / "report")
+    args = ["report", "shared_trips_by_borough", "--tables", small_tables, "--warehouse", str(tmp_path / "wh"), "--database", database, "--out", out]
+    assert main(args) == 0
+    written = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
+    expected = sorted(map(tuple, reports.shared_trips_by_borough(spark, small_tables).collect()), key=repr)
+    assert written == expected
