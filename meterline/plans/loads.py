@@ -190,9 +190,18 @@ def month_reload_restart(spark: SparkSession, tables_dir: str, first="2024-01",
 def multi_month_backfill(spark: SparkSession, tables_dir: str, months=LANDED_MONTHS, warehouse: Warehouse | None = None) -> DataFrame:
     """Load several months into the three facts; rows per fact, landed month and pickup month."""
     wh = warehouse or scratch_warehouse(spark, "multi_month_backfill")
-    for month in parse_months(months):
-        for feed in (YELLOW, GREEN, FHV):
+    months = parse_months(months)
+
+    def backfill(feed: FeedSpec) -> None:
+        # Months of one table go in order: concurrent writes into one table folder would share its commit area.
+        for month in months:
             wh.replace_fact_month(feed_fact(spark, tables_dir, feed, month), feed.fact_table, _fact_columns(feed), month)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        errors = [f.exception() for f in [pool.submit(backfill, feed) for feed in (YELLOW, GREEN, FHV)]]
+    failed = [e for e in errors if e is not None]
+    if failed:
+        raise failed[0]
     parts = [wh.table(t).select(F.lit(t).alias("table_name"), "ProcessMonth", "TripYear", "TripMonth") for t in FACT_TABLES]
     return reduce(DataFrame.unionByName, parts).groupBy("table_name", "ProcessMonth", "TripYear", "TripMonth").agg(
         F.count(F.lit(1)).alias("rows")
