@@ -1,11 +1,12 @@
 """Joins of trips to dimensions, with a checked broadcast.
 
 Dimensions (zones, bases, rate codes, payment types) are small by nature but
-nothing guarantees it, so a dimension is broadcast only after counting that it
-is below a row bound; above it the join stays a shuffle join and adaptive
-execution (skew-join splitting included) takes over. Trip keys are skewed (one
-base or pickup zone can carry a large share of trips), which a broadcast join
-does not mind because the trip side is never shuffled.
+nothing guarantees it, so a dimension is broadcast only after a bounded check
+proves it small in rows and bytes. Trip keys are skewed (one base or pickup
+zone can carry a large share of trips), which a broadcast join does not mind
+because the trip side is never shuffled. Above the bounds the join is a
+shuffle join whose hot keys are split, by adaptive execution when the session
+enables skew-join splitting and by explicit salting otherwise.
 """
 
 from __future__ import annotations
@@ -51,6 +52,40 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_b
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
+def salted_join(big: DataFrame, small: DataFrame, keys, how: str = "inner", salts: int = 16) -> DataFrame:
+    """Equi-join that spreads every key over ``salts`` tasks, for a side too large to broadcast.
+
+    Each row of ``big`` takes a random salt in ``[0, salts)``; each row of
+    ``small`` is repeated once per salt value. Every big row still meets every
+    matching small row exactly once, so the result is exact, and a key that
+    holds a large share of ``big`` is split over ``salts`` partitions instead
+    of one.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join keeps every row of the salted side only for inner and left joins")
+    salted_big = big.withColumn("_salt", (F.rand(17) * salts).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_small, list(keys) + ["_salt"], how).drop("_salt")
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, keys, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to a dimension: broadcast when proven small, else a shuffle join that copes with hot keys.
+
+    Above the broadcast bounds the join relies on adaptive execution splitting
+    skewed partitions when the session enables it, and salts the keys itself
+    otherwise.
+    """
+    side = broadcast_if_small(small, max_rows)
+    if side is not small:
+        return big.join(side, list(keys), how)
+    conf = big.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled", "true") == "true"
+    skew_split = conf.get("spark.sql.adaptive.skewJoin.enabled", "true") == "true"
+    if adaptive and skew_split:
+        return big.join(small, list(keys), how)
+    return salted_join(big, small, keys, how)
+
+
 def enrich_fhv(fact: DataFrame, bases: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Attach each trip's base type and address: the 16-column enriched trip set.
 
@@ -67,7 +102,7 @@ def enrich_fhv(fact: DataFrame, bases: DataFrame, max_rows: int = BROADCAST_ROW_
         "AddressState",
         "AddressPostCode",
     )
-    joined = fact.join(broadcast_if_small(side, max_rows), "BaseLicenseNumber", "inner")
+    joined = skew_safe_join(fact, side, ["BaseLicenseNumber"], "inner", max_rows)
     extra = ["ProcessMonth"] if "ProcessMonth" in fact.columns else []
     return joined.select(
         "BaseLicenseNumber",

@@ -18,7 +18,7 @@ from meterline.months import Month
 from meterline.operators import reports as R
 from meterline.operators import sketches
 from meterline.operators.conform import label_feed
-from meterline.operators.joins import broadcast_if_small, zone_boroughs
+from meterline.operators.joins import broadcast_if_small, skew_safe_join, zone_boroughs
 from meterline.operators.profiling import describe_all, describe_columns
 from meterline.plans.facts import (
     DEFAULT_MONTH,
@@ -236,8 +236,8 @@ def trip_time_quantiles_by_borough(spark: SparkSession, tables_dir: str, month=D
     facts = labelled_facts(spark, tables_dir, month, columns=["PickupLocationId", "TripTimeInMinutes"]).where(
         F.col("TripTimeInMinutes").isNotNull()
     )
-    boroughs = broadcast_if_small(zone_boroughs(zones_dimension(spark, tables_dir)))
-    rows = facts.join(boroughs, F.col("PickupLocationId") == F.col("LocationID"), "inner")
+    boroughs = zone_boroughs(zones_dimension(spark, tables_dir)).withColumnRenamed("LocationID", "PickupLocationId")
+    rows = skew_safe_join(facts, boroughs, ["PickupLocationId"], "inner")
     q = F.percentile_approx("TripTimeInMinutes", [0.5, 0.9, 0.99], accuracy)
     return rows.groupBy("Borough").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "Borough",

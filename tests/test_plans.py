@@ -54,3 +54,41 @@ def test_stored_month_read_prunes_partitions(spark, small_tables, tmp_path):
     assert "PartitionFilters" in plan and "(ProcessMonth#" in plan and "= 202402)" in plan
     scans = [line for line in plan.splitlines() if line.startswith("Location:")]
     assert scans and all("ProcessMonth=202402" in line and "ProcessMonth=202401" not in line for line in scans)
+
+
+def test_skewed_enrichment_is_exact_on_every_path(spark):
+    from pyspark.sql import functions as F
+
+    from meterline.operators.joins import enrich_fhv, salted_join
+
+    # Made-up trips: one licence carries a third of them, another is listed twice in the bases.
+    rows = [("HOT", i % 7) for i in range(900)] + [(f"B{i % 40}", i % 5) for i in range(1800)] + [("DUP", 1)] * 30
+    fact = spark.createDataFrame(rows, "BaseLicenseNumber string, PickupLocationId int").select(
+        "BaseLicenseNumber",
+        F.lit(None).cast("timestamp_ntz").alias("PickupTime"),
+        F.lit(None).cast("timestamp_ntz").alias("DropTime"),
+        "PickupLocationId",
+        F.lit(1).alias("DropLocationId"),
+        F.lit(2024).alias("TripYear"),
+        F.lit(2).alias("TripMonth"),
+        F.lit(1).alias("TripDay"),
+        F.lit(1.0).alias("TripTimeInMinutes"),
+        F.lit("SoloTrip").alias("TripType"),
+    )
+    names = ["HOT", "DUP", "DUP"] + [f"B{i}" for i in range(40)]
+    bases = spark.createDataFrame([(n, "Livery", None, None, "City", None, None) for n in names],
+        "BaseLicenseNumber string, BaseType string, AddressBuilding string, AddressStreet string, AddressCity string, AddressState string, AddressPostCode string")
+    broadcast = enrich_fhv(fact, bases)
+    before = spark.conf.get("spark.sql.adaptive.skewJoin.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+        salted = enrich_fhv(fact, bases, max_rows=0)
+        assert "_salt" in _plan(salted)
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", before)
+    plain = enrich_fhv(fact, bases, max_rows=0)
+    assert broadcast.count() == 900 + 1800 + 60
+    for other in (salted, plain):
+        assert broadcast.exceptAll(other).count() == 0 and other.exceptAll(broadcast).count() == 0
+    left = salted_join(fact.select("BaseLicenseNumber"), bases.select("BaseLicenseNumber").limit(1), ["BaseLicenseNumber"], "left")
+    assert left.count() == fact.count()
