@@ -8,7 +8,9 @@ column the fact does not keep survive as identical fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterline.feeds import FeedSpec
@@ -123,3 +125,35 @@ def cleaning_audit(raw: DataFrame, feed: FeedSpec, month: Month) -> DataFrame:
     return totals.select(F.expr(steps).alias("step_no", "step", "rows_before", "rows_after")).select(
         F.col("step_no").cast("int"), "step", "rows_before", "rows_after"
     )
+
+
+def observed_clean(raw: DataFrame, feed: FeedSpec, month: Month):
+    """The cleaned rows of ``raw`` plus observations that count every rule while they are computed.
+
+    Returns ``(cleaned, observations)``; after an action on a plan built from
+    ``cleaned`` (such as the fact write), ``observations`` maps ``raw``,
+    ``positive``, ``located``, ``deduplicated`` and ``in_window`` to row
+    counts, with no extra pass over the data. The observation points keep the
+    rule filters from being pushed into the scan, so loads observe only on
+    request.
+    """
+    tag = uuid.uuid4().hex[:8]
+    first = positive_measures() if feed.metered else F.lit(True)
+    landed, kept, unique = Observation(f"landed-{tag}"), Observation(f"kept-{tag}"), Observation(f"unique-{tag}")
+    rows = raw.observe(landed, F.count(F.lit(1)).alias("raw"), F.count(F.when(first, 1)).alias("positive"))
+    rows = rows.where(first & feed.located()).observe(kept, F.count(F.lit(1)).alias("located"))
+    if feed.metered:
+        rows = fill_metered_defaults(rows)
+    in_window = feed.in_month_window(month)
+    cleaned = dedup_rows(rows).observe(
+        unique, F.count(F.lit(1)).alias("deduplicated"), F.count(F.when(in_window, 1)).alias("in_window")
+    )
+    return cleaned, (landed, kept, unique)
+
+
+def observed_counts(observations) -> dict[str, int]:
+    """Merge the observed metrics of ``observed_clean`` into one dict of row counts."""
+    counts: dict[str, int] = {}
+    for observation in observations:
+        counts.update({k: int(v or 0) for k, v in observation.get.items()})
+    return counts

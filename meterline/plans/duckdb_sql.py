@@ -410,9 +410,9 @@ GREEN_FACT_CSV_EXPORT_SQL = f"""WITH {_ONE}
 SELECT * EXCLUDE (ProcessMonth) REPLACE ({_tenths('PickupTime')}, {_tenths('DropTime')}) FROM green"""
 
 
-def _cleaning_summary(table: str, label: str, prefix: str, pick: str, drop: str, metered: bool) -> str:
+def _cleaning_summary(table: str, label: str, prefix: str, pick: str, drop: str, metered: bool, months=MONTHS) -> str:
     base = f"""SELECT * EXCLUDE (source_file), {_process_month()} AS ProcessMonth FROM {table}
-               WHERE {_month_filter(prefix, MONTHS)}"""
+               WHERE {_month_filter(prefix, months)}"""
     positive = "passenger_count > 0 AND trip_distance > 0" if metered else "TRUE"
     located = "PULocationID IS NOT NULL AND DOLocationID IS NOT NULL" if metered else "PUlocationID IS NOT NULL AND DOlocationID IS NOT NULL"
     fill = " REPLACE (coalesce(payment_type, 5) AS payment_type, coalesce(RatecodeID, 1) AS RatecodeID)" if metered else ""
@@ -438,6 +438,17 @@ CLEANING_SUMMARY_BY_MONTH_SQL = " UNION ALL ".join(
 )
 
 
+MONTHLY_LOAD_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, ProcessMonth, raw_rows, positive_rows, located_rows, fact_rows, in_window_rows "
+    f"FROM ({_cleaning_summary(*spec, months=[MONTH])})"
+    for table, spec in (
+        ("FactYellowTaxiTripData", ("yellow_trips", "Yellow", "yellow_tripdata_", "tpep_pickup_datetime", "tpep_dropoff_datetime", True)),
+        ("FactGreenTaxiTripData", ("green_trips", "Green", "green_tripdata_", "lpep_pickup_datetime", "lpep_dropoff_datetime", True)),
+        ("FactFhvTaxiTripData", ("fhv_trips", "FHV", "fhv_tripdata_", "Pickup_DateTime", "DropOff_datetime", False)),
+    )
+)
+
+
 def _layout_rows() -> str:
     from meterline.schemas import WAREHOUSE_LAYOUT
 
@@ -565,6 +576,7 @@ REFERENCE_SQL = {
     "distinct_routes_csv_parquet": DISTINCT_ROUTES_CSV_PARQUET_SQL,
     "green_fact_csv_export": GREEN_FACT_CSV_EXPORT_SQL,
     "cleaning_summary_by_month": CLEANING_SUMMARY_BY_MONTH_SQL,
+    "monthly_load_audit": MONTHLY_LOAD_AUDIT_SQL,
     "warehouse_schema_report": WAREHOUSE_SCHEMA_REPORT_SQL,
     "approx_top_routes": APPROX_TOP_ROUTES_SQL,
     "table_lifecycle": TABLE_LIFECYCLE_SQL,

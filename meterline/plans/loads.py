@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from meterline.feeds import FHV, GREEN, YELLOW, FeedSpec
 from meterline.months import Month, parse_months
+from meterline.operators.cleaning import observed_clean, observed_counts
+from meterline.operators.conform import fhv_fact, metered_fact
 from meterline.plans.facts import (
     DEFAULT_MONTH,
     LANDED_MONTHS,
@@ -27,6 +29,7 @@ from meterline.plans.facts import (
     zones_dimension,
 )
 from meterline.schemas import FHV_FACT_COLUMNS, METERED_FACT_COLUMNS, WAREHOUSE_LAYOUT
+from meterline.sources.tables import landed_months
 from meterline.warehouse import Warehouse
 from meterline.workspace import run_folder
 
@@ -118,14 +121,16 @@ def run_monthly_load(
     warehouse: Warehouse,
     stop_after: int | None = None,
     parallel: bool = True,
-) -> None:
+    audit: bool = False,
+) -> dict[str, dict[str, int]]:
     """Load the four dimensions and three facts of ``month``; any failing step fails the run.
 
     The month is validated before anything is written. The seven table
     writes read only landed data, never each other, so they are submitted as
     concurrent Spark jobs; the run waits for all of them and raises the first
     failure. ``stop_after`` stops the run on purpose after that many table
-    writes, in order (to exercise restarts).
+    writes, in order (to exercise restarts). With ``audit`` the fact writes
+    observe their cleaning rules and the run returns the counts per fact table.
     """
     month = Month.parse(month)
     warehouse.create()
@@ -137,6 +142,11 @@ def run_monthly_load(
                 lambda f=feed: warehouse.replace_fact_month(feed_fact(spark, tables_dir, f, month), f.fact_table, _fact_columns(f), month),
             )
         )
+    audits: dict[str, dict[str, int]] = {}
+    if audit:
+        steps = steps[: len(steps) - 3] + [
+            (feed.fact_table, lambda f=feed: _observed_fact_write(spark, tables_dir, f, month, warehouse, audits)) for feed in (YELLOW, GREEN, FHV)
+        ]
     if stop_after is not None or not parallel:
         for done, (_, step) in enumerate(steps):
             if stop_after is not None and done >= stop_after:
@@ -151,6 +161,47 @@ def run_monthly_load(
             raise failed[0]
     for table in FACT_TABLES:
         warehouse.publish_fact_view(table, month)
+    return audits
+
+
+def _observed_fact_write(spark, tables_dir, feed: FeedSpec, month: Month, warehouse: Warehouse, audits: dict) -> None:
+    raw = landed_months(spark, tables_dir, feed, month)
+    cleaned, observations = observed_clean(raw, feed, month)
+    fact = metered_fact(cleaned, feed) if feed.metered else fhv_fact(cleaned, feed)
+    warehouse.replace_fact_month(fact, feed.fact_table, _fact_columns(feed), month)
+    audits[feed.fact_table] = observed_counts(observations)
+
+
+_AUDIT = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("ProcessMonth", T.IntegerType()),
+        T.StructField("raw_rows", T.LongType()),
+        T.StructField("positive_rows", T.LongType()),
+        T.StructField("located_rows", T.LongType()),
+        T.StructField("fact_rows", T.LongType()),
+        T.StructField("in_window_rows", T.LongType()),
+    ]
+)
+
+
+def monthly_load_audit(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the monthly load and report, per fact, the rows left after each cleaning rule.
+
+    The counts are observed while the facts are written (no second pass over
+    the landed rows): raw rows of the month's files, rows with positive
+    measures (all rows for for-hire trips), rows with both zones, rows after
+    deduplication (the rows stored for the month) and how many of those lie
+    in the month window.
+    """
+    month = Month.parse(month)
+    wh = warehouse or scratch_warehouse(spark, "monthly_load_audit")
+    audits = run_monthly_load(spark, tables_dir, month, wh, audit=True)
+    rows = [
+        (table, month.yyyymm, c["raw"], c["positive"], c["located"], c["deduplicated"], c["in_window"])
+        for table, c in audits.items()
+    ]
+    return spark.createDataFrame(sorted(rows), _AUDIT)
 
 
 def stored_rows(warehouse: Warehouse, month) -> DataFrame:

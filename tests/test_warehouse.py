@@ -168,3 +168,15 @@ def test_command_line_load_and_report(spark, small_tables, tmp_path):
     written = sorted(map(tuple, spark.read.parquet(out).collect()), key=repr)
     expected = sorted(map(tuple, reports.shared_trips_by_borough(spark, small_tables).collect()), key=repr)
     assert written == expected
+
+
+def test_load_audit_observed_while_writing_equals_one_pass_counts(spark, small_tables, tmp_path):
+    from meterline.plans import quality
+
+    audit = {r.table_name: r for r in loads.monthly_load_audit(spark, small_tables, "2024-02", _warehouse(spark, tmp_path)).collect()}
+    summary = {r.feed: r for r in quality.cleaning_summary_by_month(spark, small_tables, ["2024-02"]).collect()}
+    for table, feed in (("FactYellowTaxiTripData", "Yellow"), ("FactGreenTaxiTripData", "Green"), ("FactFhvTaxiTripData", "FHV")):
+        a, s = audit[table], summary[feed]
+        assert (a.raw_rows, a.positive_rows, a.located_rows, a.fact_rows, a.in_window_rows) == (
+            s.raw_rows, s.positive_rows, s.located_rows, s.fact_rows, s.in_window_rows
+        )
