@@ -88,19 +88,22 @@ def read_fhv_landing_output(spark: SparkSession, output_dir: str) -> DataFrame:
 # --- metered fact maintained from a stream ---------------------------------------------
 
 
-def cleaned_metered_stream(trips: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Streaming cleaning of a metered feed: filters, defaults, dedup within each landed month.
+def cleaned_stream(trips: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Streaming cleaning of a feed: its row rules, then dedup within each landed month.
 
     Deduplication keys on every column except the landing file, plus
     ``ProcessMonth``, so it needs state for every distinct trip seen; no
-    watermark is set because a late row must still meet its copies.
+    watermark is set because a late copy must still meet its original.
     """
     rows = trips.withColumn("ProcessMonth", file_process_month("source_file"))
-    kept = rows.where(positive_measures() & feed.located()).fillna(METERED_DEFAULTS)
+    if feed.metered:
+        kept = rows.where(positive_measures() & feed.located()).fillna(METERED_DEFAULTS)
+    else:
+        kept = rows.where(feed.located())
     return kept.drop(*NOT_COMPARED).dropDuplicates()
 
 
-def start_metered_fact_stream(
+def start_fact_stream(
     spark: SparkSession,
     trips: DataFrame,
     feed: FeedSpec,
@@ -108,8 +111,13 @@ def start_metered_fact_stream(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain a metered fact (partitioned by ``ProcessMonth``) from a stream of landed rows."""
-    fact = metered_fact(cleaned_metered_stream(trips, feed), feed)
+    """Maintain a feed's fact (partitioned by ``ProcessMonth``) from a stream of landed rows.
+
+    The file sink commits each micro-batch once through its own log, so a
+    restart neither loses nor repeats rows.
+    """
+    cleaned = cleaned_stream(trips, feed)
+    fact = metered_fact(cleaned, feed) if feed.metered else fhv_fact(cleaned, feed)
     writer = (
         fact.writeStream.format("parquet")
         .option("path", output_dir)
@@ -120,6 +128,7 @@ def start_metered_fact_stream(
     return _run(writer, available_now)
 
 
+
 # --- hourly pickups ---------------------------------------------------------------------
 
 

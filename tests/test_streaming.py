@@ -96,7 +96,7 @@ def test_metered_stream_equals_monthly_facts(spark, tmp_path):
         for part in (staged / phase).glob("part-*"):
             shutil.move(str(part), str(landing / f"{phase}-{part.name}"))
         trips = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(landing))
-        S.start_metered_fact_stream(spark, trips, YELLOW, str(out), str(ckpt)).awaitTermination()
+        S.start_fact_stream(spark, trips, YELLOW, str(out), str(ckpt)).awaitTermination()
     streamed = spark.read.parquet(str(out))
     batch = metered_fact(clean_metered(all_rows.withColumn("ProcessMonth", F.expr("int(replace(regexp_extract(source_file, '[0-9]{4}-[0-9]{2}', 0), '-', ''))")), YELLOW), YELLOW)
     cols = batch.columns
@@ -113,3 +113,48 @@ def test_hourly_pickups_ignore_rows_outside_span(spark, tmp_path):
     S.start_complete_table(result, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
     got = {(r.window_start.isoformat(), r.PULocationID): r.trips for r in spark.read.parquet(str(tmp_path / "out")).collect()}
     assert got == {("2024-01-05T10:00:00", 1): 2, ("2024-01-06T09:00:00", 2): 3, ("2024-02-07T09:00:00", 2): 1}
+
+
+def test_fhv_fact_stream_dedups_across_files_and_batches(spark, tmp_path):
+    from meterline.feeds import FHV
+    from meterline.operators.cleaning import clean_fhv
+    from meterline.operators.conform import fhv_fact
+
+    ddl = (
+        "Pickup_DateTime string, DropOff_datetime string, PUlocationID int, DOlocationID int, SR_Flag int, "
+        "Dispatching_base_number string, Dispatching_base_num string, source_file string"
+    )
+    first = [
+        ("2024-02-07 08:00:00", "2024-02-07 08:20:00", 3, 1, 1, "B1", None, "fhv_tripdata_2024-02_001.csv"),
+        ("2024-02-07 09:00:00", None, 3, 1, None, " b2", None, "fhv_tripdata_2024-02_001.csv"),
+        ("2024-02-07 10:00:00", "2024-02-07 10:05:00", None, 1, None, "B1", None, "fhv_tripdata_2024-02_001.csv"),
+    ]
+    second = [
+        ("2024-02-07 08:00:00", "2024-02-07 08:20:00", 3, 1, 1, "B1", None, "fhv_tripdata_2024-02_002.csv"),
+        ("2024-02-07 08:00:00", "2024-02-07 08:20:00", 3, 1, 1, "B1", None, "fhv_tripdata_2024-03_001.csv"),
+        ("2024-02-07 11:00:00", "2024-02-07 11:05:00", 4, 2, 2, "B1", "x", "fhv_tripdata_2024-02_002.csv"),
+    ]
+
+    def frame(rows):
+        df = spark.createDataFrame(rows, ddl)
+        for c in ("Pickup_DateTime", "DropOff_datetime"):
+            df = df.withColumn(c, F.col(c).cast("timestamp_ntz"))
+        return df
+
+    landing, out, ckpt = tmp_path / "landing", tmp_path / "out", tmp_path / "ckpt"
+    schema = frame(first).schema
+
+    def landed():
+        return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(landing))
+
+    frame(first).write.parquet(str(landing / "a"))
+    S.start_fact_stream(spark, landed(), FHV, str(out), str(ckpt)).awaitTermination()
+    frame(second).write.parquet(str(landing / "b"))
+    S.start_fact_stream(spark, landed(), FHV, str(out), str(ckpt)).awaitTermination()
+    streamed = spark.read.parquet(str(out))
+    batch_rows = frame(first + second).withColumn(
+        "ProcessMonth", F.expr("int(replace(regexp_extract(source_file, '[0-9]{4}-[0-9]{2}', 0), '-', ''))")
+    )
+    batch = fhv_fact(clean_fhv(batch_rows, FHV), FHV)
+    assert streamed.count() == batch.count() == 4
+    assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
