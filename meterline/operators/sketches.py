@@ -8,7 +8,7 @@ of zone pairs rather than by the number of trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUTE = ["PickupLocationId", "DropLocationId"]
@@ -27,8 +27,8 @@ def heavy_routes(facts: DataFrame, top: int = 20, min_share: float = 0.005) -> D
     any error a count sketch would be allowed.
     """
     per_route = facts.groupBy(*ROUTE).agg(F.count(F.lit(1)).alias("trips"))
-    total = per_route.agg(F.sum("trips").alias("_total")).withColumn("_k", F.lit(1))
-    ranked = per_route.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    # The total is summed over the per-route table, whose size is bounded by zone pairs, not trips.
+    ranked = per_route.withColumn("_total", F.sum("trips").over(Window.partitionBy()))
     return (
         ranked.where(F.col("trips") >= F.lit(min_share) * F.col("_total"))
         .orderBy(F.desc("trips"), *[F.asc(c) for c in ROUTE])
