@@ -49,3 +49,31 @@ def test_three_month_facts_and_report_match_sql(spark, tables, duck):
         enriched_fhv(spark, tables, LANDED_MONTHS),
     )
     assert [tuple(r) for r in report.collect()] == [tuple(r) for r in duck.execute(SHARED_TRIPS_BY_BOROUGH_ALL_MONTHS_SQL).fetchall()]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(data_root):
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_tables):
+    import glob
+    import os
+
+    duckdb = pytest.importorskip("duckdb")
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(odd_tables, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_tables, odd_duck, name):
+    got = _job(name)(spark, odd_tables)
+    assert as_multiset(got.collect()) == as_multiset(odd_duck.execute(REFERENCE_SQL[name]).fetchall())
