@@ -48,3 +48,18 @@ def hour_start(ts) -> Column:
     """
     ts = _col(ts)
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def exact_sum(c) -> Column:
+    """Sum of a double column done in ``decimal(38,10)``, returned as a double.
+
+    Decimal addition is exact, so the total no longer depends on the order in
+    which partitions are combined: the same data gives the same bits on any
+    partitioning. Ten decimal places hold cents and distances exactly.
+    """
+    return F.sum(_col(c).cast("decimal(38,10)")).cast("double")
+
+
+def exact_mean(c) -> Column:
+    """Mean of a double column over non-null values: the exact decimal sum, as a double, over the count."""
+    return exact_sum(c) / F.count(_col(c))

@@ -1,7 +1,8 @@
 """Column profiles: typed versions of ``describe()``, computed in one aggregation.
 
 Spark's ``describe()`` returns every statistic as a string and skips
-timestamps. These return numbers as doubles and minimum / maximum as text
+timestamps. These return numbers as doubles (means from exact decimal sums,
+so they do not depend on partitioning) and minimum / maximum as text
 compared the way Spark orders the column (strings by their UTF-8 bytes), so a
 profile can be compared, stored or joined like any other table.
 """
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions.trips import exact_mean
+
 STATISTICS = ("count", "mean", "stddev", "min", "max")
 
 
@@ -24,7 +27,7 @@ def describe_columns(df: DataFrame, columns) -> DataFrame:
         c = F.col(name).cast("double")
         stats += [
             F.count(c).cast("double").alias(f"{name}__count"),
-            F.avg(c).alias(f"{name}__mean"),
+            exact_mean(c).alias(f"{name}__mean"),
             F.stddev_samp(c).alias(f"{name}__stddev"),
             F.min(c).alias(f"{name}__min"),
             F.max(c).alias(f"{name}__max"),
@@ -48,7 +51,7 @@ def describe_all(df: DataFrame, numeric, text) -> DataFrame:
         is_num = name in numeric
         aggs += [
             F.count(c).alias(f"{name}__count"),
-            (F.avg(c) if is_num else F.lit(None).cast("double")).alias(f"{name}__mean"),
+            (exact_mean(c) if is_num else F.lit(None).cast("double")).alias(f"{name}__mean"),
             (F.stddev_samp(c.cast("double")) if is_num else F.lit(None).cast("double")).alias(f"{name}__stddev"),
             F.min(c).cast("string").alias(f"{name}__min"),
             F.max(c).cast("string").alias(f"{name}__max"),

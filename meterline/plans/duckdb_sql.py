@@ -159,7 +159,9 @@ SELECT TaxiType, ProcessMonth, count(*) AS trips, count(*) FILTER (WHERE TripTyp
 FROM facts GROUP BY ALL"""
 
 VENDOR_MONTHLY_SUMMARY_SQL = f"""WITH {_ALL}
-SELECT TaxiType, VendorID, ProcessMonth, count(*) AS trips, sum(TotalAmount) AS total_amount, avg(TripDistance) AS mean_distance
+SELECT TaxiType, VendorID, ProcessMonth, count(*) AS trips,
+       CAST(sum(CAST(TotalAmount AS DECIMAL(38, 10))) AS DOUBLE) AS total_amount,
+       CAST(sum(CAST(TripDistance AS DECIMAL(38, 10))) AS DOUBLE) / count(TripDistance) AS mean_distance
 FROM (SELECT 'Yellow' AS TaxiType, * FROM yellow UNION ALL SELECT 'Green', * FROM green) GROUP BY ALL"""
 
 UNKNOWN_ZONE_TRIPS_SQL = f"""WITH {_ONE},
@@ -278,14 +280,15 @@ YELLOW_MEASURE_SUMMARY_SQL = f"""
 WITH raw AS (SELECT CAST(passenger_count AS DOUBLE) AS p, trip_distance AS d FROM yellow_trips
              WHERE starts_with(source_file, 'yellow_tripdata_{MONTH}'))
 SELECT 'count' AS summary, CAST(count(p) AS DOUBLE) AS passenger_count, CAST(count(d) AS DOUBLE) AS trip_distance FROM raw
-UNION ALL SELECT 'mean', avg(p), avg(d) FROM raw
+UNION ALL SELECT 'mean', CAST(sum(CAST(p AS DECIMAL(38, 10))) AS DOUBLE) / count(p),
+                 CAST(sum(CAST(d AS DECIMAL(38, 10))) AS DOUBLE) / count(d) FROM raw
 UNION ALL SELECT 'stddev', stddev_samp(p), stddev_samp(d) FROM raw
 UNION ALL SELECT 'min', min(p), min(d) FROM raw
 UNION ALL SELECT 'max', max(p), max(d) FROM raw"""
 
 
 def _column_summary(column: str, numeric: bool) -> str:
-    mean = f"avg({column})" if numeric else "CAST(NULL AS DOUBLE)"
+    mean = f"CAST(sum(CAST({column} AS DECIMAL(38, 10))) AS DOUBLE) / count({column})" if numeric else "CAST(NULL AS DOUBLE)"
     std = f"stddev_samp({column})" if numeric else "CAST(NULL AS DOUBLE)"
     return (
         f"SELECT '{column}' AS column_name, count({column}) AS count, {mean} AS mean, {std} AS stddev, "
@@ -366,7 +369,7 @@ FROM raw GROUP BY feed, RatecodeID"""
 
 REVENUE_BY_PAYMENT_TYPE_SQL = f"""WITH {_ONE},
 payments AS ({PAYMENT_TYPE_DIMENSION_SQL})
-SELECT TaxiType, PaymentType, count(*) AS trips, sum(TotalAmount) AS total_amount,
+SELECT TaxiType, PaymentType, count(*) AS trips, CAST(sum(CAST(TotalAmount AS DECIMAL(38, 10))) AS DOUBLE) AS total_amount,
        coalesce(PaymentType IN (SELECT PaymentTypeID FROM payments WHERE PaymentTypeID IS NOT NULL), FALSE) AS known
 FROM (SELECT 'Yellow' AS TaxiType, PaymentType, TotalAmount FROM yellow
       UNION ALL SELECT 'Green', PaymentType, TotalAmount FROM green)

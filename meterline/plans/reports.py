@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.feeds import FHV, GREEN, METERED_FEEDS, YELLOW
-from meterline.functions.trips import SHARED_TRIP
+from meterline.functions.trips import SHARED_TRIP, exact_mean, exact_sum
 from meterline.months import Month
 from meterline.operators import reports as R
 from meterline.operators import sketches
@@ -157,8 +157,8 @@ def vendor_monthly_summary(spark: SparkSession, tables_dir: str, months=LANDED_M
         .groupBy("TaxiType", "VendorID", "ProcessMonth")
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum("TotalAmount").alias("total_amount"),
-            F.avg("TripDistance").alias("mean_distance"),
+            exact_sum("TotalAmount").alias("total_amount"),
+            exact_mean("TripDistance").alias("mean_distance"),
         )
     )
 
@@ -170,7 +170,7 @@ def revenue_by_payment_type(spark: SparkSession, tables_dir: str, month=DEFAULT_
         for feed in METERED_FEEDS
     ]
     totals = parts[0].unionByName(parts[1]).groupBy("TaxiType", "PaymentType").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("TotalAmount").alias("total_amount")
+        F.count(F.lit(1)).alias("trips"), exact_sum("TotalAmount").alias("total_amount")
     )
     known = payment_types_dimension(spark, tables_dir).select(F.col("PaymentTypeID").alias("_id")).distinct()
     return totals.join(broadcast_if_small(known.withColumn("_known", F.lit(True))), F.col("PaymentType") == F.col("_id"), "left").select(
