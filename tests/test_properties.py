@@ -114,3 +114,18 @@ def test_cleaning_ignores_copies_and_order(spark, seed):
     )
     again = metered_fact(clean_metered(copied, YELLOW), YELLOW)
     assert once.exceptAll(again).count() == 0 and again.exceptAll(once).count() == 0
+
+
+def test_exact_sum_is_order_free_and_survives_misfits(spark):
+    from meterline.functions.trips import exact_mean, exact_sum
+
+    values = [0.1, 0.2, 0.3, 1e-7, 123456.789, -0.3] * 50
+    rows = [(v, i % 4) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "x double, g int")
+    totals = {df.repartition(n).agg(exact_sum("x")).first()[0] for n in (1, 3, 7, 11)}
+    assert len(totals) == 1
+    assert df.agg(exact_mean("x")).first()[0] == totals.pop() / len(values)
+    odd = spark.createDataFrame([(1.5,), (1e40,), (None,)], "x double")
+    assert odd.agg(exact_sum("x")).first()[0] == 1e40 + 1.5
+    nan = spark.createDataFrame([(1.5,), (float("nan"),)], "x double")
+    assert math.isnan(nan.agg(exact_sum("x")).first()[0])
