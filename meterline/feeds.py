@@ -96,12 +96,12 @@ METERED_FEEDS = (YELLOW, GREEN)
 
 def file_month_start(column: str = "source_file") -> Column:
     """First instant of the month a landing file is named for (``..._YYYY-MM...``)."""
-    year = F.regexp_extract(F.col(column), r"(\d{4})-(\d{2})", 1).cast("int")
-    month = F.regexp_extract(F.col(column), r"(\d{4})-(\d{2})", 2).cast("int")
-    return F.make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    year = F.regexp_extract(F.col(column), r"(\d{4})-(\d{2})", 1).try_cast("int")
+    month = F.regexp_extract(F.col(column), r"(\d{4})-(\d{2})", 2).try_cast("int")
+    return F.try_make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
 def file_process_month(column: str = "source_file") -> Column:
     """``yyyymm`` of the month a landing file is named for, as an int."""
     ym = F.regexp_extract(F.col(column), r"(\d{4})-(\d{2})", 0)
-    return F.regexp_replace(ym, "-", "").cast("int")
+    return F.regexp_replace(ym, "-", "").try_cast("int")

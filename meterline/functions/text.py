@@ -44,7 +44,7 @@ def parse_timestamp_strict(c) -> Column:
     give null rather than rolling over.
     """
     c = _col(c)
-    part = [F.regexp_extract(c, _TIMESTAMP_PATTERN, i).cast("int") for i in range(1, 7)]
+    part = [F.regexp_extract(c, _TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
     valid = c.rlike(_TIMESTAMP_PATTERN) & (part[3] < 24) & (part[4] < 60) & (part[5] < 60)
     built = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
     return F.when(valid, built)
