@@ -93,7 +93,7 @@ def rule_counts(raw: DataFrame, feed: FeedSpec, month: Month | None = None, by=(
     else:
         year = (F.col("ProcessMonth") / 100).cast("int")
         mon = F.col("ProcessMonth") % 100
-        lo = F.make_timestamp_ntz(year, mon, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        lo = F.try_make_timestamp_ntz(year, mon, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
         hi = lo + F.expr("INTERVAL 1 MONTH")
     in_window = (F.col(f"_row.{feed.pickup}") >= lo) & (F.col(f"_row.{feed.dropoff}") < hi)
     totals = groups.groupBy(*by).agg(
