@@ -134,19 +134,16 @@ def run_monthly_load(
     """
     month = Month.parse(month)
     warehouse.create()
-    steps = [(table, lambda t=table, src=src: warehouse.replace_dimension(src(), t)) for table, src in _dimension_sources(spark, tables_dir).items()]
-    for feed in (YELLOW, GREEN, FHV):
-        steps.append(
-            (
-                feed.fact_table,
-                lambda f=feed: warehouse.replace_fact_month(feed_fact(spark, tables_dir, f, month), f.fact_table, _fact_columns(f), month),
-            )
-        )
     audits: dict[str, dict[str, int]] = {}
-    if audit:
-        steps = steps[: len(steps) - 3] + [
-            (feed.fact_table, lambda f=feed: _observed_fact_write(spark, tables_dir, f, month, warehouse, audits)) for feed in (YELLOW, GREEN, FHV)
-        ]
+
+    def write_fact(feed: FeedSpec) -> None:
+        if audit:
+            _observed_fact_write(spark, tables_dir, feed, month, warehouse, audits)
+        else:
+            warehouse.replace_fact_month(feed_fact(spark, tables_dir, feed, month), feed.fact_table, _fact_columns(feed), month)
+
+    steps = [(table, lambda t=table, src=src: warehouse.replace_dimension(src(), t)) for table, src in _dimension_sources(spark, tables_dir).items()]
+    steps += [(feed.fact_table, lambda f=feed: write_fact(f)) for feed in (YELLOW, GREEN, FHV)]
     if stop_after is not None or not parallel:
         for done, (_, step) in enumerate(steps):
             if stop_after is not None and done >= stop_after:
