@@ -129,3 +129,28 @@ def test_exact_sum_is_order_free_and_survives_misfits(spark):
     assert odd.agg(exact_sum("x")).first()[0] == 1e40 + 1.5
     nan = spark.createDataFrame([(1.5,), (float("nan"),)], "x double")
     assert math.isnan(nan.agg(exact_sum("x")).first()[0])
+
+
+ZONES = st.lists(st.tuples(st.integers(1, 8), st.sampled_from(["North", "South", "East"])), min_size=1, max_size=10)
+PICKUPS = st.lists(st.tuples(st.sampled_from(["Green", "Yellow", "FHV"]), st.integers(0, 10), st.sampled_from([None, "Livery", "Black Car"]), st.booleans()), max_size=40)
+
+
+@settings(max_examples=6, deadline=None)
+@given(ZONES, PICKUPS)
+def test_shared_trips_by_borough_matches_brute_force(spark, zones, pickups):
+    from meterline.operators.reports import shared_trips_by_borough
+
+    zone_df = spark.createDataFrame(zones, "LocationID int, Borough string")
+
+    def trips(feed):
+        rows = [(pu, "SharedTrip" if shared else "SoloTrip", base) for f, pu, base, shared in pickups if f == feed]
+        return spark.createDataFrame(rows, "PickupLocationId int, TripType string, BaseType string")
+
+    got = [tuple(r) for r in shared_trips_by_borough(zone_df, trips("Green"), trips("Yellow"), trips("FHV")).collect()]
+    counts = {}
+    for location, borough in zones:
+        labels = [(f if f != "FHV" else base) for f, pu, base, shared in pickups if shared and pu == location]
+        for label in labels or [None]:
+            counts[(borough, label)] = counts.get((borough, label), 0) + 1
+    expected = sorted(((b, t, n) for (b, t), n in counts.items()), key=lambda r: (r[0], r[1] is not None, r[1] or ""))
+    assert got == expected
