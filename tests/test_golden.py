@@ -163,3 +163,31 @@ def test_trips_for_base_code_and_sql_agree(spark, raw):
     assert sorted(map(tuple, code), key=repr) == sorted(map(tuple, sql), key=repr)
     assert R.trips_for_base(enriched, "b00001", 10).count() == 0
     assert R.trips_for_base(enriched, "B00001", 1).count() == 1
+
+
+# Made-up lookup files; the second JSON line is cut off on purpose.
+RATE_CODES_JSON = ['{"RateCodeID": 1, "RateCode": "Standard"}', '{"RateCodeID": 2, "RateCode":', '{"RateCodeID": 6, "RateCode": "Shared"}']
+RATE_CODES_CSV = ["RateCodeID,RateCode", "1,Standard", "2", "6,Shared,surplus"]
+PAYMENT_TYPES_JSON = ['{"PaymentTypeID": 1, "PaymentType": "Card"}', '{"PaymentTypeID": 2, "PaymentType": "Cash"}', '{"PaymentTypeID": 5, "PaymentType": "Unknown"}']
+
+
+def _file_lines(spark, name, texts):
+    return spark.createDataFrame([(name, i + 1, t) for i, t in enumerate(texts)], "file_name string, line_no bigint, line string")
+
+
+def test_lookup_files(spark, tmp_path):
+    from meterline.operators.dimensions import payment_type_dimension, rate_code_dimension
+    from meterline.schemas import RATE_CODE_SCHEMA
+    from meterline.sources.quarantine import quarantine_json_lines, read_rejects
+    from meterline.sources.records import csv_lines_permissive, json_lines_permissive
+
+    rate_json = _file_lines(spark, "rate_codes.json", RATE_CODES_JSON)
+    permissive = json_lines_permissive(rate_json, RATE_CODE_SCHEMA).collect()
+    assert len(permissive) == 3 and sum(r._corrupt_record is not None for r in permissive) == 1
+    assert sorted(r.RateCodeID for r in rate_code_dimension(rate_json).collect()) == [1, 6]
+    csv_rows = [tuple(r) for r in csv_lines_permissive(_file_lines(spark, "rate_codes.csv", RATE_CODES_CSV), "RateCodeID string, RateCode string").collect()]
+    assert csv_rows == [("1", "Standard"), ("2", None), ("6", "Shared")]
+    accepted, folder = quarantine_json_lines(rate_json, RATE_CODE_SCHEMA, str(tmp_path / "rejects"))
+    assert accepted.count() == 2 and read_rejects(spark, folder).count() == 1
+    payments = sorted(map(tuple, payment_type_dimension(_file_lines(spark, "payment_types.json", PAYMENT_TYPES_JSON)).collect()))
+    assert payments == [(1, "Card"), (2, "Cash"), (5, "Unknown")]
