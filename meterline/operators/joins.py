@@ -55,15 +55,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_b
 def salted_join(big: DataFrame, small: DataFrame, keys, how: str = "inner", salts: int = 16) -> DataFrame:
     """Equi-join that spreads every key over ``salts`` tasks, for a side too large to broadcast.
 
-    Each row of ``big`` takes a random salt in ``[0, salts)``; each row of
-    ``small`` is repeated once per salt value. Every big row still meets every
-    matching small row exactly once, so the result is exact, and a key that
-    holds a large share of ``big`` is split over ``salts`` partitions instead
-    of one.
+    Each row of ``big`` takes a salt in ``[0, salts)`` from a hash of its own
+    values; each row of ``small`` is repeated once per salt value. Every big
+    row still meets every matching small row exactly once, so the result is
+    exact, and the distinct rows of a key that holds a large share of ``big``
+    spread over ``salts`` partitions instead of one. The salt depends only on
+    the row, so a task recomputed after a lost executor salts its rows the
+    same way.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join keeps every row of the salted side only for inner and left joins")
-    salted_big = big.withColumn("_salt", (F.rand(17) * salts).cast("int"))
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salts)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_big.join(salted_small, list(keys) + ["_salt"], how).drop("_salt")
 
