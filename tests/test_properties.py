@@ -154,3 +154,51 @@ def test_shared_trips_by_borough_matches_brute_force(spark, zones, pickups):
             counts[(borough, label)] = counts.get((borough, label), 0) + 1
     expected = sorted(((b, t, n) for (b, t), n in counts.items()), key=lambda r: (r[0], r[1] is not None, r[1] or ""))
     assert got == expected
+
+
+FIELD = st.one_of(
+    st.just(""),
+    st.builds(lambda d, h: f"2024-02-{d:02d} {h:02d}:15:00", st.integers(1, 31), st.integers(0, 25)),
+    st.integers(-5, 3_000_000_000).map(str),
+    st.sampled_from(["B50007", " b2", "12.0", "abc", "-", "N/A", "B1, annex"]),
+)
+
+
+def _python_classify(fields):
+    """Outcome and typed fields of one line built from ``fields`` (quoted when holding a comma)."""
+    if len(fields) != 7:
+        return "rejected", None
+    typed = []
+    for i, f in enumerate(fields):
+        if f == "":
+            typed.append(None)
+            continue
+        if i < 2:
+            value = _python_timestamp(f)
+        elif i < 5:
+            value = _python_int(f)
+        else:
+            value = f
+        if value is None:
+            return "rejected", None
+        typed.append(value)
+    return "accepted", tuple(typed)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(FIELD, min_size=5, max_size=8), min_size=1, max_size=40))
+def test_line_classifier_matches_python(spark, lines):
+    from meterline.sources.lines import classify_fhv_lines
+
+    texts = [",".join(f'"{f}"' if "," in f else f for f in fields) for fields in lines]
+    df = spark.createDataFrame([("f.csv", i + 2, t) for i, t in enumerate(texts)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: r for r in classify_fhv_lines(df).collect()}
+    for i, fields in enumerate(lines):
+        row = got[i + 2]
+        if texts[i] == "":
+            assert row.outcome == "empty"
+            continue
+        outcome, typed = _python_classify(fields)
+        assert row.outcome == outcome, (texts[i], row.outcome)
+        if typed is not None:
+            assert tuple(row[:7]) == typed
