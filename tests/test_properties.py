@@ -202,3 +202,33 @@ def test_line_classifier_matches_python(spark, lines):
         assert row.outcome == outcome, (texts[i], row.outcome)
         if typed is not None:
             assert tuple(row[:7]) == typed
+
+
+def _python_tolerant(fields):
+    padded = (list(fields) + [""] * 7)[:7]
+    typed = []
+    for i, f in enumerate(padded):
+        if f == "":
+            typed.append(None)
+        elif i < 2:
+            typed.append(_python_timestamp(f))
+        elif i < 5:
+            typed.append(_python_int(f))
+        else:
+            typed.append(f)
+    return tuple(typed)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(FIELD, min_size=1, max_size=9), min_size=1, max_size=40))
+def test_tolerant_parser_matches_python(spark, lines):
+    from meterline.sources.lines import parse_fhv_lines
+
+    texts = [",".join(f'"{f}"' if "," in f else f for f in fields) for fields in lines]
+    df = spark.createDataFrame([("f.csv", i + 2, t) for i, t in enumerate(texts)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: tuple(r[:7]) for r in parse_fhv_lines(df).collect()}
+    for i, fields in enumerate(lines):
+        if texts[i] == "":
+            assert i + 2 not in got
+        else:
+            assert got[i + 2] == _python_tolerant(fields), texts[i]
