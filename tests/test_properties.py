@@ -232,3 +232,64 @@ def test_tolerant_parser_matches_python(spark, lines):
             assert i + 2 not in got
         else:
             assert got[i + 2] == _python_tolerant(fields), texts[i]
+
+
+def _write_trip_tables(spark, folder, trips, zones):
+    """Write minimal landed tables: one clean, distinct trip per row; made up for the test."""
+    metered = (
+        "VendorID int, {p}_pickup_datetime timestamp_ntz, {p}_dropoff_datetime timestamp_ntz, passenger_count int, "
+        "trip_distance double, RatecodeID int, PULocationID int, DOLocationID int, payment_type int, total_amount double, source_file string"
+    )
+    start = dt.datetime(2024, 2, 3, 8, 0)
+    for feed, prefix, table in (("Yellow", "tpep", "yellow_trips"), ("Green", "lpep", "green_trips")):
+        rows = [
+            (1, start + dt.timedelta(minutes=i), start + dt.timedelta(minutes=i + 9), 1, 1.0, 1, pu, do, 1, 10.0, f"{table.split('_')[0]}_tripdata_2024-02.csv")
+            for i, (f, pu, do) in enumerate(trips) if f == feed
+        ]
+        spark.createDataFrame(rows, metered.format(p=prefix)).write.mode("overwrite").parquet(f"{folder}/{table}.parquet")
+    fhv = [
+        (start + dt.timedelta(minutes=i), start + dt.timedelta(minutes=i + 9), pu, do, None, "B1", None, "fhv_tripdata_2024-02_001.csv")
+        for i, (f, pu, do) in enumerate(trips) if f == "FHV"
+    ]
+    spark.createDataFrame(
+        fhv,
+        "Pickup_DateTime timestamp_ntz, DropOff_datetime timestamp_ntz, PUlocationID int, DOlocationID int, SR_Flag int, "
+        "Dispatching_base_number string, Dispatching_base_num string, source_file string",
+    ).write.mode("overwrite").parquet(f"{folder}/fhv_trips.parquet")
+    spark.createDataFrame([(z, b, f"Z{z}", "x") for z, b in zones], "LocationID int, Borough string, Zone string, service_zone string").write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/zones.parquet")
+
+
+TRIPS = st.lists(st.tuples(st.sampled_from(["Yellow", "Green", "FHV"]), st.integers(1, 6), st.integers(1, 6)), min_size=1, max_size=30)
+MULTI_ZONES = st.lists(st.tuples(st.integers(1, 5), st.sampled_from(["North", "South"])), min_size=1, max_size=8)
+
+
+@settings(max_examples=3, deadline=None)
+@given(TRIPS, MULTI_ZONES)
+def test_borough_reports_count_every_borough_of_an_id(spark, tmp_path_factory, trips, zones):
+    from meterline.plans import reports
+
+    folder = str(tmp_path_factory.mktemp("tables"))
+    _write_trip_tables(spark, folder, trips, zones)
+    pairs = sorted(set(zones))
+    boroughs = {}
+    for z, b in pairs:
+        boroughs.setdefault(z, []).append(b)
+    expected = {}
+    for feed, pu, do in trips:
+        for pb in boroughs.get(pu, [None]):
+            for db in boroughs.get(do, [None]):
+                expected[(feed, pb, db)] = expected.get((feed, pb, db), 0) + 1
+    got = {(r.TaxiType, r.pickup_borough, r.dropoff_borough): r.trips for r in reports.borough_flow_matrix(spark, folder).collect()}
+    assert got == expected
+    per_zone = {}
+    for _, pu, _ in trips:
+        per_zone[pu] = per_zone.get(pu, 0) + 1
+    ranked = {}
+    for z, b in pairs:
+        if z in per_zone:
+            ranked.setdefault(b, []).append((-per_zone[z], z))
+    top = {(b, i + 1): (z, -n) for b, items in ranked.items() for i, (n, z) in enumerate(sorted(items)[:5])}
+    got_top = {(r.Borough, r.rank): (r.LocationID, r.trips) for r in reports.top_pickup_zones_per_borough(spark, folder).collect()}
+    assert got_top == top
