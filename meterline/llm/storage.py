@@ -1,0 +1,18 @@
+"""Store a step's rows in the shared run folder, so later steps never recompute them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meterline.workspace import run_folder
+
+
+def stored(df: DataFrame, step: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's shared checkpoint folder and read it back.
+
+    The written rows outlive lost executors, and cut the lineage as a checkpoint does.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, step)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
