@@ -5,7 +5,7 @@
     spark-submit --py-files meterline.zip meterline/__main__.py load ...   (on a cluster)
 
 ``load`` writes the four dimensions and three fact months and prints rows per
-table. ``report`` writes the report as Parquet to ``--out`` (or prints it),
+table. ``report`` writes the report as Parquet to ``--out``,
 reading stored months when ``--warehouse`` is given and landed rows otherwise.
 """
 
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--warehouse", help="read stored months from this warehouse root instead")
     report.add_argument("--database", default=WAREHOUSE_DATABASE)
     report.add_argument("--month", help="yyyymm or yyyy-mm, for one-month reports")
-    report.add_argument("--out", help="write the report here as Parquet (overwrite); print it otherwise")
+    report.add_argument("--out", required=True, help="write the report here as Parquet (overwrite)")
     return parser
 
 
@@ -59,10 +59,7 @@ def main(argv=None) -> int:
     if args.month and "month" in inspect.signature(job).parameters:
         kwargs["month"] = args.month
     result = job(spark, source, **kwargs)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
-    else:
-        result.show(50, truncate=False)
+    result.write.mode("overwrite").parquet(args.out)
     return 0
 
 

@@ -1,7 +1,6 @@
 """Column expressions built from Spark's built-in functions (no Python UDFs)."""
 
 from meterline.functions.text import (
-    csv_field_count,
     is_blank,
     parse_int_strict,
     parse_timestamp_strict,
@@ -19,7 +18,6 @@ from meterline.functions.trips import (
 __all__ = [
     "SHARED_TRIP",
     "SOLO_TRIP",
-    "csv_field_count",
     "date_parts",
     "duration_minutes",
     "is_blank",

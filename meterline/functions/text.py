@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 BOM = "﻿"
 
-_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_INT_PATTERN = r"^[+-]?\d+$"
+_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_INT_PATTERN = r"^[+-]?\d+\z"
 
 
 def _col(c) -> Column:
@@ -24,7 +24,7 @@ def _col(c) -> Column:
 
 def strip_trailing_cr(c) -> Column:
     """Drop one carriage return at the end of a line."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def strip_bom(c) -> Column:
@@ -54,9 +54,3 @@ def parse_int_strict(c) -> Column:
     """An optionally signed decimal integer in int range; otherwise null."""
     c = _col(c)
     return F.when(c.rlike(_INT_PATTERN), c.try_cast("int"))
-
-
-def csv_field_count(c) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counted."""
-    unquoted = F.regexp_replace(_col(c), r'"[^"]*"', "")
-    return F.size(F.split(unquoted, ",", -1))

@@ -56,13 +56,13 @@ def exact_sum(c) -> Column:
     Decimal addition is exact, so the total no longer depends on the order in
     which partitions are combined: the same data gives the same bits on any
     partitioning. Ten decimal places hold cents and distances exactly. A group
-    holding a value the decimal cannot hold (beyond 1e28, NaN, infinity) falls
-    back to the ordinary double sum instead of failing.
+    whose values or total the decimal cannot hold (beyond 1e28, NaN, infinity)
+    falls back to the ordinary double sum instead of failing.
     """
     c = _col(c)
     as_decimal = c.try_cast("decimal(38,10)")
     misfits = F.count(F.when(c.isNotNull() & as_decimal.isNull(), 1))
-    return F.when(misfits > 0, F.sum(c)).otherwise(F.sum(as_decimal).cast("double"))
+    return F.coalesce(F.when(misfits == 0, F.try_sum(as_decimal).cast("double")), F.sum(c))
 
 
 def exact_mean(c) -> Column:

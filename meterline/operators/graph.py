@@ -31,7 +31,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
     held by dangling nodes is exactly 1 - sum(r'), spread evenly. That sum is
     a window over the node set, whose size is bounded by the number of zones.
     Iterates until the L1 change over a block of ``check_every`` steps is
-    below ``tol`` or ``max_iter`` steps are done.
+    below ``tol``; not getting there in ``max_iter`` steps is an error.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -59,6 +59,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_it
         change = ranks.join(previous.withColumnRenamed("rank", "_prev"), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("_prev")))
         ).first()[0]
-        if change is not None and change < tol:
+        if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")
     return ranks.select(F.col("node"), F.col("rank").alias("score"))

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.feeds import FEEDS, FHV, GREEN, YELLOW, FeedSpec, file_month_start
+from meterline.feeds import FEEDS, FHV, GREEN, YELLOW, FeedSpec, file_month_start, file_process_month
 from meterline.months import Month
 from meterline.operators.cleaning import NOT_COMPARED, cleaning_audit, rule_counts
-from meterline.plans.facts import DEFAULT_MONTH, LANDED_MONTHS
-from meterline.sources.tables import landed_month, landed_months, landed_rows
+from meterline.plans.facts import DEFAULT_MONTH
+from meterline.sources.tables import landed_month, landed_rows
 
 
 def _audit(spark: SparkSession, tables_dir: str, feed: FeedSpec, month) -> DataFrame:
@@ -88,16 +88,17 @@ def late_rows_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def cleaning_summary_by_month(spark: SparkSession, tables_dir: str, months=LANDED_MONTHS) -> DataFrame:
+def cleaning_summary_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and landed month: raw rows, rows left after each cleaning rule, and in-window rows.
 
-    One pass per feed over all the months' files. ``positive_rows`` equals
+    One pass per feed over all its files; the months are those that the files are named for. ``positive_rows`` equals
     ``raw_rows`` for the for-hire feed, which has no measure rule; ``fact_rows``
     is the number of rows the month's fact stores.
     """
     parts = []
     for feed in FEEDS:
-        counts = rule_counts(landed_months(spark, tables_dir, feed, months), feed, by=["ProcessMonth"])
+        landed = landed_rows(spark, tables_dir, feed).withColumn("ProcessMonth", file_process_month("source_file"))
+        counts = rule_counts(landed.where(F.col("ProcessMonth").isNotNull()), feed, by=["ProcessMonth"])
         parts.append(
             counts.select(
                 F.lit(feed.label).alias("feed"),

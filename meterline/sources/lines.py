@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from meterline.functions.text import (
     BOM,
-    csv_field_count,
     is_blank,
     parse_int_strict,
     parse_timestamp_strict,
@@ -24,6 +23,8 @@ from meterline.functions.text import (
 )
 from meterline.operators.joins import broadcast_if_small
 from meterline.schemas import FHV_HEADER, FHV_LANDING_SCHEMA
+from meterline.sources.records import CORRUPT, CSV_OPTIONS, UNCLOSED_QUOTE
+from meterline.workspace import stored
 
 _FIELDS = [f.name for f in FHV_LANDING_SCHEMA.fields]
 _TIMESTAMPS = _FIELDS[:2]
@@ -41,6 +42,7 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     return stays visible at the end of its line. See ``number_lines``.
     """
     scanned = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
@@ -50,7 +52,10 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Line numbers from a text scan carrying ``file_name``, ``_split`` (split start) and ``_id``.
+    """Line numbers from a text scan carrying ``_path``, ``file_name``, ``_split`` (split start) and ``_id``.
+
+    Files are told apart by their full path: files of the same name in
+    different folders are each numbered from 1.
 
     Within one scan task ``monotonically_increasing_id`` counts rows in file
     order, so a line's position in its split is ``_id`` minus the split's
@@ -58,10 +63,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     sum over each file's splits (one row per split, never per line) gives each
     split's first line number, which is broadcast back to the lines.
     """
-    splits = scanned.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
-    in_file = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = splits.select("file_name", "_split", "_first", (F.sum("_n").over(in_file) - F.col("_n")).alias("_before"))
-    numbered = scanned.join(broadcast_if_small(offsets), ["file_name", "_split"])
+    splits = scanned.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    in_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = splits.select("_path", "_split", "_first", (F.sum("_n").over(in_file) - F.col("_n")).alias("_before"))
+    numbered = scanned.join(broadcast_if_small(offsets), ["_path", "_split"])
     return numbered.select(
         "file_name",
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
@@ -95,7 +100,7 @@ def parse_fhv_lines(lines: DataFrame) -> DataFrame:
     """
     text = strip_trailing_cr("line")
     kept = lines.where((F.col("line_no") != 1) & (text != ""))
-    parsed = kept.select(*LINE_KEY, F.from_csv(text, _AS_STRINGS, {"mode": "PERMISSIVE"}).alias("_r"))
+    parsed = kept.select(*LINE_KEY, F.from_csv(text, _AS_STRINGS, CSV_OPTIONS).alias("_r"))
     typed, _ = _typed_fields(parsed, strict=False)
     return parsed.select(*[typed[name].alias(name) for name in _FIELDS], *LINE_KEY)
 
@@ -114,19 +119,19 @@ def classify_fhv_lines(lines: DataFrame) -> DataFrame:
         *LINE_KEY,
         "line",
         text.alias("_text"),
-        F.from_csv(text, _AS_STRINGS, {"mode": "PERMISSIVE"}).alias("_r"),
-        csv_field_count(text).alias("_fields"),
+        F.from_csv(text, f"{_AS_STRINGS}, `{CORRUPT}` string", {**CSV_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}).alias("_r"),
     )
     typed, ok = _typed_fields(parsed, strict=True)
+    whole = F.col(f"_r.{CORRUPT}").isNull() & ~F.col("_text").rlike(UNCLOSED_QUOTE)
     is_header = strip_bom(F.col("_text")) == FHV_HEADER
     outcome = (
         F.when(F.col("_text") == "", "empty")
         .when(is_header, "header")
-        .when((F.col("_fields") == 7) & ok, "accepted")
+        .when(whole & ok, "accepted")
         .otherwise("rejected")
     )
     reason = (
-        F.when(F.col("_fields") != 7, F.concat(F.lit("expected 7 fields, found "), F.col("_fields").cast("string")))
+        F.when(~whole, F.lit("not exactly seven fields, or a quoted field that does not end"))
         .otherwise(F.lit("a field does not parse as its declared type"))
     )
     return parsed.select(
@@ -142,10 +147,6 @@ def accepted_fhv_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "accepted").select(*_FIELDS, *LINE_KEY)
 
 
-def rejected_fhv_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("outcome") == "rejected").select(*LINE_KEY, "line", "reason")
-
-
 def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per file: line count and size in bytes (UTF-8 bytes of each line plus its newline)."""
     return lines.groupBy("file_name").agg(
@@ -154,26 +155,18 @@ def file_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def landed_file_sizes(spark: SparkSession, path: str) -> DataFrame:
-    """Name, size and modification time of every file under ``path``, contents never read."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("length").alias("bytes"), "modificationTime"
-    )
-
-
 def raw_line_profile(lines: DataFrame) -> DataFrame:
     """Per file: header repeats, blank lines, carriage returns, byte-order marks and longest line.
 
     The header of a file is its line 1 with a byte-order mark and a trailing
     carriage return removed; ``header_lines`` counts lines equal to it after
     the same removal, line 1 included. ``longest_line`` is in code points.
-    The per-file headers (one row per file) are broadcast, so a file holding
-    most of the lines is not gathered into one task by the join.
+    The per-file headers (one row per file) are stored once and broadcast, so
+    a file holding most of the lines is not gathered into one task by the join.
     """
     norm = strip_bom(strip_trailing_cr("line"))
-    headers = lines.where(F.col("line_no") == 1).select(
-        F.col("file_name").alias("_file"), norm.alias("_header")
-    )
+    first = lines.where(F.col("line_no") == 1)
+    headers = stored(first.select(F.col("file_name").alias("_file"), norm.alias("_header")), "file_headers")
     marked = lines.join(broadcast_if_small(headers), F.col("file_name") == F.col("_file"), "left")
     return marked.groupBy("file_name").agg(
         F.count(F.when(norm == F.col("_header"), 1)).alias("header_lines"),

@@ -58,10 +58,11 @@ def quarantine_fhv_lines(spark: SparkSession, lines: DataFrame, run_folder: str)
     The classified lines are written once, partitioned by outcome, to
     ``run_folder``; accepted rows are read back from ``outcome=accepted`` and
     rejected lines (``file_name, line_no, line, reason``) live in
-    ``outcome=rejected``. Writing once both cuts the lineage and avoids a
+    ``outcome=rejected``; accepted rows do not repeat their text. Writing once both cuts the lineage and avoids a
     second parse. Returns ``(accepted, reject_folder)``.
     """
     classified = classify_fhv_lines(lines).where(F.col("outcome").isin("accepted", "rejected"))
+    classified = classified.withColumn("line", F.when(F.col("outcome") == "rejected", F.col("line")))
     columns = [f.name for f in _CLASSIFIED_SCHEMA.fields]
     classified.select(*columns).write.mode("errorifexists").partitionBy("outcome").parquet(run_folder)
     stored = spark.read.schema(_CLASSIFIED_SCHEMA).parquet(run_folder)

@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 from meterline.functions.text import is_blank, strip_trailing_cr
 
 CORRUPT = "_corrupt_record"
+#: A doubled quote inside a quoted field stands for one quote; a backslash is plain text.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+#: A line whose last field opens a quote that never closes.
+UNCLOSED_QUOTE = r'''^(?:(?:"(?:[^"]|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]|"")*+\z'''
 
 
 def _struct_schema(schema) -> T.StructType:
@@ -39,11 +43,45 @@ def parse_json_column(line: Column, schema) -> Column:
     return F.from_json(line, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
+def _json_values(line: Column) -> Column:
+    """The JSON values of a line as an array; null if the line as a whole is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+
+
+def is_json_object(line: Column) -> Column:
+    """Whether a line is exactly one JSON object, with nothing after it."""
+    values = _json_values(line)
+    kind = F.schema_of_variant(F.try_variant_get(values, "$[0]", "variant"))
+    alone = F.try_variant_get(values, "$[1]", "variant").isNull()
+    return F.coalesce(kind.startswith("OBJECT") & alone, F.lit(False))
+
+
+def has_text_fields(line: Column, schema) -> Column:
+    """Whether every declared string field of a JSON line is a string, null or absent."""
+    values = _json_values(line)
+    ok = F.lit(True)
+    for field in _struct_schema(schema).fields:
+        if isinstance(field.dataType, T.StringType):
+            kind = F.schema_of_variant(F.try_variant_get(values, f"$[0]['{field.name}']", "variant"))
+            ok = ok & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
+    return ok
+
+
 def json_lines_permissive(lines: DataFrame, schema, line_col: str = "line", keep=()) -> DataFrame:
-    """Every non-blank line gives one row; a broken line keeps its text in ``_corrupt_record``."""
+    """Every non-blank line gives one row; a broken line keeps its text in ``_corrupt_record``.
+
+    A line that is not exactly one JSON object gives no values.
+    """
     fields = [f.name for f in _struct_schema(schema).fields]
-    parsed = lines.where(~is_blank(line_col)).select(*keep, parse_json_column(F.col(line_col), schema).alias("_r"))
-    return parsed.select(*keep, *[F.col(f"_r.{name}").alias(name) for name in fields], F.col(f"_r.{CORRUPT}").alias(CORRUPT))
+    line = F.col(line_col)
+    parsed = lines.where(~is_blank(line_col)).select(
+        *keep, line.alias("_line"), is_json_object(line).alias("_whole"), parse_json_column(line, schema).alias("_r")
+    )
+    return parsed.select(
+        *keep,
+        *[F.when(F.col("_whole"), F.col(f"_r.{name}")).alias(name) for name in fields],
+        F.when(F.col("_whole"), F.col(f"_r.{CORRUPT}")).otherwise(F.col("_line")).alias(CORRUPT),
+    )
 
 
 def json_lines_drop_malformed(lines: DataFrame, schema, line_col: str = "line") -> DataFrame:
@@ -55,9 +93,8 @@ def json_lines_drop_malformed(lines: DataFrame, schema, line_col: str = "line")
 
 def json_reject_reason(line: Column) -> Column:
     """Why a JSON line was refused: bad syntax, or values of the wrong type."""
-    generic = F.from_json(line, "map<string,string>", {"mode": "PERMISSIVE"})
-    return F.when(generic.isNull(), F.lit("not a valid JSON object")).otherwise(
-        F.lit("a field does not match the declared type")
+    return F.when(is_json_object(line), F.lit("a field does not match the declared type")).otherwise(
+        F.lit("not one valid JSON object")
     )
 
 
@@ -74,7 +111,8 @@ def split_json_lines(lines: DataFrame, schema, line_col: str = "line", source_co
         F.col(line_col).alias("raw_record"),
         parse_json_column(F.col(line_col), schema).alias("_r"),
     )
-    accepted = F.col(f"_r.{CORRUPT}").isNull()
+    line = F.col("raw_record")
+    accepted = F.col(f"_r.{CORRUPT}").isNull() & is_json_object(line) & has_text_fields(line, schema)
     return parsed.select(
         *[F.col(f"_r.{name}").alias(name) for name in fields],
         accepted.alias("accepted"),
@@ -96,5 +134,5 @@ def csv_lines_permissive(lines: DataFrame, schema, line_col: str = "line", heade
     if header_line_no is not None:
         kept = kept.where(F.col("line_no") != header_line_no)
     kept = kept.where(text != "")
-    parsed = kept.select(F.from_csv(text, _ddl(schema), {"mode": "PERMISSIVE"}).alias("_r"))
+    parsed = kept.select(F.from_csv(text, _ddl(schema), CSV_OPTIONS).alias("_r"))
     return parsed.select(*[F.col(f"_r.{name}").alias(name) for name in fields])

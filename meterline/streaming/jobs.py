@@ -28,13 +28,14 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def landed_lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the lines of newly landed files, each file taken once, split like any text file.
 
-    Columns ``file_name``, ``_split`` (start of the split) and ``line``; only
+    Columns ``_path``, ``file_name``, ``_split`` (start of the split) and ``line``; only
     ``\n`` ends a line. Lines are numbered per micro-batch (``number_lines``).
     """
     reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir).select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("value").alias("line"),

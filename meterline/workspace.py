@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = f"{warehouse.rstrip('/')}/_meterline_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
@@ -38,3 +40,13 @@ def new_run_id(prefix: str = "run") -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work area."""
     return f"{checkpoint_root(spark)}/meterline/{job}/{new_run_id()}"
+
+
+def stored(df: DataFrame, step: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh run folder and read it back.
+
+    Later steps then neither recompute it nor depend on executors that computed it.
+    """
+    path = run_folder(df.sparkSession, step)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterline.functions import (
-    csv_field_count,
     duration_minutes,
     parse_int_strict,
     parse_timestamp_strict,
@@ -71,11 +70,6 @@ def test_strict_int_parser(spark):
     assert [r[0] for r in df.select(parse_int_strict("s")).collect()] == [e for _, e in values]
 
 
-def test_csv_field_count_ignores_quoted_commas(spark):
-    df = spark.createDataFrame([("a,b,c",), ('a,"b,c",d',), ("a,,",), ("",)], "s string")
-    assert [r[0] for r in df.select(csv_field_count("s")).collect()] == [3, 3, 3, 1]
-
-
 def test_months():
     assert Month.parse("2024-02") == Month.parse("202402") == Month.parse(202402) == Month(2024, 2)
     assert Month.parse("2024-12").next() == Month(2025, 1)

@@ -5,14 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.schemas import FHV_HEADER, RATE_CODE_SCHEMA
 from meterline.sources import lines as L
 from meterline.sources.files import read_base_documents, read_fhv_landing, read_json_lines
 from meterline.sources.quarantine import quarantine_fhv_lines, quarantine_json_lines, read_fhv_rejects, read_rejects
-from meterline.sources.records import csv_lines_permissive, json_lines_drop_malformed, json_lines_permissive
+from meterline.sources.records import (
+    csv_lines_permissive,
+    json_lines_drop_malformed,
+    json_lines_permissive,
+    split_json_lines,
+)
 from meterline.operators.dimensions import base_dimension, base_records_from_source_keys, payment_type_dimension
 
 BOM = "﻿"
@@ -257,3 +262,53 @@ def test_metered_landing_files_feed_the_fact(spark, small_tables, tmp_path):
         from_files = metered_fact(clean_metered(landed.withColumn("ProcessMonth", F.lit(202402)), feed), feed)
         from_table = feed_fact(spark, small_tables, feed, "2024-02")
         assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+
+
+@pytest.mark.parametrize(
+    "line, kept, typed",
+    [
+        ('{"RateCodeID": 4, "RateCode": "x"}', True, True),
+        ('{"RateCode": null}', True, True),
+        ('{"RateCodeID": 4, "RateCode": 7}', True, False),
+        ('{"RateCodeID": 4, "RateCode": "x"} junk', False, False),
+        ('{"RateCodeID": 4} {"RateCodeID": 5}', False, False),
+        ('{"RateCodeID": 4}, {"RateCodeID": 5}', False, False),
+        ("{'RateCodeID': 4, 'RateCode': 'x'}", False, False),
+        ('{"RateCodeID": "seven"}', False, False),
+        ("[]", False, False),
+        ("4", False, False),
+    ],
+)
+def test_a_json_line_is_one_object_with_fitting_fields(spark, line, kept, typed):
+    row = json_lines_permissive(_lines(spark, "x", [line]), RATE_CODE_SCHEMA).first()
+    assert row["_corrupt_record"] == (None if kept else line)
+    assert kept or row["RateCodeID"] is None
+    assert split_json_lines(_lines(spark, "x", [line]), RATE_CODE_SCHEMA).first()["accepted"] == typed
+
+
+@pytest.mark.parametrize(
+    "ending, outcome, texts",
+    [
+        ('"B\\",x', "accepted", ("B\\", "x")),
+        ('"a ""q"" b",x', "accepted", ('a "q" b', "x")),
+        ('a"b,c"d', "accepted", ('a"b', 'c"d')),
+        ('"a,b",', "accepted", ("a,b", None)),
+        ('a,"b,c', "rejected", None),
+        ("a,b,c", "rejected", None),
+        ("a", "rejected", None),
+    ],
+)
+def test_csv_lines_are_split_once_and_strictly(spark, ending, outcome, texts):
+    line = "2024-02-01 10:00:00,2024-02-01 10:05:00,1,2,," + ending
+    row = L.classify_fhv_lines(_lines(spark, "x", [line])).first()
+    assert row["outcome"] == outcome
+    if texts:
+        assert (row["Dispatching_base_number"], row["Dispatching_base_num"]) == texts
+
+
+def test_files_of_one_name_are_numbered_apart(spark, tmp_path):
+    for folder in ("a", "b"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "part.csv").write_text("header\nfirst\nsecond\n")
+    rows = L.read_landed_lines(spark, str(tmp_path / "*")).collect()
+    assert sorted((r["line_no"], r["line"]) for r in rows) == [(1, "header")] * 2 + [(2, "first")] * 2 + [(3, "second")] * 2
