@@ -41,8 +41,8 @@ def distinct_routes_csv_parquet(spark: SparkSession, tables_dir: str, month=DEFA
     folder = folder or run_folder(spark, "distinct_routes_csv_parquet")
     fact = feed_fact(spark, tables_dir, GREEN, month).drop("ProcessMonth")
     csv_path, parquet_path = f"{folder}/csv", f"{folder}/parquet"
-    write_csv(fact, csv_path)
     write_parquet(fact, parquet_path)
+    write_csv(read_parquet(spark, parquet_path), csv_path)
     from_csv = distinct_route_count(read_csv_export(spark, csv_path, _schema(METERED_FACT_COLUMNS))).select(
         F.lit("csv").alias("copy"), "routes"
     )
@@ -95,8 +95,8 @@ def table_lifecycle(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH, f
     fact = feed_fact(spark, tables_dir, GREEN, month).drop("ProcessMonth")
     managed, external = f"`{database}`.`green_fact_managed`", f"`{database}`.`green_fact_external`"
     external_path = f"{folder}/external/green_fact"
-    save_managed(fact, managed)
     save_external(fact, external, external_path)
+    save_managed(spark.table(external), managed)
     results = []
     for name in (managed, external):
         props = table_properties(spark, name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-WAREHOUSE_DATABASE = "TaxiServiceWarehouse"
+WAREHOUSE_DATABASE = "meterline"
 
 # Header line of every for-hire landing file, as the feed writes it.
 FHV_HEADER = (

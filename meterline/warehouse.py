@@ -2,11 +2,14 @@
 
 Dimensions are replaced whole on every load. Facts are partitioned by
 ``ProcessMonth`` (the landed month, never the pickup month: one late row must
-not replace another month) and a load replaces exactly its month with a
-static ``INSERT OVERWRITE ... PARTITION (ProcessMonth = M)``. That statement
-clears the month even when the new data is empty and leaves other months
-alone, so rerunning a load, also after a crash part-way through, converges to
-the state of one clean load.
+not replace another month), and a load replaces exactly its month, also when
+the new data is empty.
+
+New data is written in full to a folder of its own beside the old; then the two
+change places by renaming. A load that fails while it computes or writes leaves
+what is stored as it was, and rerunning it converges to the state of one clean
+load. The replaced copy stays in a folder named ``_replaced-...``, which no
+reader sees, until the storage's own retention removes it.
 
 An existing folder is always registered before it is written to: appending
 through ``saveAsTable`` to a location the catalog does not know replaces the
@@ -24,17 +27,32 @@ from meterline.months import Month
 from meterline.schemas import WAREHOUSE_DATABASE, ddl, names
 
 
-def _same_location(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p.rstrip("/")
-        for prefix in ("file://", "file:"):
-            if p.startswith(prefix):
-                p = p[len(prefix):]
-        while p.startswith("//"):
-            p = p[1:]
-        return p
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path of a folder and the file system that holds it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with its file system's prefix, as the catalog stores it."""
+    hadoop_path, system = _file_system(spark, path.rstrip("/"))
+    return hadoop_path.makeQualified(system.getUri(), system.getWorkingDirectory()).toString()
+
 
-    return norm(a) == norm(b)
+def replace_folder(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet and put it in the place of the folder ``path`` once it is complete."""
+    spark = df.sparkSession
+    parent, _, name = path.rstrip("/").rpartition("/")
+    run = uuid.uuid4().hex[:12]
+    loading = f"{parent}/_loading-{run}"
+    df.write.parquet(loading)
+    target, system = _file_system(spark, path)
+    aside, _ = _file_system(spark, f"{parent}/_replaced-{run}")
+    if system.exists(target) and not system.rename(target, aside):
+        raise RuntimeError(f"could not move {path} aside")
+    if not system.rename(_file_system(spark, loading)[0], target):
+        system.rename(aside, target)
+        raise RuntimeError(f"could not put the new data at {path}")
 
 
 def describe_table(spark: SparkSession, qualified: str) -> DataFrame:
@@ -110,10 +128,10 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def fact_path(self, table: str) -> str:
-        return f"{self.root}/DimensionalModel/Facts/{table}"
+        return f"{self.root}/facts/{table}"
 
     def dimension_path(self, table: str) -> str:
-        return f"{self.root}/DimensionalModel/Dimensions/{table}"
+        return f"{self.root}/dimensions/{table}"
 
     # -- catalog ------------------------------------------------------------------------
 
@@ -128,7 +146,7 @@ class Warehouse:
     def _check_location(self, table: str, path: str) -> None:
         if self.exists(table):
             location = table_properties(self.spark, self.qualified(table)).get("Location", "")
-            if not _same_location(location, path):
+            if full_address(self.spark, location) != full_address(self.spark, path):
                 raise ValueError(f"{self.qualified(table)} is registered at {location}, not {path}")
 
     def table(self, table: str) -> DataFrame:
@@ -140,7 +158,11 @@ class Warehouse:
         """Replace a dimension table and its files; publish it as a shared view."""
         path = self.dimension_path(table)
         self._check_location(table, path)
-        save_external(df, self.qualified(table), path)
+        replace_folder(df, path)
+        if self.exists(table) and self.table(table).dtypes != df.dtypes:
+            drop_table(self.spark, self.qualified(table))  # the files stay; the new columns are declared below
+        register_external(self.spark, self.qualified(table), path, df.dtypes)
+        self.spark.catalog.refreshTable(self.qualified(table))
         stored = self.table(table)
         stored.createOrReplaceGlobalTempView(table)
         return stored
@@ -160,23 +182,13 @@ class Warehouse:
         register_external(self.spark, self.qualified(table), path, columns, partition_by="ProcessMonth")
 
     def replace_fact_month(self, df: DataFrame, table: str, columns, month) -> None:
-        """Replace partition ``month`` of a fact with ``df`` (its ProcessMonth, if any, is ignored).
-
-        Columns bind by position, so they are selected in the declared order.
-        """
+        """Replace partition ``month`` of a fact with ``df`` (its ProcessMonth, if any, is ignored)."""
         month = Month.parse(month)
         self.ensure_fact_table(table, columns)
-        data = [name for name in names(columns) if name != "ProcessMonth"]
-        view = f"meterline_load_{uuid.uuid4().hex[:12]}"
-        df.select(*data).createOrReplaceTempView(view)
-        try:
-            select = ", ".join(f"`{name}`" for name in data)
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION (ProcessMonth = {month.yyyymm}) "
-                f"SELECT {select} FROM {view}"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        typed = [F.col(name).cast(kind).alias(name) for name, kind in columns if name != "ProcessMonth"]
+        replace_folder(df.select(*typed), f"{self.fact_path(table)}/ProcessMonth={month.yyyymm}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS PARTITION (ProcessMonth = {month.yyyymm})")
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def append_fact_month(self, df: DataFrame, table: str, columns, month) -> None:
         """Add rows to partition ``month`` without touching what is stored (registers the folder first)."""

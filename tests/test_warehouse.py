@@ -174,9 +174,54 @@ def test_load_audit_observed_while_writing_equals_one_pass_counts(spark, small_t
     from meterline.plans import quality
 
     audit = {r.table_name: r for r in loads.monthly_load_audit(spark, small_tables, "2024-02", _warehouse(spark, tmp_path)).collect()}
-    summary = {r.feed: r for r in quality.cleaning_summary_by_month(spark, small_tables, ["2024-02"]).collect()}
+    summary = {r.feed: r for r in quality.cleaning_summary_by_month(spark, small_tables).where("ProcessMonth = 202402").collect()}
     for table, feed in (("FactYellowTaxiTripData", "Yellow"), ("FactGreenTaxiTripData", "Green"), ("FactFhvTaxiTripData", "FHV")):
         a, s = audit[table], summary[feed]
         assert (a.raw_rows, a.positive_rows, a.located_rows, a.fact_rows, a.in_window_rows) == (
             s.raw_rows, s.positive_rows, s.located_rows, s.fact_rows, s.in_window_rows
         )
+
+
+def _failing(df):
+    """The rows of ``df``, whose computation fails part-way."""
+    return df.withColumn(df.columns[0], F.when(F.monotonically_increasing_id() >= 0, F.raise_error(F.lit("stopped"))).otherwise(df[0]))
+
+
+def test_a_failed_write_leaves_the_stored_rows(spark, small_tables, tmp_path):
+    wh = _warehouse(spark, tmp_path)
+    loads.green_fact_load(spark, small_tables, "2024-02", wh)
+    zones = loads.zone_dimension_load(spark, small_tables, wh).count()
+    before = sorted(map(str, wh.fact_month(GREEN.fact_table, "2024-02").collect()))
+    fact = feed_fact(spark, small_tables, GREEN, "2024-02")
+    with pytest.raises(Exception, match="stopped"):
+        wh.replace_fact_month(_failing(fact), GREEN.fact_table, METERED_FACT_COLUMNS + [("ProcessMonth", "int")], "2024-02")
+    with pytest.raises(Exception, match="stopped"):
+        wh.replace_dimension(_failing(wh.table("DimTaxiZones")), "DimTaxiZones")
+    assert sorted(map(str, wh.fact_month(GREEN.fact_table, "2024-02").collect())) == before
+    assert spark.table(f"global_temp.{GREEN.fact_table}").count() == len(before)
+    assert wh.table("DimTaxiZones").count() == spark.table("global_temp.DimTaxiZones").count() == zones
+    wh.replace_fact_month(fact.limit(0), GREEN.fact_table, METERED_FACT_COLUMNS + [("ProcessMonth", "int")], "2024-02")
+    assert wh.fact_month(GREEN.fact_table, "2024-02").count() == 0
+
+
+def test_locations_compare_by_full_address(spark, small_tables, tmp_path):
+    database = f"wh_{uuid.uuid4().hex[:8]}"
+    plain = Warehouse(spark, str(tmp_path / "wh"), database).create()
+    loads.zone_dimension_load(spark, small_tables, plain)
+    loads.zone_dimension_load(spark, small_tables, Warehouse(spark, f"file://{tmp_path}/wh/", database))
+    with pytest.raises(ValueError, match="registered"):
+        loads.zone_dimension_load(spark, small_tables, Warehouse(spark, str(tmp_path / "other"), database))
+
+
+def test_cleaning_summary_finds_its_months(spark, small_tables, tmp_path):
+    from meterline.feeds import FEEDS
+    from meterline.plans import quality
+
+    for feed in FEEDS:
+        rows = spark.read.parquet(f"{small_tables}/{feed.table}.parquet")
+        april = rows.where(F.col("source_file").contains("2024-03")).withColumn(
+            "source_file", F.replace("source_file", F.lit("2024-03"), F.lit("2024-04"))
+        )
+        rows.unionByName(april).write.parquet(str(tmp_path / f"{feed.table}.parquet"))
+    months = {row.ProcessMonth for row in quality.cleaning_summary_by_month(spark, str(tmp_path)).collect()}
+    assert months == {202401, 202402, 202403, 202404}
