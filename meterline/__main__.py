@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from meterline.plans import loads, reports
 from meterline.schemas import WAREHOUSE_DATABASE
+from meterline.sources.landing import LandingFolder
 from meterline.warehouse import Warehouse
 
 REPORTS = {
@@ -32,7 +33,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterline", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     load = sub.add_parser("load", help="load one month into the warehouse")
-    load.add_argument("--tables", required=True, help="folder of landed tables (<name>.parquet)")
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of landed tables (<name>.parquet)")
+    source.add_argument("--landing", help="folder of landing files, read in place")
     load.add_argument("--warehouse", required=True, help="root folder of the warehouse tables")
     load.add_argument("--database", default=WAREHOUSE_DATABASE)
     load.add_argument("--month", required=True, help="yyyymm or yyyy-mm")
@@ -51,7 +54,8 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"meterline-{args.command}").getOrCreate()
     if args.command == "load":
         wh = Warehouse(spark, args.warehouse, args.database)
-        loads.monthly_warehouse_load(spark, args.tables, args.month, wh).show(truncate=False)
+        source = LandingFolder(args.landing) if args.landing else args.tables
+        loads.monthly_warehouse_load(spark, source, args.month, wh).show(truncate=False)
         return 0
     job = REPORTS[args.name]
     source = Warehouse(spark, args.warehouse, args.database) if args.warehouse else args.tables

@@ -69,3 +69,8 @@ def quarantine_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = lines_of_file(spark, tables_dir, "lookup_lines", RATE_CODES_JSON)
     _, folder = quarantine_json_lines(lines, RATE_CODE_SCHEMA, root)
     return read_rejects(spark, folder)
+
+
+def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Before a load: real column types of every landed for-hire file, and how many values break the declared ones."""
+    return L.column_types_by_file(read_table(spark, tables_dir, "fhv_lines"))

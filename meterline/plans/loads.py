@@ -29,6 +29,7 @@ from meterline.plans.facts import (
     zones_dimension,
 )
 from meterline.schemas import FHV_FACT_COLUMNS, METERED_FACT_COLUMNS, WAREHOUSE_LAYOUT
+from meterline.sources.landing import LandingFolder
 from meterline.sources.tables import landed_months
 from meterline.warehouse import Warehouse
 from meterline.workspace import run_folder
@@ -37,6 +38,27 @@ DIMENSION_TABLES = ("DimTaxiZones", "DimRateCodes", "DimPaymentTypes", "DimFHVBa
 FACT_TABLES = ("FactYellowTaxiTripData", "FactGreenTaxiTripData", "FactFhvTaxiTripData")
 
 
+#: Columns of the three facts together.
+ALL_FACT_COLUMNS = [
+    "VendorID",
+    "PickupTime",
+    "DropTime",
+    "PickupLocationId",
+    "DropLocationId",
+    "BaseLicenseNumber",
+    "PassengerCount",
+    "TripDistance",
+    "TotalAmount",
+    "PaymentType",
+    "TripYear",
+    "TripMonth",
+    "TripDay",
+    "TripTimeInMinutes",
+    "TripType",
+    "ProcessMonth",
+]
+
+
 class LoadInterrupted(RuntimeError):
     """Raised when a load is stopped on purpose after some of its table writes."""
 
@@ -216,6 +238,31 @@ def monthly_warehouse_load(spark: SparkSession, tables_dir: str, month=DEFAULT_M
     return stored_rows(wh, month)
 
 
+def stored_facts(warehouse: Warehouse, month) -> DataFrame:
+    """All fact rows stored for ``month``, with the ``table_name`` they are in; columns a fact lacks are null."""
+    parts = [warehouse.fact_month(table, month).withColumn("table_name", F.lit(table)) for table in FACT_TABLES]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return rows.select("table_name", *ALL_FACT_COLUMNS)
+
+
+def landing_month_load(spark: SparkSession, landing: LandingFolder, month=DEFAULT_MONTH, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load one month straight from its landing files; the fact rows stored for it."""
+    wh = warehouse or scratch_warehouse(spark, "landing_month_load")
+    run_monthly_load(spark, landing, month, wh)
+    return stored_facts(wh, month)
+
+
+def windowed_month_load(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store a month's facts with only the trips that begin and end inside the month; the rows stored."""
+    month = Month.parse(month)
+    wh = (warehouse or scratch_warehouse(spark, "windowed_month_load")).create()
+    for feed in (YELLOW, GREEN, FHV):
+        fact = feed_fact(spark, tables_dir, feed, month, window=month)
+        wh.replace_fact_month(fact, feed.fact_table, _fact_columns(feed), month)
+        wh.publish_fact_view(feed.fact_table, month)
+    return stored_facts(wh, month)
+
+
 def _rows_by_month(warehouse: Warehouse) -> DataFrame:
     parts = [warehouse.table(t).select(F.lit(t).alias("table_name"), F.lit(None).cast("int").alias("process_month")) for t in DIMENSION_TABLES]
     parts += [warehouse.table(t).select(F.lit(t).alias("table_name"), F.col("ProcessMonth").alias("process_month")) for t in FACT_TABLES]

@@ -47,6 +47,9 @@ GREEN_LANDING_SCHEMA = _fields(
     "total_amount:double payment_type:int trip_type:int congestion_surcharge:double"
 )
 
+# The zone lookup file (comma separated, header line).
+ZONE_SCHEMA = _fields("LocationID:int Borough:string Zone:string service_zone:string")
+
 _ADDRESS = T.StructType(
     [
         T.StructField("building", T.StringType()),

@@ -20,26 +20,9 @@ def with_file_name(df: DataFrame, column: str = "source_file") -> DataFrame:
     return df.withColumn(column, F.col("_metadata.file_name"))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header line and inferred column types."""
-    return spark.read.csv(path, header=True, inferSchema=True)
-
-
-def read_csv_strings(spark: SparkSession, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """CSV with a header line, every column a string; short rows padded, long rows cut."""
-    return spark.read.csv(path, header=True, mode=mode)
-
-
 def read_csv_declared(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """CSV (a file, folder or glob) bound by position to a declared schema."""
-    return spark.read.csv(path, schema=schema, header=header, mode="PERMISSIVE")
-
-
-def read_tsv(spark: SparkSession, path: str, schema=None, infer: bool = True) -> DataFrame:
-    """Tab-separated text with a header, typed by a schema, by inference, or as strings."""
-    if schema is not None:
-        return spark.read.csv(path, sep="\t", header=True, schema=schema)
-    return spark.read.csv(path, sep="\t", header=True, inferSchema=infer)
+    return spark.read.csv(path, schema=schema, header=header, mode="PERMISSIVE", escape='"', nullValue="\0")
 
 
 def read_fhv_landing(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
@@ -52,12 +35,12 @@ def read_metered_landing(spark: SparkSession, path: str, feed) -> DataFrame:
 
     Declared types skip the inference pass and keep a stray token from
     turning a numeric column into strings: a bad field reads as null and the
-    row stays. Columns are those of the landed tables, so the fact builders
-    apply unchanged.
+    row stays. An empty field is null, a quoted empty one is empty text. Columns
+    are those of the landed tables, so the fact builders apply unchanged.
     """
     schema = YELLOW_LANDING_SCHEMA if feed.table == "yellow_trips" else GREEN_LANDING_SCHEMA
     sep = "," if feed.table == "yellow_trips" else "\t"
-    rows = spark.read.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE")
+    rows = spark.read.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE", escape='"', nullValue="\0")
     return with_file_name(rows, "source_file")
 
 

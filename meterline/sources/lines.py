@@ -143,6 +143,45 @@ def classify_fhv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def column_types_by_file(lines: DataFrame) -> DataFrame:
+    """The type that each column of each for-hire file really has, and the values that break the declared one.
+
+    Header and empty lines do not count. ``missing`` counts lines too short to
+    hold the column, ``filled`` non-empty fields and ``misfits`` those that do
+    not parse as declared.
+    """
+    text = strip_trailing_cr("line")
+    data = (text != "") & (strip_bom(text) != FHV_HEADER)
+    bare = F.regexp_replace(text, r'''(^|,)"(?:[^"]|"")*+"(?=,|\z)''', "$1")
+    parsed = lines.select(
+        "file_name", data.alias("_data"), F.size(F.split(bare, ",")).alias("_size"), F.from_csv(text, _AS_STRINGS, CSV_OPTIONS).alias("_r")
+    )
+    counts, columns = [], []
+    for place, name in enumerate(_FIELDS):
+        value = F.when(F.col("_data") & (F.col(f"_r.{name}") != ""), F.col(f"_r.{name}"))
+        declared = "timestamp" if name in _TIMESTAMPS else "int" if name in _INTS else "string"
+        counts += [
+            F.count_if(F.col("_data") & (F.col("_size") <= place)).alias(f"missing{place}"),
+            F.count(value).alias(f"filled{place}"),
+            F.count(parse_int_strict(value)).alias(f"int{place}"),
+            F.count(parse_timestamp_strict(value)).alias(f"timestamp{place}"),
+        ]
+        filled, ints, times = (F.col(f"{kind}{place}") for kind in ("filled", "int", "timestamp"))
+        inferred = F.when(filled == 0, "string").when(ints == filled, "int").when(times == filled, "timestamp").otherwise("string")
+        misfits = {"int": filled - ints, "timestamp": filled - times, "string": F.lit(0).cast("long")}[declared]
+        columns.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(declared).alias("declared_type"),
+                inferred.alias("inferred_type"),
+                filled.alias("filled"),
+                F.col(f"missing{place}").alias("missing"),
+                misfits.alias("misfits"),
+            )
+        )
+    return parsed.groupBy("file_name").agg(*counts).select("file_name", F.inline(F.array(*columns)))
+
+
 def accepted_fhv_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "accepted").select(*_FIELDS, *LINE_KEY)
 

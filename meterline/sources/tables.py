@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from meterline.feeds import FeedSpec, file_process_month
 from meterline.months import Month, parse_months
+from meterline.sources.landing import LandingFolder
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | LandingFolder, name: str) -> DataFrame:
+    """A table of the folder; of a landing folder, the lookup of that name."""
+    if isinstance(tables_dir, LandingFolder):
+        return tables_dir.lookup(spark, name)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -36,6 +40,8 @@ def landed_month(spark: SparkSession, tables_dir: str, feed: FeedSpec, month) ->
 def landed_months(spark: SparkSession, tables_dir: str, feed: FeedSpec, months) -> DataFrame:
     """Raw rows of several months plus ``ProcessMonth`` (yyyymm of the file's month)."""
     months = parse_months(months)
+    if isinstance(tables_dir, LandingFolder):
+        return tables_dir.trips(spark, feed, months).withColumn("ProcessMonth", file_process_month("source_file"))
     rows = landed_rows(spark, tables_dir, feed).where(feed.months_files(months))
     if len(months) == 1:
         return rows.withColumn("ProcessMonth", F.lit(months[0].yyyymm))
@@ -44,4 +50,6 @@ def landed_months(spark: SparkSession, tables_dir: str, feed: FeedSpec, months)
 
 def lines_of_file(spark: SparkSession, tables_dir: str, table: str, file_name: str) -> DataFrame:
     """``(file_name, line_no, line)`` rows of one landed text file."""
+    if isinstance(tables_dir, LandingFolder):
+        return tables_dir.lines(spark, file_name)
     return read_table(spark, tables_dir, table).where(F.col("file_name") == file_name)
