@@ -16,8 +16,8 @@ def _process_month(df: DataFrame) -> list:
     return [F.col("ProcessMonth").cast("int").alias("ProcessMonth")] if "ProcessMonth" in df.columns else []
 
 
-def metered_fact(cleaned: DataFrame, feed: FeedSpec) -> DataFrame:
-    """The 14 metered fact columns (plus ``ProcessMonth`` when present)."""
+def metered_fact(cleaned: DataFrame, feed: FeedSpec, carry=()) -> DataFrame:
+    """The 14 metered fact columns (plus ``ProcessMonth`` when present, and the columns in ``carry``)."""
     pickup, dropoff = F.col(feed.pickup), F.col(feed.dropoff)
     return cleaned.select(
         F.col("VendorID").cast("int").alias("VendorID"),
@@ -33,11 +33,12 @@ def metered_fact(cleaned: DataFrame, feed: FeedSpec) -> DataFrame:
         duration_minutes(pickup, dropoff).alias("TripTimeInMinutes"),
         trip_type(F.col("RatecodeID") == SHARED_RATE_CODE).alias("TripType"),
         *_process_month(cleaned),
+        *carry,
     )
 
 
-def fhv_fact(cleaned: DataFrame, feed: FeedSpec) -> DataFrame:
-    """The 10 for-hire fact columns (plus ``ProcessMonth`` when present).
+def fhv_fact(cleaned: DataFrame, feed: FeedSpec, carry=()) -> DataFrame:
+    """The 10 for-hire fact columns (plus ``ProcessMonth`` when present, and the columns in ``carry``).
 
     The base licence is kept verbatim: case and surrounding spaces stay.
     """
@@ -52,6 +53,7 @@ def fhv_fact(cleaned: DataFrame, feed: FeedSpec) -> DataFrame:
         duration_minutes(pickup, dropoff).alias("TripTimeInMinutes"),
         trip_type(F.col("SR_Flag") == SHARED_REQUEST_FLAG).alias("TripType"),
         *_process_month(cleaned),
+        *carry,
     )
 
 

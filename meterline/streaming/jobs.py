@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,10 @@ from meterline.operators.joins import broadcast_if_small
 from meterline.operators.reports import shared_trips_by_borough_from_counts
 from meterline.functions.trips import SHARED_TRIP, hour_start
 from meterline.sources.lines import LINE_KEY, classify_fhv_lines, number_lines
-from meterline.schemas import FHV_LANDING_SCHEMA
+from meterline.schemas import FHV_FACT_COLUMNS, FHV_LANDING_SCHEMA, METERED_FACT_COLUMNS, ddl
+
+#: Landed files that a micro-batch takes at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 100
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -25,15 +30,13 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 # --- for-hire landing files ------------------------------------------------------------
 
 
-def landed_lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_lines_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the lines of newly landed files, each file taken once, split like any text file.
 
     Columns ``_path``, ``file_name``, ``_split`` (start of the split) and ``line``; only
     ``\n`` ends a line. Lines are numbered per micro-batch (``number_lines``).
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(landing_dir).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -48,7 +51,7 @@ def start_fhv_landing_stream(
     output_dir: str,
     reject_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Parse for-hire files as they land: accepted rows to ``output_dir``, rejected lines to ``reject_dir``.
@@ -86,22 +89,50 @@ def read_fhv_landing_output(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(output_dir).select(*schema.fieldNames())
 
 
-# --- metered fact maintained from a stream ---------------------------------------------
+# --- facts maintained from a stream -----------------------------------------------------
+
+
+def row_prints(columns) -> list[F.Column]:
+    """Two 64-bit hashes that together tell rows with different values in ``columns`` apart, nulls included."""
+    values = [part for name in columns for part in (F.col(name), F.col(name).isNull())]
+    return [F.xxhash64(*values).alias("print"), F.xxhash64(F.lit("second"), *values).alias("print2")]
 
 
-def cleaned_stream(trips: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Streaming cleaning of a feed: its row rules, then dedup within each landed month.
+PRINTS = ["ProcessMonth", "print", "print2"]
 
-    Deduplication keys on every column except the landing file, plus
-    ``ProcessMonth``, so it needs state for every distinct trip seen; no
-    watermark is set because a late copy must still meet its original.
+
+def cleaned_rows(trips: DataFrame, feed: FeedSpec) -> DataFrame:
+    """Rows of a feed that pass its row rules, with their landed month and their prints.
+
+    Rows that are equal in every column except the landing file have equal prints.
     """
     rows = trips.withColumn("ProcessMonth", file_process_month("source_file"))
     if feed.metered:
         kept = rows.where(positive_measures() & feed.located()).fillna(METERED_DEFAULTS)
     else:
         kept = rows.where(feed.located())
-    return kept.drop(*NOT_COMPARED).dropDuplicates()
+    compared = [name for name in trips.columns if name not in NOT_COMPARED]
+    return kept.select("*", *row_prints(compared))
+
+
+def store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Store the rows of a micro-batch that no earlier batch has stored, each once, and return them.
+
+    Only the stored prints of the months in the batch are read, so the work of a
+    batch does not grow with older months, and no streaming state is kept. A
+    repeated batch does not look at its own earlier output, and replaces it.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(PRINTS)
+    if batch_id:
+        months = [row["ProcessMonth"] for row in batch.select("ProcessMonth").distinct().collect()]
+        schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        stored = spark.read.schema(schema).parquet(folder)
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("ProcessMonth").isin(months)).select(PRINTS)
+        rows = rows.join(earlier, PRINTS, "left_anti")
+    path = f"{folder}/batch_id={batch_id}"
+    rows.write.mode("overwrite").partitionBy("ProcessMonth").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def start_fact_stream(
@@ -114,20 +145,39 @@ def start_fact_stream(
 ) -> StreamingQuery:
     """Maintain a feed's fact (partitioned by ``ProcessMonth``) from a stream of landed rows.
 
-    The file sink commits each micro-batch once through its own log, so a
-    restart neither loses nor repeats rows.
+    A late copy of a trip is recognised however long after its original it
+    lands, also across restarts. ``read_fact_stream`` reads the fact.
     """
-    cleaned = cleaned_stream(trips, feed)
-    fact = metered_fact(cleaned, feed) if feed.metered else fhv_fact(cleaned, feed)
-    writer = (
-        fact.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("ProcessMonth")
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+    cleaned = cleaned_rows(trips, feed)
+    conform = metered_fact if feed.metered else fhv_fact
+    fact = conform(cleaned, feed, carry=["print", "print2"])
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        store_new_rows(batch, batch_id, output_dir)
+
+    return _run(fact.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), available_now)
+
+
+def read_fact_stream(spark: SparkSession, output_dir: str, feed: FeedSpec) -> DataFrame:
+    """The fact that a stream maintains, in its declared columns."""
+    columns = [*(METERED_FACT_COLUMNS if feed.metered else FHV_FACT_COLUMNS), ("ProcessMonth", "int")]
+    return spark.read.schema(ddl(columns)).parquet(output_dir).select(*(name for name, _ in columns))
+
+
+# --- results that readers see whole -------------------------------------------------------
+
+
+def publish(result: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's result beside the earlier ones; readers move to it once it is complete."""
+    result.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete result in a folder of published ones."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    latest = max(int(status.getPath().getParent().getName().removeprefix("batch_id=")) for status in found)
+    return spark.read.parquet(f"{folder}/batch_id={latest}")
 
 
 # --- hourly pickups ---------------------------------------------------------------------
@@ -148,10 +198,10 @@ def hourly_zone_pickups(trips: DataFrame, pickup: str, zone: str, span_start: st
 
 
 def start_complete_table(result: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``output_dir`` equal to the whole current result table of an aggregating stream."""
+    """Publish the whole current result table of an aggregating stream; ``read_latest`` reads it."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        publish(batch, output_dir, batch_id)
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
@@ -161,22 +211,21 @@ def start_complete_table(result: DataFrame, output_dir: str, checkpoint_dir: str
 
 
 def shared_pickups_stream(trips: DataFrame, feed: FeedSpec, bases: DataFrame | None = None) -> DataFrame:
-    """``(TaxiType, PickupLocationId)`` of a feed's shared fact rows, deduplicated within each month.
+    """``TaxiType``, ``PickupLocationId``, month and prints of a feed's shared trips, repeats included.
 
-    Shared-ness depends only on compared columns (rate code, shared-request
-    flag), so filtering before deduplication gives the same rows and keeps
-    state to shared trips only. For-hire trips take their base type from a
-    static base dimension.
+    For-hire trips take their base type from a static base dimension.
     """
-    rows = trips.withColumn("ProcessMonth", file_process_month("source_file"))
+    rows = cleaned_rows(trips, feed)
+    conform = metered_fact if feed.metered else fhv_fact
+    fact = conform(rows, feed, carry=["print", "print2"]).where(F.col("TripType") == SHARED_TRIP)
     if feed.metered:
-        kept = rows.where(positive_measures() & feed.located()).fillna(METERED_DEFAULTS)
-        fact = metered_fact(kept.where(F.col("RatecodeID") == 6).drop(*NOT_COMPARED).dropDuplicates(), feed)
-        return fact.select(F.lit(feed.label).alias("TaxiType"), "PickupLocationId")
-    kept = rows.where(feed.located() & (F.col("SR_Flag") == 1))
-    fact = fhv_fact(kept.drop(*NOT_COMPARED).dropDuplicates(), feed).where(F.col("TripType") == SHARED_TRIP)
-    side = broadcast_if_small(bases.select("BaseLicenseNumber", "BaseType"))
-    return fact.join(side, "BaseLicenseNumber", "inner").select(F.col("BaseType").alias("TaxiType"), "PickupLocationId")
+        return fact.select(F.lit(feed.label).alias("TaxiType"), "PickupLocationId", *PRINTS)
+    # A licence that is listed several times counts a trip once for each row.
+    listed = bases.groupBy("BaseLicenseNumber", F.col("BaseType").alias("TaxiType")).agg(F.count("*").alias("_rows"))
+    joined = fact.join(broadcast_if_small(listed), "BaseLicenseNumber", "inner")
+    repeated = joined.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows"))))
+    own = F.xxhash64("print", F.lit(feed.label), "TaxiType", F.col("TaxiType").isNull(), "_row").alias("print")
+    return repeated.select("TaxiType", "PickupLocationId", "ProcessMonth", own, "print2")
 
 
 def start_shared_trips_by_borough_stream(
@@ -189,19 +238,21 @@ def start_shared_trips_by_borough_stream(
 ) -> StreamingQuery:
     """Keep the shared-trips-by-borough report current while the trip feeds stream in.
 
-    Shared pickups of all feeds are counted per ``(PickupLocationId,
-    TaxiType)`` in streaming state (bounded by zones times labels); each
-    micro-batch finishes the report against the static zones and overwrites
-    ``output_dir``.
+    Each micro-batch stores the shared trips that are new, and their counts per
+    zone and taxi type. The counts of all batches give the report, which is
+    published whole under ``output_dir``; ``read_latest`` reads it.
     """
     parts = [shared_pickups_stream(df, feed, bases if feed is FHV else None) for feed, df in streams.items()]
-    pickups = parts[0]
-    for part in parts[1:]:
-        pickups = pickups.unionByName(part)
-    counts = pickups.groupBy("PickupLocationId", "TaxiType").agg(F.count(F.lit(1)).alias("n"))
+    pickups = reduce(DataFrame.unionByName, parts)
+    trips_dir, counts_dir = f"{checkpoint_dir}-trips", f"{checkpoint_dir}-counts"
+    key = ["PickupLocationId", "TaxiType"]
+    spark = zones.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        shared_trips_by_borough_from_counts(zones, batch).write.mode("overwrite").parquet(output_dir)
+        new = store_new_rows(batch, batch_id, trips_dir)
+        publish(new.groupBy(*key).agg(F.count("*").alias("n")), counts_dir, batch_id)
+        counts = spark.read.schema("PickupLocationId int, TaxiType string, n long, batch_id long").parquet(counts_dir)
+        totals = counts.where(F.col("batch_id") <= batch_id).groupBy(*key).agg(F.sum("n").alias("n"))
+        publish(shared_trips_by_borough_from_counts(zones, totals), output_dir, batch_id)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
+    return _run(pickups.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), available_now)

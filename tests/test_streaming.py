@@ -97,7 +97,7 @@ def test_metered_stream_equals_monthly_facts(spark, tmp_path):
             shutil.move(str(part), str(landing / f"{phase}-{part.name}"))
         trips = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(landing))
         S.start_fact_stream(spark, trips, YELLOW, str(out), str(ckpt)).awaitTermination()
-    streamed = spark.read.parquet(str(out))
+    streamed = S.read_fact_stream(spark, str(out), YELLOW)
     batch = metered_fact(clean_metered(all_rows.withColumn("ProcessMonth", F.expr("int(replace(regexp_extract(source_file, '[0-9]{4}-[0-9]{2}', 0), '-', ''))")), YELLOW), YELLOW)
     cols = batch.columns
     assert streamed.count() == batch.count() == 3
@@ -111,7 +111,7 @@ def test_hourly_pickups_ignore_rows_outside_span(spark, tmp_path):
     trips = spark.readStream.schema(df.schema).parquet(str(tmp_path / "land"))
     result = S.hourly_zone_pickups(trips, YELLOW.pickup, YELLOW.pickup_zone, "2023-12-01 00:00:00", "2024-04-01 00:00:00")
     S.start_complete_table(result, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
-    got = {(r.window_start.isoformat(), r.PULocationID): r.trips for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    got = {(r.window_start.isoformat(), r.PULocationID): r.trips for r in S.read_latest(spark, str(tmp_path / "out")).collect()}
     assert got == {("2024-01-05T10:00:00", 1): 2, ("2024-01-06T09:00:00", 2): 3, ("2024-02-07T09:00:00", 2): 1}
 
 
@@ -151,10 +151,28 @@ def test_fhv_fact_stream_dedups_across_files_and_batches(spark, tmp_path):
     S.start_fact_stream(spark, landed(), FHV, str(out), str(ckpt)).awaitTermination()
     frame(second).write.parquet(str(landing / "b"))
     S.start_fact_stream(spark, landed(), FHV, str(out), str(ckpt)).awaitTermination()
-    streamed = spark.read.parquet(str(out))
+    streamed = S.read_fact_stream(spark, str(out), FHV)
     batch_rows = frame(first + second).withColumn(
         "ProcessMonth", F.expr("int(replace(regexp_extract(source_file, '[0-9]{4}-[0-9]{2}', 0), '-', ''))")
     )
     batch = fhv_fact(clean_fhv(batch_rows, FHV), FHV)
     assert streamed.count() == batch.count() == 4
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
+
+
+def test_a_repeated_batch_replaces_itself_and_nulls_keep_their_place(spark, tmp_path):
+    rows = [(202401, 1, None), (202401, None, 1), (202401, 1, None)]
+    batch = spark.createDataFrame(rows, "ProcessMonth int, a int, b int").select("*", *S.row_prints(["a", "b"]))
+    folder = str(tmp_path / "out")
+    assert S.store_new_rows(batch, 0, folder).count() == 2
+    more = batch.unionByName(batch.limit(1).withColumn("print", F.lit(5).cast("long")))
+    for _ in range(2):
+        assert S.store_new_rows(more, 1, folder).count() == 1
+    assert spark.read.parquet(folder).count() == 3
+
+
+def test_readers_never_see_half_a_result(spark, tmp_path):
+    for batch_id in (9, 10):
+        S.publish(spark.range(batch_id), str(tmp_path), batch_id)
+    (tmp_path / "batch_id=11").mkdir()
+    assert S.read_latest(spark, str(tmp_path)).count() == 10
