@@ -49,10 +49,6 @@ def feed_fact(spark: SparkSession, tables_dir, feed: FeedSpec, months=DEFAULT_MO
     return fhv_fact(clean_fhv(raw, feed, window), feed)
 
 
-def yellow_fact(spark: SparkSession, tables_dir: str, months=DEFAULT_MONTH) -> DataFrame:
-    return feed_fact(spark, tables_dir, YELLOW, months)
-
-
 def green_fact(spark: SparkSession, tables_dir: str, months=DEFAULT_MONTH) -> DataFrame:
     return feed_fact(spark, tables_dir, GREEN, months)
 

@@ -45,8 +45,11 @@ def feed_repeats(raw: DataFrame, label: str) -> DataFrame:
     compared = [c for c in raw.columns if c not in NOT_COMPARED]
     content = F.struct(*[F.col(c) for c in compared]).alias("_row")
     per_file = raw.groupBy(F.col("source_file"), content, file_month_start().alias("_month")).agg(F.count(F.lit(1)).alias("_n"))
-    files_per_row = Window.partitionBy("_month", "_row")
-    shared = per_file.withColumn("_files", F.count(F.lit(1)).over(files_per_row))
+    files = raw.select("source_file").distinct().groupBy(file_month_start()).count()
+    if files.where(F.col("count") > 1).isEmpty():  # one file a month: nothing can repeat across files
+        shared = per_file.withColumn("_files", F.lit(1))
+    else:
+        shared = per_file.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("_month", "_row")))
     return shared.groupBy("source_file").agg(
         F.sum("_n").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

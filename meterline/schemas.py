@@ -67,19 +67,6 @@ _GEO = T.StructType(
     ]
 )
 
-# Dispatch base records with their keys in snake case.
-BASE_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("license_number", T.StringType()),
-        T.StructField("entity_name", T.StringType()),
-        T.StructField("telephone_number", T.LongType()),
-        T.StructField("shl_endorsed", T.StringType()),
-        T.StructField("type_of_base", T.StringType()),
-        T.StructField("address", _ADDRESS),
-        T.StructField("geo_location", _GEO),
-    ]
-)
-
 # The same records as the source JSON spells its keys.
 BASE_JSON_SCHEMA = T.StructType(
     [
@@ -147,25 +134,6 @@ FHV_FACT_COLUMNS = [
     ("TripType", "string"),
 ]
 
-ENRICHED_FHV_COLUMNS = [
-    ("BaseLicenseNumber", "string"),
-    ("PickupTime", "timestamp_ntz"),
-    ("DropTime", "timestamp_ntz"),
-    ("PickupLocationId", "int"),
-    ("DropLocationId", "int"),
-    ("TripYear", "int"),
-    ("TripMonth", "int"),
-    ("TripDay", "int"),
-    ("TripTimeInMinutes", "double"),
-    ("TripType", "string"),
-    ("BaseType", "string"),
-    ("AddressBuilding", "string"),
-    ("AddressStreet", "string"),
-    ("AddressCity", "string"),
-    ("AddressState", "string"),
-    ("AddressPostCode", "string"),
-]
-
 BASE_DIMENSION_COLUMNS = [
     ("BaseLicenseNumber", "string"),
     ("EntityName", "string"),

@@ -25,11 +25,21 @@ def read_csv_declared(spark: SparkSession, path: str, schema, header: bool = Tru
     return spark.read.csv(path, schema=schema, header=header, mode="PERMISSIVE", escape='"', nullValue="\0")
 
 
+def read_delimited(spark: SparkSession, path, sep: str = ",", infer: bool = False) -> DataFrame:
+    """Delimited text with a header and no declared schema: every column a string, or typed by what its values are."""
+    return spark.read.csv(path, sep=sep, header=True, inferSchema=infer, mode="PERMISSIVE", escape='"', nullValue="\0")
+
+
 def read_fhv_landing(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """For-hire landing files with the declared seven-column schema and their file name."""
     return with_file_name(read_csv_declared(spark, path, FHV_LANDING_SCHEMA, header), "source_file")
 
 
+def metered_layout(feed):
+    """Declared schema and separator of a metered feed's landing files."""
+    return (YELLOW_LANDING_SCHEMA, ",") if feed.label == "Yellow" else (GREEN_LANDING_SCHEMA, "\t")
+
+
 def read_metered_landing(spark: SparkSession, path: str, feed) -> DataFrame:
     """Yellow (comma) or green (tab) landing files with their declared schema and file name.
 
@@ -38,8 +48,7 @@ def read_metered_landing(spark: SparkSession, path: str, feed) -> DataFrame:
     row stays. An empty field is null, a quoted empty one is empty text. Columns
     are those of the landed tables, so the fact builders apply unchanged.
     """
-    schema = YELLOW_LANDING_SCHEMA if feed.table == "yellow_trips" else GREEN_LANDING_SCHEMA
-    sep = "," if feed.table == "yellow_trips" else "\t"
+    schema, sep = metered_layout(feed)
     rows = spark.read.csv(path, schema=schema, header=True, sep=sep, mode="PERMISSIVE", escape='"', nullValue="\0")
     return with_file_name(rows, "source_file")
 

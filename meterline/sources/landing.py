@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.feeds import FeedSpec
-from meterline.months import parse_months
+from meterline.months import Month, parse_months
 from meterline.operators.dimensions import base_records_from_source_keys
 from meterline.schemas import ZONE_SCHEMA
-from meterline.sources.files import read_base_documents, read_csv_declared, read_metered_landing
+from meterline.sources.files import (
+    metered_layout,
+    read_base_documents,
+    read_csv_declared,
+    read_delimited,
+    read_metered_landing,
+)
 from meterline.sources.lines import parse_fhv_lines, read_landed_lines
 
 
@@ -33,6 +39,30 @@ class LandingFolder:
         rows = parse_fhv_lines(read_landed_lines(spark, files))
         return rows.drop("line_no").withColumnRenamed("file_name", "source_file")
 
+    def metered_schema_drift(self, spark: SparkSession, feed: FeedSpec, month) -> DataFrame:
+        """Per column of a month's metered files: declared type, the type its values have, and values that break the declared one."""
+        files, (schema, sep) = f"{self.path}/{feed.file_month_prefix(Month.parse(month))}*", metered_layout(feed)
+        inferred = dict(read_delimited(spark, files, sep, infer=True).dtypes)
+        texts = read_delimited(spark, files, sep)
+        rows = [
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("declared_type"),
+                F.lit(inferred.get(field.name)).alias("inferred_type"),
+                F.col(f"{field.name}_filled").alias("filled"),
+                (F.col(f"{field.name}_filled") - F.col(f"{field.name}_fitting")).alias("misfits"),
+            )
+            for field in schema.fields
+            if field.name in texts.columns
+        ]
+        counts = [
+            F.count(value).alias(f"{field.name}_{kind}")
+            for field in schema.fields
+            if field.name in texts.columns
+            for kind, value in (("filled", F.col(field.name)), ("fitting", F.col(field.name).try_cast(field.dataType)))
+        ]
+        return texts.agg(*counts).select(F.lit(feed.label).alias("feed"), F.inline(F.array(*rows)))
+
     def lookup(self, spark: SparkSession, name: str) -> DataFrame:
         """The zone or the dispatch-base lookup, in the columns of the landed tables."""
         if name == "zones":

@@ -107,3 +107,16 @@ def test_heavy_routes_bounds(spark):
     assert len(got) <= 20
     assert all(pair in got for pair, c in exact.items() if c > 0.01 * n)
     assert all(abs(got[p] - exact[p]) <= 0.001 * n and exact[p] >= 0.005 * n for p in got)
+
+
+def test_trip_time_model_learns_what_is_typical_of_zones(spark):
+    rng = random.Random(4)
+    minutes = {(a, b): rng.uniform(5, 60) for a in range(1, 9) for b in range(1, 9)}
+    rows = [(*pair, rng.uniform(1, 10), float(round(minutes[pair] + rng.gauss(0, 1)))) for pair in rng.choices(list(minutes), k=3000)]
+    columns = "PickupLocationId int, DropLocationId int, TripDistance double, TripTimeInMinutes double"
+    time = F.make_timestamp_ntz(F.lit(2024), F.lit(2), F.lit(1), F.lit(9), F.lit(0), F.lit(0))
+    train, test = (spark.createDataFrame(part, columns).withColumn("PickupTime", time) for part in (rows[:2500], rows[2500:]))
+    scored = models.score_trip_time(models.fit_trip_time(train), test).collect()
+    median = float(np.median([row["TripTimeInMinutes"] for row in train.collect()]))
+    error = sum(abs(row["TripTimeInMinutes"] - row["predicted_minutes"]) for row in scored)
+    assert error < 0.5 * sum(abs(row["TripTimeInMinutes"] - median) for row in scored)

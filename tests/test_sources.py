@@ -8,9 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from meterline.feeds import GREEN
 from meterline.schemas import FHV_HEADER, RATE_CODE_SCHEMA
 from meterline.sources import lines as L
-from meterline.sources.files import read_base_documents, read_fhv_landing, read_json_lines
+from meterline.sources.files import read_base_documents, read_fhv_landing, read_json_documents, read_json_lines
+from meterline.sources.landing import LandingFolder
 from meterline.sources.quarantine import quarantine_fhv_lines, quarantine_json_lines, read_fhv_rejects, read_rejects
 from meterline.sources.records import (
     csv_lines_permissive,
@@ -312,3 +314,25 @@ def test_files_of_one_name_are_numbered_apart(spark, tmp_path):
         (tmp_path / folder / "part.csv").write_text("header\nfirst\nsecond\n")
     rows = L.read_landed_lines(spark, str(tmp_path / "*")).collect()
     assert sorted((r["line_no"], r["line"]) for r in rows) == [(1, "header")] * 2 + [(2, "first")] * 2 + [(3, "second")] * 2
+
+
+def test_metered_files_show_their_real_types(spark, tmp_path):
+    (tmp_path / "green_tripdata_2024-02.csv").write_text(
+        "VendorID\tlpep_pickup_datetime\tstore_and_fwd_flag\ttrip_distance\n"
+        "1\t2024-02-01 10:00:00\tN\t1.5\n2\tsoon\t\"\"\t\n"
+    )
+    found = LandingFolder(str(tmp_path)).metered_schema_drift(spark, GREEN, "2024-02").collect()
+    assert {row["column_name"]: (row["inferred_type"], row["filled"], row["misfits"]) for row in found} == {
+        "VendorID": ("int", 2, 0),
+        "lpep_pickup_datetime": ("string", 2, 1),
+        "store_and_fwd_flag": ("string", 2, 0),
+        "trip_distance": ("double", 1, 0),
+    }
+
+
+def test_json_types_are_inferred_without_a_schema(spark, tmp_path):
+    (tmp_path / "lines.json").write_text('{"a": 1, "b": "x"}\n{"a": 2}\n')
+    (tmp_path / "array.json").write_text('[{"a": 1.5},\n {"a": null}]')
+    lines, documents = read_json_lines(spark, str(tmp_path / "lines.json")), read_json_documents(spark, str(tmp_path / "array.json"))
+    assert lines.dtypes == [("a", "bigint"), ("b", "string")] and lines.count() == 2
+    assert documents.dtypes[0] == ("a", "double") and documents.count() == 2
