@@ -22,40 +22,44 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 from tokenizers import Tokenizer
 
 from meterline.llm.columns import append_columns
-from meterline.llm.storage import stored
 from meterline.sources.tables import read_table
+from meterline.workspace import stored
 
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 #: Encoded words that a worker keeps at one time.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000
 #: Groups that the pieces of one length are numbered in, so that a frequent length is no single task.
 NUMBERING_GROUPS = 256
 
 
-class WordEncoder:
-    """Token ids of whole texts, as little-endian 32-bit numbers.
+class WordEncoder(dict):
+    """Token ids of words, as little-endian 32-bit numbers, worked out when first asked for.
 
-    For tokenizers that drop white space and never join what it separates: each
-    word is encoded once and remembered.
+    For tokenizers that drop white space and case, and never join letters to
+    other characters or what white space separates.
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
 
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        unseen = list({word for words in split for word in words} - self.words.keys())
-        if len(self.words) + len(unseen) > KEPT_WORDS:
-            self.words.clear()
-            unseen = list({word for words in split for word in words})
-        for word, encoded in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.words[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+    def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word != (lowered := word.lower()):
+            ids = self[lowered]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """Token ids of a whole text; null counts as empty."""
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
@@ -73,7 +77,7 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int = END_ID, keep: list[
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(texts):
-        return [[ids + end for ids in word_encoder(vocabulary).encode_all(texts)]]
+        return [[word_encoder(vocabulary).encode(text) + end for text in texts]]
 
     return append_columns(docs, ["text"], [StructField("ids", BinaryType())], encode, keep)
 
