@@ -5,8 +5,10 @@ sequence of tokens is the BPE encoding of its bytes exactly if every two
 neighbours are, so the machine only has to know which tokens could still end
 later and what each of them follows. It emits a token as soon as all these
 possibilities share it, at most the length of a longest token behind its input,
-so a piece takes time in proportion to its length. States and moves are worked
-out from the merges when a text first needs them, and kept.
+so a piece takes time in proportion to its length. States do not depend on the
+last token emitted: where that matters, a move exists in two forms, and the
+merges of the two tokens decide. States and moves are worked out when a text
+first needs them, and kept.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,17 +31,26 @@ from meterline.sources.tables import read_table
 #: Where the vocabulary's pieces begin and end; merges never cross these borders.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Moves of the transducer, and encoded pieces, that a worker keeps at one time.
-KEPT_MOVES = 500_000
-KEPT_PIECES = 300_000
+#: States, moves and neighbours of the transducer, and encoded pieces, that a worker keeps at one time.
+KEPT_MOVES = 300_000
+KEPT_PIECES = 700_000
 #: Ids that are decoded in one step.
 _DECODED_AT_ONCE = 1 << 16
 
-_START = ((-1, (((), 0),)),)
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Bytes and rank of each token, from a file with a line per token: its bytes in base64, its rank."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 class Transducer:
-    """The merges of a vocabulary (token bytes to rank) as a lazily built machine over bytes."""
+    """The merges of a vocabulary as a lazily built machine over bytes.
+
+    A state is a tuple of possibilities. Each has the tokens that would follow
+    the last one emitted, and the trie node of the token begun after them. The
+    last possibility, at the root, is the encoding if the piece ended here.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -50,28 +62,37 @@ class Transducer:
         for token, rank in ranks.items():
             if self._merged(token) == [rank]:
                 self._add(token, rank)
-        self.neighbours: dict[tuple[int, int], bool] = {}
         self._restart()
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.moves) > KEPT_MOVES:
+        if len(self.moves) + len(self.neighbours) > KEPT_MOVES:
             self._restart()
         ids: list[int] = []
-        state, moves = 0, self.moves
+        state, last = 0, -1
+        moves, neighbours = self.moves, self.neighbours
         for byte in piece:
-            move = moves.get(state << 8 | byte) or self._move(state, byte)
-            state = move[0]
-            ids += move[1]
-        return [*ids, *self.states[state][1][-1][0]]
+            token, after, certain = moves.get(state << 8 | byte) or self._move(state, byte)
+            if token >= 0 and last >= 0:
+                apart = neighbours.get((last, token))
+                if apart is None:
+                    apart = neighbours[last, token] = self._stay_apart(last, token)
+                if not apart:
+                    _, after, certain = moves.get(~(state << 8 | byte)) or self._move(state, byte, False)
+            state = after
+            if certain:
+                ids += certain
+                last = certain[-1]
+        return [*ids, *self.states[state][-1][0]]
 
     def _restart(self) -> None:
-        """Forget all states but the first."""
-        self.states = list(_START)
-        self.numbers = {state: number for number, state in enumerate(self.states)}
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        """Forget everything but the first state."""
+        self.states: list[tuple] = [(((), 0),)]
+        self.numbers = {self.states[0]: 0}
+        self.moves: dict[int, tuple[int, int, tuple[int, ...]]] = {}
+        self.neighbours: dict[tuple[int, int], bool] = {}
 
     def _add(self, token: bytes, rank: int) -> None:
         node = 0
@@ -83,124 +104,118 @@ class Transducer:
             node = after
         self.token_at[node] = rank
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Read a byte: the next state, and the tokens that are now certain.
+    def _move(self, state: int, byte: int, allowed: bool = True) -> tuple[int, int, tuple[int, ...]]:
+        """Read a byte: a token to test, the next state, and the tokens that are now certain.
 
-        A state is the last token emitted and the possibilities from there: the
-        tokens that would come next, and the trie node of the token begun after
-        them. The last possibility is the encoding if the piece ended here.
+        The byte may complete a token right after the last one emitted. If those
+        two cannot stand beside each other, the move that is not ``allowed`` holds.
         """
-        emitted, possible = self.states[state]
-        going, ended = [], None
-        for tokens, node in possible:
+        going, ended, tested = [], None, -1
+        for tokens, node in self.states[state]:
             node = self.children.get(node << 8 | byte)
             if node is None:
                 continue
             if node in self.inner:
                 going.append((tokens, node))
             token = self.token_at[node]
-            if token >= 0 and ended is None and self._neighbour(tokens[-1] if tokens else emitted, token):
+            if token >= 0 and not tokens:
+                tested = token
+            if token >= 0 and ended is None and (self._stay_apart(tokens[-1], token) if tokens else allowed):
                 ended = (*tokens, token)
         going.append((ended, 0))
-        certain = os.path.commonprefix([tokens for tokens, _ in going])
-        if certain:
-            emitted = certain[-1]
-            going = [(tokens[len(certain) :], node) for tokens, node in going]
-        after = (emitted, tuple(going))
+        certain = os.path.commonprefix([tokens for tokens, _ in going if tokens is not None])
+        after = tuple((tokens and tokens[len(certain) :], node) for tokens, node in going)
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-        move = self.moves[state << 8 | byte] = number, tuple(certain)
-        return move
+        number_of_move = state << 8 | byte
+        made = self.moves[number_of_move if allowed else ~number_of_move] = tested, number, tuple(certain)
+        return made
 
-    def _neighbour(self, left: int, right: int) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether the merges leave two tokens beside each other as they are."""
-        if left < 0:
-            return True
-        known = self.neighbours.get((left, right))
-        if known is None:
-            if len(self.neighbours) > KEPT_MOVES:
-                self.neighbours.clear()
-            known = self._merged(self.spelled[left] + self.spelled[right]) == [left, right]
-            self.neighbours[left, right] = known
-        return known
+        return self._merged(self.spelled[left] + self.spelled[right]) == [left, right]
 
     def _merged(self, data: bytes) -> list[int]:
         """Apply merges to a few bytes, the lowest rank first and the leftmost of equals."""
         parts = [data[i : i + 1] for i in range(len(data))]
+        none = len(self.ranks) + 1
         while len(parts) > 1:
-            rank, place = min(
-                (self.ranks.get(parts[i] + parts[i + 1], len(self.ranks) + 1), i) for i in range(len(parts) - 1)
-            )
-            if rank > len(self.ranks):
+            ranks = [self.ranks.get(left + right, none) for left, right in zip(parts, parts[1:])]
+            rank = min(ranks)
+            if rank == none:
                 break
+            place = ranks.index(rank)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
         return [self.ranks[part] for part in parts]
 
 
-class Codec:
-    """Encodes and decodes whole texts with the vocabulary of a rank file."""
+class Encoder(dict):
+    """Ids of pieces, as 32-bit numbers, from the transducer when first asked for."""
 
     def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.transducer = Transducer(ranks)
-        self.pieces: dict[str, bytes] = {}
+        self.transducer = Transducer(read_ranks(path))
         self.split = regex.compile(PIECES).findall
 
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("i", self.transducer.encode(piece.encode())).tobytes()
+        return ids
+
     def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a text; null counts as empty."""
-        pieces = self.split(text or "")
-        try:
-            return np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), np.int32)
-        except KeyError:
-            return np.frombuffer(b"".join(map(self._encoded, pieces)), np.int32)
+        """Token ids of a whole text; null counts as empty."""
+        if len(self) > KEPT_PIECES:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text or ""))), np.int32)
+
+
+class Decoder(dict):
+    """Bytes of token ids; ids that the vocabulary lacks give the replacement character."""
+
+    def __init__(self, path: str):
+        super().__init__((rank, token) for token, rank in read_ranks(path).items())
+        self.size = len(self)
+
+    def __missing__(self, token: int) -> bytes:
+        return "\ufffd".encode()
 
     def decode(self, ids) -> str:
         """The text of a sequence of ids, read as a stream.
 
-        A character may be split over tokens. Bytes that are not UTF-8, and ids
-        that the vocabulary lacks, give the replacement character.
+        A character may be split over tokens; bytes that are not UTF-8 give the
+        replacement character.
         """
         reader = codecs.getincrementaldecoder("utf-8")("replace")
-        spelled, unknown = self.transducer.spelled, "�".encode()
-        texts = [
-            reader.decode(b"".join([spelled.get(i, unknown) for i in ids[start : start + _DECODED_AT_ONCE]]))
-            for start in range(0, len(ids), _DECODED_AT_ONCE)
-        ]
-        return "".join([*texts, reader.decode(b"", True)])
-
-    def _encoded(self, piece: str) -> bytes:
-        known = self.pieces.get(piece)
-        if known is None:
-            known = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
-            if len(self.pieces) >= KEPT_PIECES:
-                self.pieces.clear()
-            self.pieces[piece] = known
-        return known
+        steps = (ids[start : start + _DECODED_AT_ONCE] for start in range(0, len(ids), _DECODED_AT_ONCE))
+        return "".join([*(reader.decode(b"".join(map(self.__getitem__, step))) for step in steps), reader.decode(b"", True)])
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The encoder of a rank file, made once in each Python process."""
+    return Encoder(path)
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
-    """The codec of a rank file, made once in each Python process."""
-    return Codec(path)
+def decoder(path: str) -> Decoder:
+    """The decoder of a rank file, made once in each Python process."""
+    return Decoder(path)
 
 
 def encode(docs: DataFrame, vocabulary: str, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with the ``token_ids`` of each text; null and empty texts have none.
 
-    ``vocabulary`` is the path of a rank file that every machine has: a line per
-    token, its bytes in base64 and its rank. ``keep`` names the columns to return.
+    ``vocabulary`` is the path of a rank file that every machine has; ``keep``
+    names the columns to return.
     """
     fields = [StructField("token_ids", ArrayType(IntegerType()))]
-    return append_columns(docs, ["text"], fields, lambda texts: [list(map(codec(vocabulary).encode, texts))], keep)
+    return append_columns(docs, ["text"], fields, lambda texts: [list(map(encoder(vocabulary).encode, texts))], keep)
 
 
 def decode(encoded: DataFrame, vocabulary: str, keep: list[str] | None = None) -> DataFrame:
     """``encoded`` with the ``decoded`` text of its ``token_ids``; null ids give an empty text."""
     fields = [StructField("decoded", StringType())]
     return append_columns(
-        encoded, ["token_ids"], fields, lambda rows: [[codec(vocabulary).decode(ids or []) for ids in rows]], keep
+        encoded, ["token_ids"], fields, lambda rows: [[decoder(vocabulary).decode(ids or []) for ids in rows]], keep
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField
 
-from meterline.llm.byte_bpe import VOCABULARY, codec
+from meterline.llm.byte_bpe import VOCABULARY, decoder, encoder
 from meterline.llm.columns import append_columns
 
 TRAINED_ROLE = "assistant"
@@ -90,8 +90,8 @@ def format_turns(conversations: DataFrame, vocabulary: str) -> DataFrame:
 
 def render(token_ids, vocabulary: str) -> str:
     """The text of a sequence of ids, reserved ids included."""
-    known = codec(vocabulary)
-    marks = {len(known.transducer.ranks) + i: mark for i, mark in enumerate(MARKS)}
+    known = decoder(vocabulary)
+    marks = {known.size + i: mark for i, mark in enumerate(MARKS)}
     parts, start = [], 0
     for place, token in enumerate(token_ids):
         if token in marks:
@@ -115,7 +115,7 @@ def conversation_digests(conversations: DataFrame, tokenizer_dir: str | None = N
 
 def _assemble(role: str, text: str, vocabulary: str) -> tuple[list[int], int, int]:
     """Ids of a turn, and where the trained text begins and ends in them."""
-    known = codec(vocabulary)
+    known = encoder(vocabulary)
     start, colon, end = (len(known.transducer.ranks) + i for i in range(len(MARKS)))
     parts = [[start], known.encode(escape(role, role=True)).tolist(), [colon], known.encode(escape(text)).tolist(), [end]]
     ends = list(accumulate(map(len, parts)))
