@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StructField
 
 from meterline.llm.columns import append_columns
 from meterline.llm.components import components
-from meterline.llm.storage import stored
+from meterline.workspace import stored
 from meterline.sources.tables import read_table
 
 BITS = 64
@@ -175,13 +175,17 @@ def _flips(mask: int, most: int) -> list[int]:
 
 
 def _cost(sample: np.ndarray, total: int, mask: int, threshold: int) -> float:
+    """Rows that a partition probes, plus the candidates expected to be compared.
+
+    Crowded values do not count: whatever the plan, they are linked through middles.
+    """
     width = mask.bit_count()
     probes = sum(comb(width, n) for n in range(threshold + 1))
-    pairs = probes * total**2 / 2 / 2**width
-    if len(sample) and threshold == 0:
-        _, counts = np.unique(sample & np.uint64(mask), return_counts=True)
-        pairs = max(pairs, float((counts * (counts - 1) / 2).sum()) * (total / len(sample)) ** 2)
-    return probes * total + pairs
+    scale = total / max(len(sample), 1)
+    _, counts = np.unique(sample & np.uint64(mask), return_counts=True)
+    counts = counts[counts * scale <= COMPARED_AT_ONCE]
+    seen = float((counts * (counts - 1) / 2).sum()) * scale**2
+    return probes * total + max(probes * total**2 / 2 / 2**width, seen)
 
 
 def _signed(value: int) -> int:
