@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.storage import stored
+from meterline.workspace import stored
 from meterline.sources.tables import read_table
 
 #: Rows of an index block, and queries that are answered together.
@@ -43,8 +43,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
 
     Both have a ``vec_id`` and whole ``numbers``. Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``; equal scores go by the smaller ``vec_id``.
-    A query never finds rows with its own id. Rows without an id or numbers take
-    no part, and only vectors of equal length are compared. Scores must fit a long.
+    A query never finds rows with its own id, and queries that share an id share
+    their ranks. Rows without an id or numbers take no part, and only vectors of
+    equal length are compared. Scores must fit a long.
     """
     vectors = vectors.where(F.col("vec_id").isNotNull() & F.col("numbers").isNotNull())
     queries = queries.where(F.col("vec_id").isNotNull() & F.col("numbers").isNotNull())

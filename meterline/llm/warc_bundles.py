@@ -24,9 +24,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.storage import stored
 from meterline.sources.tables import read_table
-from meterline.workspace import run_folder
+from meterline.workspace import run_folder, stored
 
 #: Bytes of records that fill a frame, and bytes of frames that fill a bundle.
 FRAME_BYTES = 1 << 20
