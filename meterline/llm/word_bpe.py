@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,55 +25,66 @@ from tokenizers import Tokenizer
 from meterline.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-#: White space, and the border before a full stop or comma that ends a word: no token crosses either.
-BORDERS = r"[ \t\n\r]+|(?<=[A-Za-z])(?=[.,](?:[ \t\n\r]|\z))"
+#: White space, and the border before punctuation that ends a word: no token crosses either.
+BORDERS = r"[ \t\n\r]+|(?<=[A-Za-z])(?=[!-/:;=?@^_~]+(?:[ \t\n\r]|\z))"
 #: Words, or ids, that share a table; a text with more of them has a table of its own.
-BLOCK_VALUES = 1_000_000
+BLOCK_VALUES = 200_000
 #: Encoded words that a worker keeps from earlier tables.
 KEPT_WORDS = 500_000
+#: Words that the tokenizer is given at one time.
+ENCODED_AT_ONCE = 10_000
 
 
 class Vocabulary:
     """A tokenizer file, the pieces of its ids, and the words encoded lately."""
 
     def __init__(self, path: str, special_tokens: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = not special_tokens
         ids = range(max(self.tokenizer.get_vocab().values()) + 1)
         self.pieces = pa.array(map(self.tokenizer.id_to_token, ids), pa.string())
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def table(self, words: list[str]) -> pa.ListArray:
         """The ids of distinct words, in their order."""
+        # Only words of plain letters are the same in lower case, whatever the tokenizer does to others.
+        words = [word.lower() if word.isascii() and word.isalpha() else word for word in words]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
-        made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, encoded.ids) for word, encoded in zip(new, made))
+        new = list({word for word in words if word not in self.known})
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            some = new[start : start + ENCODED_AT_ONCE]
+            made = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self.known.update((word, np.array(encoded.ids, np.int32).tobytes()) for word, encoded in zip(some, made))
         ids = [self.known[word] for word in words]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32, ends[-1]))
+        ends = _ends(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))
 
     def encode(self, words: pa.ListArray) -> pa.ListArray:
         """The ids of texts that are lists of words."""
         flat = words.flatten().dictionary_encode()
         ids = self.table(flat.dictionary.to_pylist()).take(flat.indices)
-        return pa.ListArray.from_arrays(_ends(ids)[_ends(words)], ids.flatten())
+        return pa.ListArray.from_arrays(_ends(_lengths(ids))[_ends(_lengths(words))], ids.flatten())
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The pieces of each list of ids, with a space between them; unknown ids have none."""
         flat = ids.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.pieces)))
         pieces = self.pieces.take(pc.if_else(known, flat, None))
-        before = np.cumsum([0, *pieces.is_valid().to_numpy(zero_copy_only=False)], dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(before[_ends(ids)], pieces.drop_null()), " ")
+        before = _ends(pieces.is_valid().to_numpy(zero_copy_only=False))
+        return pc.binary_join(pa.ListArray.from_arrays(before[_ends(_lengths(ids))], pieces.drop_null()), " ")
 
 
-def _ends(lists: pa.ListArray) -> np.ndarray:
-    """Where each list begins in the flat values, and where the last one ends; a null list is empty."""
-    lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+def _lengths(lists: pa.ListArray) -> np.ndarray:
+    """The number of values of each list; a null list has none."""
+    return pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+
+
+def _ends(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some parts begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
@@ -86,7 +96,7 @@ def vocabulary_of(path: str, special_tokens: bool = True) -> Vocabulary:
 
 def _blocks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose lists together hold at most ``BLOCK_VALUES`` values, but at least one row."""
-    ends, start = _ends(batch.column(column)), 0
+    ends, start = _ends(_lengths(batch.column(column))), 0
     while start < batch.num_rows:
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + BLOCK_VALUES, side="right")) - 1)
         yield batch.slice(start, stop - start)
