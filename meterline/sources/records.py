@@ -44,15 +44,19 @@ def parse_json_column(line: Column, schema) -> Column:
 
 
 def _json_values(line: Column) -> Column:
-    """The JSON values of a line as an array; null if the line as a whole is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    """An array of the JSON values of a line and, last, the line's own digest; null if that is not valid JSON.
+
+    The parser stops at the bracket that closes the array. A line that holds that
+    bracket itself cannot hold its own digest after it.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), F.sha2(line, 256), F.lit('"]')))
 
 
 def is_json_object(line: Column) -> Column:
     """Whether a line is exactly one JSON object, with nothing after it."""
     values = _json_values(line)
     kind = F.schema_of_variant(F.try_variant_get(values, "$[0]", "variant"))
-    alone = F.try_variant_get(values, "$[1]", "variant").isNull()
+    alone = F.try_variant_get(values, "$[1]", "string") == F.sha2(line, 256)
     return F.coalesce(kind.startswith("OBJECT") & alone, F.lit(False))
 
 

@@ -99,12 +99,14 @@ def row_prints(columns) -> list[F.Column]:
 
 
 PRINTS = ["ProcessMonth", "print", "print2"]
+#: Where stored rows lie: copies of a trip agree in both, so a batch looks for them nowhere else.
+PLACE = ["ProcessMonth", "PickupDay"]
 
 
 def cleaned_rows(trips: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Rows of a feed that pass its row rules, with their landed month and their prints.
+    """Rows of a feed that pass its row rules, with their landed month, pickup day and prints.
 
-    Rows that are equal in every column except the landing file have equal prints.
+    Pickups outside the landed month have day 0. Rows that are equal in every column except the landing file have equal prints.
     """
     rows = trips.withColumn("ProcessMonth", file_process_month("source_file"))
     if feed.metered:
@@ -112,27 +114,49 @@ def cleaned_rows(trips: DataFrame, feed: FeedSpec) -> DataFrame:
     else:
         kept = rows.where(feed.located())
     compared = [name for name in trips.columns if name not in NOT_COMPARED]
-    return kept.select("*", *row_prints(compared))
+    in_month = F.year(feed.pickup) * 100 + F.month(feed.pickup) == F.col("ProcessMonth")
+    day = F.when(in_month, F.dayofmonth(feed.pickup)).otherwise(0)
+    return kept.select("*", day.alias("PickupDay"), *row_prints(compared))
+
+
+def stored_batches(spark: SparkSession, folder: str, places: list[tuple]) -> dict[str, int]:
+    """The folders that hold rows of some months and days, each with the number of the batch that stored it."""
+    days: dict[int, list[str]] = {}
+    for month, day in places:
+        days.setdefault(month, []).append(str(day))
+    found = {}
+    for month, some in days.items():
+        path = f"{folder}/ProcessMonth={month}/PickupDay={{{','.join(some)}}}/batch_id=*"
+        pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        for status in pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+            found[status.getPath().toString()] = int(status.getPath().getName().removeprefix("batch_id="))
+    return found
 
 
 def store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """Store the rows of a micro-batch that no earlier batch has stored, each once, and return them.
 
-    Only the stored prints of the months in the batch are read, so the work of a
-    batch does not grow with older months, and no streaming state is kept. A
-    repeated batch does not look at its own earlier output, and replaces it.
+    Copies share their landed month and pickup day, so only the prints stored for
+    those of the batch are read: however many batches came before, the work of one
+    depends on the days it touches. No streaming state is kept. A repeated batch
+    does not look at its own earlier output, and replaces it.
     """
     spark = batch.sparkSession
+    places = [tuple(row) for row in batch.select(PLACE).distinct().collect()]  # 32 for each month, at most
+
+    def read(stored: list[str]) -> DataFrame:
+        if not stored:
+            return spark.createDataFrame([], batch.schema)
+        return spark.read.schema(batch.schema).option("basePath", folder).parquet(*stored).select(batch.columns)
+
     rows = batch.dropDuplicates(PRINTS)
-    if batch_id:
-        months = [row["ProcessMonth"] for row in batch.select("ProcessMonth").distinct().collect()]
-        schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
-        stored = spark.read.schema(schema).parquet(folder)
-        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("ProcessMonth").isin(months)).select(PRINTS)
-        rows = rows.join(earlier, PRINTS, "left_anti")
-    path = f"{folder}/batch_id={batch_id}"
-    rows.write.mode("overwrite").partitionBy("ProcessMonth").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)
+    earlier = [path for path, number in stored_batches(spark, folder, places).items() if number < batch_id]
+    if earlier:
+        rows = rows.join(read(earlier).select(PRINTS), PRINTS, "left_anti")
+    placed = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", *PLACE)
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*PLACE, "batch_id").parquet(folder)
+    return read([path for path, number in stored_batches(spark, folder, places).items() if number == batch_id])
 
 
 def start_fact_stream(
@@ -150,7 +174,7 @@ def start_fact_stream(
     """
     cleaned = cleaned_rows(trips, feed)
     conform = metered_fact if feed.metered else fhv_fact
-    fact = conform(cleaned, feed, carry=["print", "print2"])
+    fact = conform(cleaned, feed, carry=["PickupDay", "print", "print2"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         store_new_rows(batch, batch_id, output_dir)
@@ -172,12 +196,21 @@ def publish(result: DataFrame, folder: str, batch_id: int) -> None:
     result.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def read_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete result in a folder of published ones."""
+def latest_published(spark: SparkSession, folder: str, before: float = float("inf")) -> str | None:
+    """Where the newest complete result lies, of those that batches numbered below ``before`` published."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    latest = max(int(status.getPath().getParent().getName().removeprefix("batch_id=")) for status in found)
-    return spark.read.parquet(f"{folder}/batch_id={latest}")
+    numbers = [int(status.getPath().getParent().getName().removeprefix("batch_id=")) for status in found or []]
+    latest = max((number for number in numbers if number < before), default=None)
+    return None if latest is None else f"{folder}/batch_id={latest}"
+
+
+def read_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete result in a folder of published ones."""
+    latest = latest_published(spark, folder)
+    if latest is None:
+        raise FileNotFoundError(f"nothing is published in {folder} yet")
+    return spark.read.parquet(latest)
 
 
 # --- hourly pickups ---------------------------------------------------------------------
@@ -211,21 +244,21 @@ def start_complete_table(result: DataFrame, output_dir: str, checkpoint_dir: str
 
 
 def shared_pickups_stream(trips: DataFrame, feed: FeedSpec, bases: DataFrame | None = None) -> DataFrame:
-    """``TaxiType``, ``PickupLocationId``, month and prints of a feed's shared trips, repeats included.
+    """``TaxiType``, ``PickupLocationId``, place and prints of a feed's shared trips, repeats included.
 
     For-hire trips take their base type from a static base dimension.
     """
     rows = cleaned_rows(trips, feed)
     conform = metered_fact if feed.metered else fhv_fact
-    fact = conform(rows, feed, carry=["print", "print2"]).where(F.col("TripType") == SHARED_TRIP)
+    fact = conform(rows, feed, carry=["PickupDay", "print", "print2"]).where(F.col("TripType") == SHARED_TRIP)
     if feed.metered:
-        return fact.select(F.lit(feed.label).alias("TaxiType"), "PickupLocationId", *PRINTS)
+        return fact.select(F.lit(feed.label).alias("TaxiType"), "PickupLocationId", *PLACE, *PRINTS[1:])
     # A licence that is listed several times counts a trip once for each row.
     listed = bases.groupBy("BaseLicenseNumber", F.col("BaseType").alias("TaxiType")).agg(F.count("*").alias("_rows"))
     joined = fact.join(broadcast_if_small(listed), "BaseLicenseNumber", "inner")
     repeated = joined.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows"))))
     own = F.xxhash64("print", F.lit(feed.label), "TaxiType", F.col("TaxiType").isNull(), "_row").alias("print")
-    return repeated.select("TaxiType", "PickupLocationId", "ProcessMonth", own, "print2")
+    return repeated.select("TaxiType", "PickupLocationId", *PLACE, own, "print2")
 
 
 def start_shared_trips_by_borough_stream(
@@ -238,21 +271,24 @@ def start_shared_trips_by_borough_stream(
 ) -> StreamingQuery:
     """Keep the shared-trips-by-borough report current while the trip feeds stream in.
 
-    Each micro-batch stores the shared trips that are new, and their counts per
-    zone and taxi type. The counts of all batches give the report, which is
-    published whole under ``output_dir``; ``read_latest`` reads it.
+    Each micro-batch stores the shared trips that are new, and adds their counts per
+    zone and taxi type to the totals of the batch before. The totals give the
+    report, which is published whole under ``output_dir``; ``read_latest`` reads it.
     """
     parts = [shared_pickups_stream(df, feed, bases if feed is FHV else None) for feed, df in streams.items()]
     pickups = reduce(DataFrame.unionByName, parts)
-    trips_dir, counts_dir = f"{checkpoint_dir}-trips", f"{checkpoint_dir}-counts"
+    trips_dir, totals_dir = f"{checkpoint_dir}-trips", f"{checkpoint_dir}-totals"
     key = ["PickupLocationId", "TaxiType"]
     spark = zones.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = store_new_rows(batch, batch_id, trips_dir)
-        publish(new.groupBy(*key).agg(F.count("*").alias("n")), counts_dir, batch_id)
-        counts = spark.read.schema("PickupLocationId int, TaxiType string, n long, batch_id long").parquet(counts_dir)
-        totals = counts.where(F.col("batch_id") <= batch_id).groupBy(*key).agg(F.sum("n").alias("n"))
+        counts = new.groupBy(*key).agg(F.count("*").alias("n"))
+        before = latest_published(spark, totals_dir, batch_id)
+        if before:
+            counts = counts.unionByName(spark.read.parquet(before)).groupBy(*key).agg(F.sum("n").alias("n"))
+        publish(counts, totals_dir, batch_id)
+        totals = spark.read.schema("PickupLocationId int, TaxiType string, n long").parquet(f"{totals_dir}/batch_id={batch_id}")
         publish(shared_trips_by_borough_from_counts(zones, totals), output_dir, batch_id)
 
     return _run(pickups.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir), available_now)

@@ -273,6 +273,9 @@ def test_metered_landing_files_feed_the_fact(spark, small_tables, tmp_path):
         ('{"RateCode": null}', True, True),
         ('{"RateCodeID": 4, "RateCode": 7}', True, False),
         ('{"RateCodeID": 4, "RateCode": "x"} junk', False, False),
+        ('{"RateCodeID": 4, "RateCode": "x"}]', False, False),
+        ('{"RateCodeID": 4, "RateCode": "x"}] junk [', False, False),
+        ('{"RateCodeID": 4, "RateCode": "x"},"y"]', False, False),
         ('{"RateCodeID": 4} {"RateCodeID": 5}', False, False),
         ('{"RateCodeID": 4}, {"RateCodeID": 5}', False, False),
         ("{'RateCodeID': 4, 'RateCode': 'x'}", False, False),

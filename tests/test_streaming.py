@@ -161,8 +161,8 @@ def test_fhv_fact_stream_dedups_across_files_and_batches(spark, tmp_path):
 
 
 def test_a_repeated_batch_replaces_itself_and_nulls_keep_their_place(spark, tmp_path):
-    rows = [(202401, 1, None), (202401, None, 1), (202401, 1, None)]
-    batch = spark.createDataFrame(rows, "ProcessMonth int, a int, b int").select("*", *S.row_prints(["a", "b"]))
+    rows = [(202401, 5, 1, None), (202401, 5, None, 1), (202401, 5, 1, None)]
+    batch = spark.createDataFrame(rows, "ProcessMonth int, PickupDay int, a int, b int").select("*", *S.row_prints(["a", "b"]))
     folder = str(tmp_path / "out")
     assert S.store_new_rows(batch, 0, folder).count() == 2
     more = batch.unionByName(batch.limit(1).withColumn("print", F.lit(5).cast("long")))
@@ -171,6 +171,23 @@ def test_a_repeated_batch_replaces_itself_and_nulls_keep_their_place(spark, tmp_
     assert spark.read.parquet(folder).count() == 3
 
 
+def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "out")
+
+    def batch(days, first=0):
+        rows = [(202401, day, i) for day in days for i in range(first, first + 20)]
+        return spark.createDataFrame(rows, "ProcessMonth int, PickupDay int, a int").select("*", *S.row_prints(["PickupDay", "a"]))
+
+    for number in range(8):
+        assert S.store_new_rows(batch([number + 1]), number, folder).count() == 20
+    read = []
+    find = S.stored_batches
+    monkeypatch.setattr(S, "stored_batches", lambda *args: read.append(find(*args)) or read[-1])
+    assert S.store_new_rows(batch([7, 31], first=10), 8, folder).count() == 10 + 20
+    assert list(read[0].values()) == [6]  # of eight batches, the one that stored the day
+    assert spark.read.parquet(folder).count() == 8 * 20 + 30
+
+
 def test_readers_never_see_half_a_result(spark, tmp_path):
     for batch_id in (9, 10):
         S.publish(spark.range(batch_id), str(tmp_path), batch_id)
