@@ -395,6 +395,22 @@ def _stored_rows(months, with_month: bool) -> str:
 MONTHLY_WAREHOUSE_LOAD_SQL = _stored_rows([MONTH], with_month=False)
 MONTH_RELOAD_RESTART_SQL = _stored_rows(["2024-01", "2024-02"], with_month=True)
 
+# Versions: January; January and February; the same with only the February trips inside the month.
+WAREHOUSE_VERSIONS_SQL = f"""WITH {facts_cte(['2024-01', '2024-02'])},
+inside AS (SELECT *, ProcessMonth = 202401 OR coalesce(PickupTime >= TIMESTAMP '2024-02-01' AND DropTime < TIMESTAMP '2024-03-01', false) AS ok FROM facts),
+versions AS (SELECT * FROM (VALUES (1), (2), (3)) AS v(version)),
+seen AS (SELECT version, TaxiType, ProcessMonth FROM inside, versions
+         WHERE (version > 1 OR ProcessMonth = 202401) AND (version < 3 OR ok)),
+dims AS (SELECT 'DimTaxiZones' AS table_name, count(*) AS n FROM zones UNION ALL SELECT 'DimFHVBases', count(*) FROM dispatch_bases
+         UNION ALL SELECT 'DimRateCodes', count(*) FROM ({RATE_CODE_DIMENSION_SQL})
+         UNION ALL SELECT 'DimPaymentTypes', count(*) FROM ({PAYMENT_TYPE_DIMENSION_SQL}))
+SELECT CAST(version AS INTEGER) AS version, table_name, CAST(NULL AS INTEGER) AS process_month, n AS rows FROM dims, versions
+UNION ALL
+SELECT CAST(version AS INTEGER), CASE TaxiType WHEN 'FHV' THEN 'FactFhvTaxiTripData' ELSE 'Fact' || TaxiType || 'TaxiTripData' END,
+       ProcessMonth, count(*) FROM seen GROUP BY ALL
+UNION ALL
+SELECT CAST(version AS INTEGER), 'TripDetails', ProcessMonth, count(*) FROM seen GROUP BY ALL"""
+
 PUBLISHED_FACT_VIEWS_SQL = f"""WITH {_ONE}
 SELECT 'FactYellowTaxiTripData' AS view_name, CAST(14 AS INTEGER) AS columns, (SELECT count(*) FROM yellow) AS rows
 UNION ALL SELECT 'FactGreenTaxiTripData', CAST(14 AS INTEGER), (SELECT count(*) FROM green)
@@ -575,6 +591,7 @@ REFERENCE_SQL = {
     "revenue_by_payment_type": REVENUE_BY_PAYMENT_TYPE_SQL,
     "monthly_warehouse_load": MONTHLY_WAREHOUSE_LOAD_SQL,
     "month_reload_restart": MONTH_RELOAD_RESTART_SQL,
+    "warehouse_versions": WAREHOUSE_VERSIONS_SQL,
     "published_fact_views": PUBLISHED_FACT_VIEWS_SQL,
     "distinct_routes_csv_parquet": DISTINCT_ROUTES_CSV_PARQUET_SQL,
     "green_fact_csv_export": GREEN_FACT_CSV_EXPORT_SQL,

@@ -1,7 +1,7 @@
 """Facts and dimensions for the report jobs, from landed tables or from a loaded warehouse.
 
-The ``source`` of every job is either a tables folder (a path) or a
-``Warehouse``. From a folder, a fact for several months is one plan: the
+The ``source`` of every job is either a tables folder (a path), a ``Warehouse``
+or a ``WarehouseVersion``. From a folder, a fact for several months is one plan: the
 months' files are selected by name, ``ProcessMonth`` comes from the file name,
 and deduplication keys on it, so repeats are removed within a month and never
 across months. From a warehouse, the stored month partitions are read
@@ -26,8 +26,11 @@ from meterline.operators.dimensions import (
 )
 from meterline.operators.joins import enrich_fhv
 from meterline.sources.tables import landed_months, lines_of_file, read_table
+from meterline.versions import WarehouseVersion
 from meterline.warehouse import Warehouse
 
+#: Sources whose facts and dimensions are ready to read.
+STORED = (Warehouse, WarehouseVersion)
 DEFAULT_MONTH = "2024-02"
 LANDED_MONTHS = ("2024-01", "2024-02", "2024-03")
 
@@ -37,7 +40,7 @@ def feed_fact(spark: SparkSession, tables_dir, feed: FeedSpec, months=DEFAULT_MO
 
     ``tables_dir`` is a tables folder or a ``Warehouse`` holding the months.
     """
-    if isinstance(tables_dir, Warehouse):
+    if isinstance(tables_dir, STORED):
         keys = [m.yyyymm for m in parse_months(months)]
         stored = tables_dir.table(feed.fact_table).where(F.col("ProcessMonth").isin(keys))
         if window is not None:
@@ -85,25 +88,25 @@ def labelled_facts(spark: SparkSession, tables_dir: str, months=DEFAULT_MONTH, f
 
 
 def zones_dimension(spark: SparkSession, tables_dir) -> DataFrame:
-    if isinstance(tables_dir, Warehouse):
+    if isinstance(tables_dir, STORED):
         return tables_dir.table("DimTaxiZones")
     return zone_dimension(read_table(spark, tables_dir, "zones"))
 
 
 def bases_dimension(spark: SparkSession, tables_dir) -> DataFrame:
-    if isinstance(tables_dir, Warehouse):
+    if isinstance(tables_dir, STORED):
         return tables_dir.table("DimFHVBases")
     return base_dimension(read_table(spark, tables_dir, "dispatch_bases"))
 
 
 def rate_codes_dimension(spark: SparkSession, tables_dir) -> DataFrame:
-    if isinstance(tables_dir, Warehouse):
+    if isinstance(tables_dir, STORED):
         return tables_dir.table("DimRateCodes")
     return rate_code_dimension(lines_of_file(spark, tables_dir, "lookup_lines", "rate_codes.json"))
 
 
 def payment_types_dimension(spark: SparkSession, tables_dir) -> DataFrame:
-    if isinstance(tables_dir, Warehouse):
+    if isinstance(tables_dir, STORED):
         return tables_dir.table("DimPaymentTypes")
     return payment_type_dimension(lines_of_file(spark, tables_dir, "lookup_lines", "payment_types.json"))
 

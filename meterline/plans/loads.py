@@ -102,7 +102,7 @@ def fhv_fact_load(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH, war
     return _fact_load(spark, tables_dir, FHV, month, warehouse, "fhv_fact_load")
 
 
-def _dimension_sources(spark: SparkSession, tables_dir: str):
+def dimension_sources(spark: SparkSession, tables_dir: str):
     return {
         "DimTaxiZones": lambda: zones_dimension(spark, tables_dir),
         "DimRateCodes": lambda: rate_codes_dimension(spark, tables_dir),
@@ -113,7 +113,7 @@ def _dimension_sources(spark: SparkSession, tables_dir: str):
 
 def _dimension_load(spark, tables_dir, table, warehouse, job) -> DataFrame:
     wh = warehouse or scratch_warehouse(spark, job)
-    return wh.create().replace_dimension(_dimension_sources(spark, tables_dir)[table](), table)
+    return wh.create().replace_dimension(dimension_sources(spark, tables_dir)[table](), table)
 
 
 def zone_dimension_load(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -164,7 +164,7 @@ def run_monthly_load(
         else:
             warehouse.replace_fact_month(feed_fact(spark, tables_dir, feed, month), feed.fact_table, _fact_columns(feed), month)
 
-    steps = [(table, lambda t=table, src=src: warehouse.replace_dimension(src(), t)) for table, src in _dimension_sources(spark, tables_dir).items()]
+    steps = [(table, lambda t=table, src=src: warehouse.replace_dimension(src(), t)) for table, src in dimension_sources(spark, tables_dir).items()]
     steps += [(feed.fact_table, lambda f=feed: write_fact(f)) for feed in (YELLOW, GREEN, FHV)]
     if stop_after is not None or not parallel:
         for done, (_, step) in enumerate(steps):

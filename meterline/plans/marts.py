@@ -22,7 +22,8 @@ from meterline.plans.facts import (
     zones_dimension,
 )
 from meterline.plans.loads import scratch_warehouse
-from meterline.warehouse import Warehouse, save_external
+from meterline.schemas import TRIP_DETAIL_COLUMNS
+from meterline.warehouse import Warehouse
 
 #: The same feeds, from the tables whose amounts and times behave like real ones.
 TIMED_FEEDS = (replace(YELLOW, table="timed_yellow_trips"), replace(GREEN, table="timed_green_trips"))
@@ -46,49 +47,34 @@ def least_row_per_key(rows: DataFrame, key: str, by: list[str]) -> DataFrame:
     return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") == 1).drop("_n")
 
 
-def trip_detail_mart(spark: SparkSession, tables_dir, month=DEFAULT_MONTH, warehouse: Warehouse | None = None) -> DataFrame:
-    """Every trip of a month with the names of its zones, payment type and base, stored as ``TripDetails``.
+def trip_details(spark: SparkSession, source, months=DEFAULT_MONTH) -> DataFrame:
+    """Every trip of some months with the names of its zones, payment type and base, and its ``ProcessMonth``.
 
     Names come from exact key matches and are null without one. A key that a
-    dimension lists several times takes all names from one of its rows, so the
-    mart has exactly one row per trip.
+    dimension lists several times takes all names from one of its rows, so there
+    is exactly one row per trip.
     """
-    wh = warehouse or scratch_warehouse(spark, "trip_detail_mart")
-    facts = [feed_fact(spark, tables_dir, feed, month).withColumn("TaxiType", F.lit(feed.label)) for feed in FEEDS]
+    facts = [feed_fact(spark, source, feed, months).withColumn("TaxiType", F.lit(feed.label)) for feed in FEEDS]
     trips = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
 
-    zones = least_row_per_key(zones_dimension(spark, tables_dir).select("LocationID", "Borough", "Zone"), "LocationID", ["Borough", "Zone"])
+    zones = least_row_per_key(zones_dimension(spark, source).select("LocationID", "Borough", "Zone"), "LocationID", ["Borough", "Zone"])
     for side in ("Pickup", "Drop"):
         named = zones.toDF(f"{side}LocationId", f"{side}Borough", f"{side}Zone")
         trips = skew_safe_join(trips, named, [f"{side}LocationId"], "left")
-    payments = payment_types_dimension(spark, tables_dir).toDF("PaymentType", "PaymentTypeName")
+    payments = payment_types_dimension(spark, source).toDF("PaymentType", "PaymentTypeName")
     trips = skew_safe_join(trips, least_row_per_key(payments, "PaymentType", ["PaymentTypeName"]), ["PaymentType"], "left")
-    bases = bases_dimension(spark, tables_dir).select("BaseLicenseNumber", "EntityName", "BaseType")
+    bases = bases_dimension(spark, source).select("BaseLicenseNumber", "EntityName", "BaseType")
     trips = skew_safe_join(
         trips, least_row_per_key(bases, "BaseLicenseNumber", ["EntityName", "BaseType"]), ["BaseLicenseNumber"], "left"
     )
-    wide = trips.select(
-        "TaxiType",
-        "PickupTime",
-        "DropTime",
-        "PickupLocationId",
-        "PickupBorough",
-        "PickupZone",
-        "DropLocationId",
-        "DropBorough",
-        "DropZone",
-        "TripTimeInMinutes",
-        "TripType",
-        "TotalAmount",
-        F.col("PaymentType").cast("int").alias("PaymentType"),
-        "PaymentTypeName",
-        "BaseLicenseNumber",
-        "EntityName",
-        "BaseType",
-    )
-    wh.create()
-    save_external(wide, wh.qualified("TripDetails"), f"{wh.root}/marts/TripDetails-{Month.parse(month).yyyymm}")
-    return wh.table("TripDetails")
+    return trips.select(*(F.col(name).cast(kind).alias(name) for name, kind in TRIP_DETAIL_COLUMNS), "ProcessMonth")
+
+
+def trip_detail_mart(spark: SparkSession, tables_dir, month=DEFAULT_MONTH, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store a month of ``TripDetails`` beside the months it already has, and return that month."""
+    wh = (warehouse or scratch_warehouse(spark, "trip_detail_mart")).create()
+    wh.replace_fact_month(trip_details(spark, tables_dir, month), "TripDetails", [*TRIP_DETAIL_COLUMNS, ("ProcessMonth", "int")], month)
+    return wh.fact_month("TripDetails", month).drop("ProcessMonth")
 
 
 def cancel_reversals(facts: DataFrame) -> DataFrame:

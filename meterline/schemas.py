@@ -160,6 +160,27 @@ ZONE_DIMENSION_COLUMNS = [
 RATE_CODE_COLUMNS = [("RateCodeID", "bigint"), ("RateCode", "string")]
 PAYMENT_TYPE_COLUMNS = [("PaymentTypeID", "bigint"), ("PaymentType", "string")]
 
+# Every trip of a month with the names that its ids stand for.
+TRIP_DETAIL_COLUMNS = [
+    ("TaxiType", "string"),
+    ("PickupTime", "timestamp_ntz"),
+    ("DropTime", "timestamp_ntz"),
+    ("PickupLocationId", "int"),
+    ("PickupBorough", "string"),
+    ("PickupZone", "string"),
+    ("DropLocationId", "int"),
+    ("DropBorough", "string"),
+    ("DropZone", "string"),
+    ("TripTimeInMinutes", "double"),
+    ("TripType", "string"),
+    ("TotalAmount", "double"),
+    ("PaymentType", "int"),
+    ("PaymentTypeName", "string"),
+    ("BaseLicenseNumber", "string"),
+    ("EntityName", "string"),
+    ("BaseType", "string"),
+]
+
 # Stored layout of every warehouse table; facts add ProcessMonth int last.
 WAREHOUSE_LAYOUT = {
     "DimTaxiZones": ZONE_DIMENSION_COLUMNS,
