@@ -493,6 +493,34 @@ SELECT z.Borough, s.TaxiType, count(*) AS TotalSharedTrips
 FROM zones z LEFT JOIN shared s ON s.PickupLocationId = z.LocationID
 GROUP BY z.Borough, s.TaxiType ORDER BY z.Borough NULLS FIRST, s.TaxiType NULLS FIRST"""
 
+# Counts trips at the start of every hour and at every pickup in it, one by one.
+TRIPS_UNDER_WAY_SQL = f"""WITH {_ALL},
+trips AS (SELECT TaxiType, PickupTime AS a, DropTime AS b FROM facts WHERE DropTime > PickupTime),
+hours AS (SELECT TaxiType, unnest(generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-03-31 23:00:00', INTERVAL 1 HOUR)) AS h
+          FROM (SELECT DISTINCT TaxiType FROM facts)),
+instants AS (SELECT TaxiType, h, h AS t FROM hours
+             UNION SELECT TaxiType, date_trunc('hour', a), a FROM trips WHERE a >= TIMESTAMP '2024-01-01' AND a < TIMESTAMP '2024-04-01'),
+running AS (SELECT i.TaxiType, i.h, i.t, count(trips.a) AS n FROM instants i
+            LEFT JOIN trips ON trips.TaxiType = i.TaxiType AND a <= t AND t < b GROUP BY ALL),
+spent AS (SELECT hours.TaxiType, h, sum(date_diff('microsecond', greatest(a, h), least(b, h + INTERVAL 1 HOUR))) / 3600000000.0 AS mean
+          FROM hours JOIN trips ON trips.TaxiType = hours.TaxiType AND a < h + INTERVAL 1 HOUR AND b > h GROUP BY ALL)
+SELECT r.TaxiType, r.h AS hour_start, max(n) AS peak_trips, CAST(coalesce(any_value(mean), 0) AS DOUBLE) AS mean_trips
+FROM running r LEFT JOIN spent ON spent.TaxiType = r.TaxiType AND spent.h = r.h GROUP BY ALL"""
+
+SHAREABLE_SOLO_TRIPS_SQL = f"""WITH solo AS (
+    SELECT DISTINCT 'Yellow' AS TaxiType, PickupTime, DropTime, PickupLocationId, DropLocationId, TripTimeInMinutes, TripType
+    FROM ({_metered_fact('timed_yellow_trips', 'yellow_tripdata_', 'tpep', MONTHS)}) WHERE TripType = 'SoloTrip'
+    UNION ALL
+    SELECT DISTINCT 'Green', PickupTime, DropTime, PickupLocationId, DropLocationId, TripTimeInMinutes, TripType
+    FROM ({_metered_fact('timed_green_trips', 'green_tripdata_', 'lpep', MONTHS)}) WHERE TripType = 'SoloTrip'),
+gaps AS (SELECT *, PickupTime - lag(PickupTime) OVER route <= INTERVAL 5 MINUTES AS close FROM solo
+         WINDOW route AS (PARTITION BY PickupLocationId, DropLocationId ORDER BY PickupTime)),
+chains AS (SELECT *, sum(CASE WHEN close THEN 0 ELSE 1 END) OVER (PARTITION BY PickupLocationId, DropLocationId
+                  ORDER BY PickupTime ROWS UNBOUNDED PRECEDING) AS chain FROM gaps),
+sizes AS (SELECT PickupLocationId, DropLocationId, chain, count(*) AS n FROM chains GROUP BY ALL)
+SELECT PickupLocationId, DropLocationId, CAST(sum(n) AS BIGINT) AS solo_trips, CAST(sum(n // 2) AS BIGINT) AS shareable_pairs
+FROM sizes GROUP BY ALL"""
+
 APPROX_TOP_ROUTES_SQL = f"""WITH {_ONE},
 pairs AS (SELECT PickupLocationId, DropLocationId, count(*) AS trips FROM yellow GROUP BY ALL)
 SELECT PickupLocationId, DropLocationId, trips FROM pairs
@@ -598,6 +626,8 @@ REFERENCE_SQL = {
     "cleaning_summary_by_month": CLEANING_SUMMARY_BY_MONTH_SQL,
     "monthly_load_audit": MONTHLY_LOAD_AUDIT_SQL,
     "warehouse_schema_report": WAREHOUSE_SCHEMA_REPORT_SQL,
+    "trips_under_way": TRIPS_UNDER_WAY_SQL,
+    "shareable_solo_trips": SHAREABLE_SOLO_TRIPS_SQL,
     "approx_top_routes": APPROX_TOP_ROUTES_SQL,
     "table_lifecycle": TABLE_LIFECYCLE_SQL,
     "fhv_lines_parse": FHV_LINES_PARSE_SQL,

@@ -252,14 +252,24 @@ def landing_month_load(spark: SparkSession, landing: LandingFolder, month=DEFAUL
     return stored_facts(wh, month)
 
 
+def store_facts(spark: SparkSession, tables_dir, month: Month, warehouse: Warehouse, window: Month | None = None) -> None:
+    """Replace the month of all three facts; with ``window``, only trips inside it."""
+
+    def store(feed: FeedSpec) -> None:
+        warehouse.replace_fact_month(feed_fact(spark, tables_dir, feed, month, window), feed.fact_table, _fact_columns(feed), month)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for future in [pool.submit(store, feed) for feed in (YELLOW, GREEN, FHV)]:
+            future.result()
+
+
 def windowed_month_load(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a month's facts with only the trips that begin and end inside the month; the rows stored."""
     month = Month.parse(month)
     wh = (warehouse or scratch_warehouse(spark, "windowed_month_load")).create()
-    for feed in (YELLOW, GREEN, FHV):
-        fact = feed_fact(spark, tables_dir, feed, month, window=month)
-        wh.replace_fact_month(fact, feed.fact_table, _fact_columns(feed), month)
-        wh.publish_fact_view(feed.fact_table, month)
+    store_facts(spark, tables_dir, month, wh, window=month)
+    for table in FACT_TABLES:
+        wh.publish_fact_view(table, month)
     return stored_facts(wh, month)
 
 

@@ -48,7 +48,7 @@ class WarehouseVersion:
 
     def months(self, name: str) -> list[int]:
         """The months that a table holds."""
-        return sorted(part.month for part in self.parts if part.table == name and part.month is not None)
+        return sorted({part.month for part in self.parts if part.table == name and part.month is not None})
 
 
 class VersionedWarehouse:
@@ -90,14 +90,24 @@ class VersionedWarehouse:
         df.drop("ProcessMonth").write.parquet(f"{self.root}/{folder}")
         return Part(table, month, folder)
 
-    def publish(self, load_id: str, written: list[Part]) -> int:
+    def append(self, load_id: str, df: DataFrame, table: str, month) -> int:
+        """Add rows to a month of a table and publish them; the version that has them.
+
+        An append with an id that is complete already adds nothing, and one that
+        stopped midway left nothing that readers see: repeating either gives one copy.
+        """
+        done = self.version_of_load(load_id)
+        return self.publish(load_id, [self.write(df, table, month)], replace=False) if done is None else done
+
+    def publish(self, load_id: str, written: list[Part], replace: bool = True) -> int:
         """Make the parts of a load visible, in place of older ones of the same table and month; the new version.
 
-        If another load publishes at the same moment, its parts are kept.
+        Without ``replace`` they join the older ones. If another load publishes at
+        the same moment, its parts are kept.
         """
         while True:
             before = self.version()
-            replaced = {(part.table, part.month) for part in written}
+            replaced = {(part.table, part.month) for part in written} if replace else set()
             parts = [part for part in before.parts if (part.table, part.month) not in replaced] + written
             rows = [(load_id, part.table, part.month, part.folder) for part in parts]
             ready = f"versions/_{new_run_id()}"

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from conftest import as_multiset
-from meterline.plans import exports, landing, loads, quality, reports, versions
+from meterline.plans import capacity, exports, landing, loads, quality, reports, versions
 from meterline.plans.duckdb_sql import REFERENCE_SQL
 
-MODULES = (reports, quality, landing, loads, exports, versions)
+MODULES = (reports, quality, landing, loads, exports, versions, capacity)
 
 
 def _job(name):

@@ -67,6 +67,18 @@ def test_two_loads_that_publish_at_once_both_stay(spark, tmp_path, monkeypatch):
     assert isinstance(warehouse.version(1).parts[0], Part) and warehouse.version(1).months("Numbers") == [202402]
 
 
+def test_an_append_counts_once(spark, tmp_path, monkeypatch):
+    warehouse = VersionedWarehouse(spark, str(tmp_path))
+    warehouse.append("monday", spark.range(3), "Numbers", "2024-01")
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "publish", lambda *args, **kwargs: 1 / 0)  # stops after its rows are written
+        with pytest.raises(ZeroDivisionError):
+            warehouse.append("tuesday", spark.range(5), "Numbers", "2024-01")
+    for _ in range(2):
+        assert warehouse.append("tuesday", spark.range(5), "Numbers", "2024-01") == 2
+    assert warehouse.version().table("Numbers").count() == 8 and warehouse.version().months("Numbers") == [202401]
+
+
 def test_changed_names_reach_the_months_of_earlier_loads(spark, small_tables, tmp_path):
     changed = tmp_path / "tables"  # the same tables, with boroughs in capitals
     shutil.copytree(small_tables, changed, copy_function=os.symlink)
