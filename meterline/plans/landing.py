@@ -8,9 +8,11 @@ The tables folder carries landed files as line tables (``fhv_lines``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterline.schemas import RATE_CODE_SCHEMA
+from meterline.schemas import BASE_JSON_SCHEMA, PAYMENT_TYPE_SCHEMA, RATE_CODE_SCHEMA
 from meterline.sources import lines as L
+from meterline.sources.json_types import json_documents, json_types
 from meterline.sources.quarantine import quarantine_fhv_lines, quarantine_json_lines, read_rejects
 from meterline.sources.records import csv_lines_permissive, json_lines_permissive
 from meterline.sources.tables import lines_of_file, read_table
@@ -18,6 +20,14 @@ from meterline.workspace import new_run_id, run_folder
 
 RATE_CODES_JSON = "rate_codes.json"
 RATE_CODES_CSV = "rate_codes.csv"
+PAYMENT_TYPES_JSON = "payment_types.json"
+#: Declared layout of the lookup files, by name.
+LOOKUP_SCHEMAS = {
+    RATE_CODES_JSON: RATE_CODE_SCHEMA,
+    PAYMENT_TYPES_JSON: PAYMENT_TYPE_SCHEMA,
+    "bases_extra.json": BASE_JSON_SCHEMA,
+    "bases_broken.json": BASE_JSON_SCHEMA,
+}
 
 
 def fhv_lines_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,3 +84,9 @@ def quarantine_readback(spark: SparkSession, tables_dir: str) -> DataFrame:
 def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Before a load: real column types of every landed for-hire file, and how many values break the declared ones."""
     return L.column_types_by_file(read_table(spark, tables_dir, "fhv_lines"))
+
+
+def lookup_json_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Before a load: every path of the JSON lookup files, its real type, and the values that break the declared one."""
+    lines = read_table(spark, tables_dir, "lookup_lines").where(F.col("file_name").endswith(".json"))
+    return json_types(json_documents(lines, [RATE_CODES_JSON, PAYMENT_TYPES_JSON]), LOOKUP_SCHEMAS)

@@ -22,14 +22,14 @@ CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
 UNCLOSED_QUOTE = r'''^(?:(?:"(?:[^"]|"")*+"|[^",][^,]*+)?,)*+"(?:[^"]|"")*+\z'''
 
 
-def _struct_schema(schema) -> T.StructType:
+def struct_schema(schema) -> T.StructType:
     if isinstance(schema, T.StructType):
         return schema
     return T.StructType.fromDDL(schema)
 
 
 def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _struct_schema(schema).fields)
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in struct_schema(schema).fields)
 
 
 def parse_json_column(line: Column, schema) -> Column:
@@ -38,7 +38,7 @@ def parse_json_column(line: Column, schema) -> Column:
     The mode is passed explicitly: without it a field of the wrong type (a
     quoted id where an integer is declared) is not reported as corrupt.
     """
-    fields = _struct_schema(schema)
+    fields = struct_schema(schema)
     with_corrupt = T.StructType(list(fields.fields) + [T.StructField(CORRUPT, T.StringType())])
     return F.from_json(line, with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
@@ -52,19 +52,23 @@ def _json_values(line: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), F.sha2(line, 256), F.lit('"]')))
 
 
+def whole_json_value(text: Column) -> Column:
+    """A text's JSON value; null if it is not exactly one, with nothing after it."""
+    values = _json_values(text)
+    alone = F.try_variant_get(values, "$[1]", "string") == F.sha2(text, 256)
+    return F.when(alone, F.try_variant_get(values, "$[0]", "variant"))
+
+
 def is_json_object(line: Column) -> Column:
     """Whether a line is exactly one JSON object, with nothing after it."""
-    values = _json_values(line)
-    kind = F.schema_of_variant(F.try_variant_get(values, "$[0]", "variant"))
-    alone = F.try_variant_get(values, "$[1]", "string") == F.sha2(line, 256)
-    return F.coalesce(kind.startswith("OBJECT") & alone, F.lit(False))
+    return F.coalesce(F.schema_of_variant(whole_json_value(line)).startswith("OBJECT"), F.lit(False))
 
 
 def has_text_fields(line: Column, schema) -> Column:
     """Whether every declared string field of a JSON line is a string, null or absent."""
     values = _json_values(line)
     ok = F.lit(True)
-    for field in _struct_schema(schema).fields:
+    for field in struct_schema(schema).fields:
         if isinstance(field.dataType, T.StringType):
             kind = F.schema_of_variant(F.try_variant_get(values, f"$[0]['{field.name}']", "variant"))
             ok = ok & F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))
@@ -76,7 +80,7 @@ def json_lines_permissive(lines: DataFrame, schema, line_col: str = "line", keep
 
     A line that is not exactly one JSON object gives no values.
     """
-    fields = [f.name for f in _struct_schema(schema).fields]
+    fields = [f.name for f in struct_schema(schema).fields]
     line = F.col(line_col)
     parsed = lines.where(~is_blank(line_col)).select(
         *keep, line.alias("_line"), is_json_object(line).alias("_whole"), parse_json_column(line, schema).alias("_r")
@@ -90,7 +94,7 @@ def json_lines_permissive(lines: DataFrame, schema, line_col: str = "line", keep
 
 def json_lines_drop_malformed(lines: DataFrame, schema, line_col: str = "line") -> DataFrame:
     """Rows of the lines that parse; malformed lines are silently dropped."""
-    fields = [f.name for f in _struct_schema(schema).fields]
+    fields = [f.name for f in struct_schema(schema).fields]
     rows = json_lines_permissive(lines, schema, line_col)
     return rows.where(F.col(CORRUPT).isNull()).select(*fields)
 
@@ -108,7 +112,7 @@ def split_json_lines(lines: DataFrame, schema, line_col: str = "line", source_co
     Columns: the declared fields, ``accepted`` boolean, then ``source_path``,
     ``raw_record`` and ``reason`` (null reason for accepted lines).
     """
-    fields = [f.name for f in _struct_schema(schema).fields]
+    fields = [f.name for f in struct_schema(schema).fields]
     source = F.col(source_col) if source_col else F.lit(None).cast("string")
     parsed = lines.where(~is_blank(line_col)).select(
         source.alias("source_path"),
@@ -132,7 +136,7 @@ def csv_lines_permissive(lines: DataFrame, schema, line_col: str = "line", heade
     The header line (``line_no`` = ``header_line_no``) and empty lines give no row;
     a trailing carriage return is not part of any field; quotes are removed.
     """
-    fields = [f.name for f in _struct_schema(schema).fields]
+    fields = [f.name for f in struct_schema(schema).fields]
     text = strip_trailing_cr(line_col)
     kept = lines
     if header_line_no is not None:
