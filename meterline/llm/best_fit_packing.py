@@ -46,7 +46,8 @@ class WordEncoder(dict):
         self.tokenizer.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        # In lower case a letter can end in a mark, which belongs to the punctuation after it.
+        if word[-1:] in (".", ",") and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word != (lowered := word.lower()):
             ids = self[lowered]
@@ -114,26 +115,21 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     shared = pieces.sparkSession.sparkContext.broadcast(table)
 
     columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    spread = F.xxhash64(*(pieces[name] for name in columns))
-    hashed = pieces.select(*columns, spread.alias("_hash"))
-    grouped = hashed.withColumn("_group", F.pmod("_hash", F.lit(NUMBERING_GROUPS)).cast("int"))
-    sizes = grouped.groupBy("length", "_group").count()
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    first = sizes.select("length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy("length", "_group").orderBy("_hash", *columns)
+    row = F.struct(*(pieces[name] for name in columns)).alias("row")  # keeps its columns apart from those added here
+    hashed = pieces.select(row, pieces["length"].alias("length"), F.xxhash64(*(pieces[name] for name in columns)).alias("hash"))
+    grouped = hashed.withColumn("group", F.pmod("hash", F.lit(NUMBERING_GROUPS)).cast("int"))
+    sizes = grouped.groupBy("length", "group").count()
+    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    first = sizes.select("length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first"))
+    within = Window.partitionBy("length", "group").orderBy("hash", "row")
     numbered = (
-        grouped.withColumn("_rank", F.row_number().over(within) - 1)
-        .join(F.broadcast(first), ["length", "_group"])  # at most a row for each length and group
-        .withColumn("_rank", F.col("_first") + F.col("_rank"))
+        grouped.withColumn("place", F.row_number().over(within) - 1)
+        .join(F.broadcast(first), ["length", "group"])  # at most a row for each length and group
+        .select("row", "length", (F.col("first") + F.col("place")).alias("rank"))
     )
     fields = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
-    return append_columns(
-        numbered.select(*columns, "_rank"),
-        ["length", "_rank"],
-        fields,
-        lambda size, rank: shared.value.find(size, rank),
-        columns,
-    )
+    placed = append_columns(numbered, ["length", "rank"], fields, lambda size, rank: shared.value.find(size, rank), ["row"])
+    return placed.select(*(F.col("row")[name].alias(name) for name in columns), "sequence_id", "offset")
 
 
 class Placement:

@@ -24,7 +24,7 @@ from meterline.sources.tables import read_table
 
 #: Rows of an index block, and queries that are answered together.
 BLOCK_ROWS = 32_768
-QUERY_ROWS = 256
+QUERY_ROWS = 1024
 #: Upper bits of each attribute that are kept as bitmaps.
 SLICES = 5
 
@@ -51,14 +51,17 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     queries = queries.where(F.col("vec_id").isNotNull() & F.col("numbers").isNotNull())
     blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
     index = stored(_packed(vectors, blocks), "sliced_index")
-    groups = _packed(queries, max(1, -(-queries.count() // QUERY_ROWS)))
-    asked = groups.select(
+    groups = max(1, -(-queries.count() // QUERY_ROWS))
+    # Every block meets every group of queries, each pair as a task's unit of its own.
+    asked = _packed(queries, groups).select(
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+        F.col("block").alias("group"),
         "width",
         F.col("ids").alias("query_ids"),
         F.col("numbers").alias("query_numbers"),
     )
-    hits = index.join(asked, ["block", "width"]).mapInArrow(lambda batches: _search(batches, k), _HITS)
+    spread = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    hits = spread.join(asked, ["block", "group", "width"]).mapInArrow(lambda batches: _search(batches, k), _HITS)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         hits.withColumn("rank", F.row_number().over(best))

@@ -57,6 +57,22 @@ def test_places_are_gapless_and_ids_come_back(spark, rng, tokenizers):
     assert len(sequences) <= 1.02 * total / 64 + 1
 
 
+def test_ids_of_odd_words_equal_the_tokenizers(rng, tokenizers):
+    path = os.path.join(tokenizers, best_fit_packing.VOCABULARY)
+    known, tokenizer = best_fit_packing.WordEncoder(path), Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    for text in ["İ.", "xİ,", *("".join(rng.choices("İIıJ̌éß'.,a ", k=9)) for _ in range(4000))]:
+        assert np.frombuffer(known.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_pieces_keep_columns_of_any_name(spark):
+    names = ["rank", "row", "hash", "group", "first", "_rank", "place", "count"]
+    pieces = spark.createDataFrame([(5, *range(i, i + 8)) for i in range(20)], ", ".join(f"`{name}` long" for name in ["length", *names]))
+    found = best_fit_packing.pack(pieces, 10)
+    assert found.columns == ["length", *names, "sequence_id", "offset"]
+    assert sorted(tuple(row)[:9] for row in found.collect()) == sorted(map(tuple, pieces.collect()))
+
+
 def test_empty_table(spark, tokenizers):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert best_fit_packing.pack_texts(docs, tokenizers).count() == 0
