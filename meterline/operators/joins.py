@@ -11,12 +11,16 @@ enables skew-join splitting and by explicit salting otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side broadcast to every task: at most this many rows and this many bytes of values.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+#: A key with at least this share of the rows is spread over several tasks.
+HOT_SHARE = 1 / 200
 
 _FIXED_WIDTH = {"boolean": 1, "tinyint": 1, "smallint": 2, "int": 4, "date": 4, "float": 4}
 
@@ -52,22 +56,38 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_b
     return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
-def salted_join(big: DataFrame, small: DataFrame, keys, how: str = "inner", salts: int = 16) -> DataFrame:
-    """Equi-join that spreads every key over ``salts`` tasks, for a side too large to broadcast.
+def hot_keys(df: DataFrame, keys, share: float = HOT_SHARE) -> DataFrame:
+    """The values of ``keys`` that at least ``share`` of all rows have, nulls included, with their ``rows``.
 
-    Each row of ``big`` takes a salt in ``[0, salts)`` from a hash of its own
-    values; each row of ``small`` is repeated once per salt value. Every big
-    row still meets every matching small row exactly once, so the result is
-    exact, and the distinct rows of a key that holds a large share of ``big``
-    spread over ``salts`` partitions instead of one. The salt depends only on
-    the row, so a task recomputed after a lost executor salts its rows the
-    same way.
+    There are never more than ``1 / share`` of them.
+    """
+    counts = df.groupBy(*keys).agg(F.count("*").alias("rows"))
+    return df.sparkSession.createDataFrame(counts.where(F.col("rows") >= max(1, share * df.count())).collect(), counts.schema)
+
+
+def salted_join(big: DataFrame, small: DataFrame, keys, how: str = "inner", salts: int = 16, share: float = HOT_SHARE) -> DataFrame:
+    """Equi-join that spreads hot keys over ``salts`` tasks, for a side too large to broadcast.
+
+    The keys that hold a large share of ``big`` are found first. Only their rows
+    take a salt in ``[0, salts)``, from a hash of their own values, and only their
+    rows of ``small`` are repeated once per salt value; all others meet as in any
+    join. Every big row still meets every matching small row exactly once. The salt
+    depends only on the row, so a task recomputed after a lost executor salts its
+    rows the same way.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join keeps every row of the salted side only for inner and left joins")
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in big.columns]), F.lit(salts)).cast("int"))
-    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_big.join(salted_small, list(keys) + ["_salt"], how).drop("_salt")
+    keys = list(keys)
+    hot = F.broadcast(hot_keys(big, keys, share).select(*(F.col(name).alias(f"_hot_{name}") for name in keys), F.lit(salts).alias("_salts")))
+
+    def marked(df: DataFrame) -> DataFrame:
+        same = reduce(lambda a, b: a & b, [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in keys])
+        return df.join(hot, same, "left").select(*df.columns, F.coalesce("_salts", F.lit(1)).alias("_salts"))
+
+    values = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    salted_big = marked(big).withColumn("_salt", F.pmod(values, F.col("_salts")).cast("int")).drop("_salts")
+    salted_small = marked(small).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

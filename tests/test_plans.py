@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from meterline.operators import joins
 from meterline.feeds import FHV, YELLOW
 from meterline.plans import reports
 from meterline.plans.facts import enriched_fhv, feed_fact
@@ -92,3 +93,14 @@ def test_skewed_enrichment_is_exact_on_every_path(spark):
         assert broadcast.exceptAll(other).count() == 0 and other.exceptAll(broadcast).count() == 0
     left = salted_join(fact.select("BaseLicenseNumber"), bases.select("BaseLicenseNumber").limit(1), ["BaseLicenseNumber"], "left")
     assert left.count() == fact.count()
+
+
+def test_only_hot_keys_are_spread_and_repeated(spark):
+    # Half the trips belong to one base, a tenth to none.
+    rows = [("hot" if i % 2 else None if i % 10 == 0 else f"b{i}", i) for i in range(2000)]
+    trips = spark.createDataFrame(rows, "base string, trip int")
+    bases = spark.createDataFrame([(f"b{i}", i) for i in range(2000)] + [("hot", -1), ("hot", -2), (None, -3)], "base string, number int")
+    assert {row["base"]: row["rows"] for row in joins.hot_keys(trips, ["base"]).collect()} == {"hot": 1000, None: 200}
+    for how in ("inner", "left"):
+        joined, plain = joins.salted_join(trips, bases, ["base"], how), trips.join(bases, ["base"], how)
+        assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
