@@ -14,10 +14,15 @@ from meterline.sources.tables import read_table
 from meterline.workspace import stored
 
 
+#: Least share of a text's words that its language accounts for; texts in other languages have about half of that.
+LEAST_FIT = 0.65
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the labelled documents have."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    named = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    found = language_id.identify(named, language_id.train(docs), keep=["doc"])
+    return found.where(F.col("fit") >= LEAST_FIT).select(*(F.col("doc")[name].alias(name) for name in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,9 +32,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates, and documents without an id."""
     groups = simhash_dedup.near_duplicates(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,7 +3,11 @@
 A model holds the log frequency of every known word in each language. A text's
 score for a language is the sum over its words. A word that the model has not
 seen is scored by the longest of its character n-grams that are known: first
-those of four characters, then three, two and one.
+those of four characters, then three, two and one. Each term keeps numbers only
+for the languages that have it, so a model of many languages stays small.
+
+The best of the known languages need not be the text's own. How many of its words
+that language accounts for tells whether it is.
 """
 
 from __future__ import annotations
@@ -14,74 +18,100 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from meterline.llm.columns import append_columns
 from meterline.sources.tables import read_table
+from meterline.workspace import stored
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-#: Words whose n-gram scores a worker remembers at one time.
-REMEMBERED_WORDS = 200_000
+#: Numbers that a worker remembers for the words of recent texts: one for each word and language.
+REMEMBERED = 2_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
-_PREDICTION = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+_PREDICTION = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("fit", DoubleType())]
+
+
+@dataclass(frozen=True)
+class Terms:
+    """Words or n-grams, and for each the languages that have it, with its log share there above the least one."""
+
+    rows: dict[str, int]
+    first: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+    least: np.ndarray
+
+    def scores(self, row: int) -> np.ndarray:
+        """The log share of a term in every language."""
+        scores = self.least.copy()
+        own = slice(self.first[row], self.first[row + 1])
+        scores[self.languages[own]] += self.gains[own]
+        return scores
+
+    def having(self, row: int) -> np.ndarray:
+        """The languages that have a term."""
+        return self.languages[self.first[row] : self.first[row + 1]]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log frequencies per language (the columns of the arrays) of words and of n-grams."""
+    """The known words and n-grams of some languages, and how common each language is."""
 
     languages: list[str]
     prior: np.ndarray
-    words: dict[str, int]
-    word_scores: np.ndarray
-    grams: dict[str, int]
-    gram_scores: np.ndarray
+    words: Terms
+    grams: Terms
 
 
-def train(docs: DataFrame, docs_per_language: int = 4000, least_count: int = 2) -> LanguageModel:
+def train(docs: DataFrame, docs_per_language: int = 4000, least_count: int = 2, words_per_language: int = 50_000) -> LanguageModel:
     """Fit a model on rows of ``docs`` that have a text and a ``lang``.
 
     It reads about ``docs_per_language`` whole documents of each language, chosen
-    by a hash of their id, so the model has the same size for any corpus. Words
-    seen fewer than ``least_count`` times in a language are left to the n-grams.
+    by a hash of their id, so the model has the same size for any corpus. It keeps
+    the ``words_per_language`` most frequent words that were seen at least
+    ``least_count`` times, and the n-grams of all words, also of those seen once.
     No labelled row gives a model without languages, which answers ``und``.
     """
     labelled = docs.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros(0), {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
+        nothing = _terms([], [])
+        return LanguageModel([], np.zeros(0), nothing, nothing)
     shares = F.create_map(*(F.lit(x) for lang in languages for x in (lang, docs_per_language / sizes[lang])))
     position = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(position < shares[F.col("lang")]).select("lang", "text")
 
-    words = (
-        sample.mapInArrow(_count_words, "lang string, word string, n long")
-        .groupBy("lang", "word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least_count)
-    ).toArrow()
+    schema = "lang string, term string, n long"
+    counted = sample.mapInArrow(lambda batches: _count(batches, lambda text: _WORD.findall(text.lower())), schema)
+    words = stored(counted.groupBy("lang", "term").agg(F.sum("n").alias("n")), "language_words")
+    frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "term")
+    kept = words.where(F.col("n") >= least_count).withColumn("place", F.row_number().over(frequent))
+    sizes_of_grams = range(1, LONGEST_GRAM + 1)
+    grams = words.select("lang", F.col("term").alias("text"), "n").mapInArrow(
+        lambda batches: _count(batches, lambda word: _grams(word, sizes_of_grams)), schema
+    )
     prior = np.log([sizes[lang] / sum(sizes.values()) for lang in languages])
-    grams: dict[tuple[str, str], int] = Counter()
-    for lang, word, n in zip(*(words.column(name).to_pylist() for name in ("lang", "word", "n"))):
-        for gram in _grams(word, range(1, LONGEST_GRAM + 1)):
-            grams[lang, gram] += n
-    word_index, word_scores = _log_frequencies(
-        languages, zip(words["lang"].to_pylist(), words["word"].to_pylist(), words["n"].to_pylist())
+    return LanguageModel(
+        languages,
+        prior,
+        _terms(languages, kept.where(F.col("place") <= words_per_language).drop("place").collect()),
+        _terms(languages, grams.groupBy("lang", "term").agg(F.sum("n").alias("n")).collect()),
     )
-    gram_index, gram_scores = _log_frequencies(languages, ((lang, gram, n) for (lang, gram), n in grams.items()))
-    return LanguageModel(languages, prior, word_index, word_scores, gram_index, gram_scores)
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, its probability against the other languages.
+    """``docs`` with ``lang_pred``, ``score`` and ``fit``.
 
-    A text that is null or has no letter gets ``und`` and 0. Equally likely
-    languages are decided by name. ``keep`` names the columns to return (default: all).
+    ``score`` is the language's probability against the other known ones, and ``fit``
+    the share of the text's words that it accounts for: words that it has, or whose
+    longest n-grams it all has. A text that is null or has no letter gets ``und``, 0
+    and 0. Equally likely languages are decided by name. ``keep`` names the columns
+    to return (default: all).
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scorers: list[_Scorer] = []
@@ -89,7 +119,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
     def predict(texts: list[str | None]):
         if not scorers:
             scorers.append(_Scorer(shared.value))
-        return list(zip(*map(scorers[0], texts))) or [[], []]
+        return list(zip(*map(scorers[0], texts))) or [[], [], []]
 
     return append_columns(docs, ["text"], _PREDICTION, predict, keep)
 
@@ -105,16 +135,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(docs, model, keep=["doc_id", "held_out"])
 
 
-def _count_words(batches):
+def _count(batches, terms_of):
+    """How often each language has each term of its texts; a text counts ``n`` times if it has that column."""
     for batch in batches:
         counts: dict[str, Counter] = {}
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-            counts.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
-        rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
+        times = batch.column("n").to_pylist() if "n" in batch.schema.names else [1] * batch.num_rows
+        for lang, text, n in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), times):
+            known = counts.setdefault(lang, Counter())
+            for term in terms_of(text):
+                known[term] += n
+        rows = [(lang, term, n) for lang, terms in counts.items() for term, n in terms.items()]
         columns = list(zip(*rows)) or [[], [], []]
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64())],
-            names=["lang", "word", "n"],
+            names=["lang", "term", "n"],
         )
 
 
@@ -124,57 +158,70 @@ def _grams(word: str, sizes) -> list[str]:
     return [marked[i : i + size] for size in sizes for i in range(len(marked) - size + 1)]
 
 
-def _log_frequencies(languages: list[str], counted) -> tuple[dict[str, int], np.ndarray]:
-    """Row of each term, and per row the log of its smoothed share in every language."""
+def _terms(languages: list[str], counted: list[tuple[str, str, int]]) -> Terms:
+    """The table of some ``(language, term, count)``; a term counts a tenth in languages without it."""
     column = {lang: i for i, lang in enumerate(languages)}
-    index: dict[str, int] = {}
-    places = [(index.setdefault(term, len(index)), column[lang], n) for lang, term, n in counted]
-    counts = np.full((len(index), len(languages)), 0.1)
-    for row, col, n in places:
-        counts[row, col] += n
-    return index, np.log(counts / np.maximum(counts.sum(axis=0), 1))
+    rows: dict[str, int] = {}
+    places = np.array([(rows.setdefault(term, len(rows)), column[lang], n) for lang, term, n in counted], np.int64).reshape(-1, 3)
+    row, own, n = places[np.argsort(places[:, 0], kind="stable")].T
+    totals = np.bincount(own, weights=n, minlength=len(languages)) + 0.1 * len(rows)
+    least = np.log(0.1 / np.maximum(totals, 1)).astype(np.float32)
+    first = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(rows)))]).astype(np.int32)
+    return Terms(rows, first, own.astype(np.int16), np.log((n + 0.1) / 0.1).astype(np.float32), least)
 
 
 class _Scorer:
-    """Scores texts with a model; remembers the n-gram scores of recent unseen words."""
+    """Scores texts with a model; remembers the scores of recent words, and which languages account for them."""
 
     def __init__(self, model: LanguageModel):
         self.model = model
-        known = len(model.words)
-        self.scores = np.vstack([model.word_scores, np.zeros((REMEMBERED_WORDS, len(model.languages)))])
-        self.unseen: dict[str, int] = {}
-        self.first_free = known
+        self.room = REMEMBERED // max(1, len(model.languages))
+        self.scores = np.zeros((self.room, len(model.languages)), np.float32)
+        self.fits = np.zeros((self.room, len(model.languages)), bool)
+        self.known: dict[str, int] = {}
 
-    def __call__(self, text: str | None) -> tuple[str, float]:
+    def __call__(self, text: str | None) -> tuple[str, float, float]:
         words = _WORD.findall(text.lower()) if text else []
         if not self.model.languages or not any(char.isalpha() for word in words for char in word):
-            return UNDETERMINED, 0.0
-        total = self.model.prior.copy()
-        for start in range(0, len(words), REMEMBERED_WORDS // 4):
-            part = words[start : start + REMEMBERED_WORDS // 4]
-            total += self.scores[self._rows(part)].sum(axis=0)
+            return UNDETERMINED, 0.0, 0.0
+        total, fits = self.model.prior.copy(), 0
+        for start in range(0, len(words), self.room // 4):
+            rows = self._rows(words[start : start + self.room // 4])
+            total += self.scores[rows].sum(axis=0, dtype=np.float64)
+            fits = fits + self.fits[rows].sum(axis=0)
         best = int(total.argmax())
-        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum()), float(fits[best] / len(words))
 
     def _rows(self, words: list[str]) -> list[int]:
-        if len(self.unseen) + len(words) > REMEMBERED_WORDS:
-            self.unseen.clear()
-        known, unseen = self.model.words, self.unseen
+        if len(self.known) + len(words) > self.room:
+            self.known.clear()
         rows = []
         for word in words:
-            row = known.get(word)
+            row = self.known.get(word)
             if row is None:
-                row = unseen.get(word)
-                if row is None:
-                    row = unseen[word] = self.first_free + len(unseen)
-                    self.scores[row] = self._backed_off(word)
+                row = self.known[word] = len(self.known)
+                self._remember(row, word)
             rows.append(row)
         return rows
 
-    def _backed_off(self, word: str) -> np.ndarray:
-        """Mean score of the word's longest known n-grams; nothing known tells nothing."""
-        for size in range(LONGEST_GRAM, 0, -1):
-            rows = [row for row in map(self.model.grams.get, _grams(word, [size])) if row is not None]
-            if rows:
-                return self.model.gram_scores[rows].mean(axis=0)
-        return np.zeros(len(self.model.languages))
+    def _remember(self, row: int, word: str) -> None:
+        """Work out a word's scores: its own if it is known, or the mean of its longest known n-grams."""
+        words, grams = self.model.words, self.model.grams
+        own = words.rows.get(word)
+        longest = [grams.rows.get(gram) for gram in _grams(word, [min(LONGEST_GRAM, len(word) + 2)])]
+        found = [place for place in longest if place is not None]
+        if len(found) == len(longest):
+            having = np.concatenate([grams.having(place) for place in found])
+            self.fits[row] = np.bincount(having, minlength=len(self.model.languages)) == len(found)
+        else:
+            self.fits[row] = False
+        if own is not None:
+            self.fits[row, words.having(own)] = True
+            self.scores[row] = words.scores(own)
+            return
+        for size in range(LONGEST_GRAM - 1, 0, -1):
+            if found:
+                break
+            found = [place for place in map(grams.rows.get, _grams(word, [size])) if place is not None]
+        # Nothing known tells nothing.
+        self.scores[row] = np.mean([grams.scores(place) for place in found], axis=0) if found else 0

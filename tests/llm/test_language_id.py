@@ -33,6 +33,26 @@ def test_unseen_words_are_scored_by_their_n_grams(spark, rng):
     assert {row["doc_id"]: row["lang_pred"] for row in found} == {1: "de", 2: "fr"}
 
 
+def test_one_short_text_per_language_is_enough_to_tell_them_apart(spark):
+    rows = [(i, " ".join(words), lang) for i, (lang, words) in enumerate(WORDS.items())]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = language_id.identify(docs, language_id.train(docs)).collect()
+    assert all(row["lang_pred"] == row["lang"] for row in found)
+
+
+def test_texts_of_unknown_languages_do_not_fit(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    model = language_id.train(docs.where("lang != 'es' and doc_id % 2 = 0"))
+    # Made-up sentences beside the table's own texts.
+    others = spark.createDataFrame([(-1, "私は昨日 新しい本を 買いました", "ja"), (-2, "вчера я купил новую книгу", "ru")], SCHEMA)
+    rows = language_id.identify(docs.select("doc_id", "text", "lang").where("doc_id % 2 = 1").unionByName(others), model).collect()
+    unknown = [row["fit"] >= 0.65 for row in rows if row["lang"] in ("es", "ja", "ru")]
+    known = [row["fit"] >= 0.65 for row in rows if row["lang"] in ("de", "en", "fr")]
+    assert len(unknown) > 20 and sum(unknown) <= 0.05 * len(unknown)
+    assert len(known) > 200 and sum(known) >= 0.99 * len(known)
+    assert not any(row["fit"] for row in rows if row["doc_id"] < 0)
+
+
 def test_odd_rows_have_defined_answers(spark, rng):
     model = language_id.train(spark.createDataFrame([*sentences(rng, 40), (None, None, "en"), (7, "x", None)], SCHEMA))
     rows = [
@@ -45,7 +65,7 @@ def test_odd_rows_have_defined_answers(spark, rng):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang_pred string, score double")
     found = language_id.identify(docs, model)
-    assert found.columns == ["doc_id", "text", "lang_pred", "score"]
+    assert found.columns == ["doc_id", "text", "lang_pred", "score", "fit"]
     answers = [(row["doc_id"], row["lang_pred"], row["score"] > 0) for row in found.collect()]
     known = [(None, "en", True), (5, "en", True), (5, "en", True)]
     assert answers == [(1, "und", False), (2, "und", False), (3, "und", False), *known]
