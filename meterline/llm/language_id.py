@@ -45,16 +45,15 @@ class Terms:
     gains: np.ndarray
     least: np.ndarray
 
-    def scores(self, row: int) -> np.ndarray:
-        """The log share of a term in every language."""
-        scores = self.least.copy()
-        own = slice(self.first[row], self.first[row + 1])
-        scores[self.languages[own]] += self.gains[own]
-        return scores
-
-    def having(self, row: int) -> np.ndarray:
-        """The languages that have a term."""
-        return self.languages[self.first[row] : self.first[row + 1]]
+    def added(self, rows: list[int], owners: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each of ``count`` owners and each language, the gains of its terms and how many of them the language has."""
+        rows = np.array(rows, np.int64)
+        spans = self.first[rows + 1] - self.first[rows]
+        places = np.repeat(self.first[rows] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
+        cells = np.repeat(owners, spans) * len(self.least) + self.languages[places]
+        shape = count, len(self.least)
+        gains, having = np.bincount(cells, self.gains[places], count * len(self.least)), np.bincount(cells, minlength=count * len(self.least))
+        return gains.reshape(shape), having.reshape(shape)
 
 
 @dataclass(frozen=True)
@@ -195,33 +194,38 @@ class _Scorer:
     def _rows(self, words: list[str]) -> list[int]:
         if len(self.known) + len(words) > self.room:
             self.known.clear()
-        rows = []
-        for word in words:
-            row = self.known.get(word)
-            if row is None:
-                row = self.known[word] = len(self.known)
-                self._remember(row, word)
-            rows.append(row)
-        return rows
-
-    def _remember(self, row: int, word: str) -> None:
-        """Work out a word's scores: its own if it is known, or the mean of its longest known n-grams."""
-        words, grams = self.model.words, self.model.grams
-        own = words.rows.get(word)
-        longest = [grams.rows.get(gram) for gram in _grams(word, [min(LONGEST_GRAM, len(word) + 2)])]
-        found = [place for place in longest if place is not None]
-        if len(found) == len(longest):
-            having = np.concatenate([grams.having(place) for place in found])
-            self.fits[row] = np.bincount(having, minlength=len(self.model.languages)) == len(found)
-        else:
-            self.fits[row] = False
-        if own is not None:
-            self.fits[row, words.having(own)] = True
-            self.scores[row] = words.scores(own)
-            return
-        for size in range(LONGEST_GRAM - 1, 0, -1):
-            if found:
-                break
-            found = [place for place in map(grams.rows.get, _grams(word, [size])) if place is not None]
-        # Nothing known tells nothing.
-        self.scores[row] = np.mean([grams.scores(place) for place in found], axis=0) if found else 0
+        start = len(self.known)
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        self.known.update(zip(new, range(start, start + len(new))))
+        if new:
+            self.scores[start : start + len(new)], self.fits[start : start + len(new)] = self._scored(new)
+        return [self.known[word] for word in words]
+
+    def _scored(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of new words, and which languages account for them.
+
+        A known word has its own scores, any other the mean of its longest known
+        n-grams. If none is known, the word tells nothing.
+        """
+        known, grams = self.model.words, self.model.grams.rows
+        found, sizes, whole = [], np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        for i, word in enumerate(words):
+            size = min(LONGEST_GRAM, len(word) + 2)
+            longest = _grams(word, [size])
+            own = [grams[gram] for gram in longest if gram in grams]
+            whole[i] = len(longest)
+            while not own and size > 1:
+                size -= 1
+                own = [grams[gram] for gram in _grams(word, [size]) if gram in grams]
+                whole[i] = -1
+            found += own
+            sizes[i] = len(own)
+        gains, having = self.model.grams.added(found, np.repeat(np.arange(len(words)), sizes), len(words))
+        scores = np.where(sizes[:, None] > 0, self.model.grams.least + gains / np.maximum(sizes, 1)[:, None], 0)
+        fits = having == whole[:, None]
+
+        own = [i for i, word in enumerate(words) if word in known.rows]
+        gains, having = known.added([known.rows[words[i]] for i in own], np.arange(len(own)), len(own))
+        scores[own] = known.least + gains
+        fits[own] |= having > 0
+        return scores, fits
