@@ -63,7 +63,7 @@ def write_bundles(pages: DataFrame, folder: str, least_bytes: int = 0, date: str
         .where(F.col("copies") > 1)
         .select("sha1", "first_id")
     )
-    rows = hashed.join(shared.hint("shuffle_hash"), "sha1", "left").select(
+    rows = hashed.join(shared, "sha1", "left").select(
         "page_id", "url", "html", F.when(F.col("page_id") > F.col("first_id"), F.col("first_id")).alias("refers_to")
     )
     return stored(rows.mapInArrow(lambda batches: _write(batches, folder, date), _INDEX), "warc_index")
