@@ -5,6 +5,10 @@ and belongs to the nearest lattice point. It is also looked up at the lattice
 points around that are closest to it, because a similar vector may lie just
 across a border. Vectors that meet at a point are compared by their cosine.
 
+The more vectors there are, the more of them would share a point. So in larger
+tables a cell is made of two or three lattice points, each with eight directions
+of its own, and a vector has about as many others to compare with as in small ones.
+
 Equal vectors are compared once. A pair that meets at several points counts at
 the first of them only, so the comparison can return sums per vector instead of
 pairs. Points with very many vectors are split into blocks, and every two blocks
@@ -14,6 +18,7 @@ are compared in a task of their own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import combinations, product
 
@@ -26,11 +31,31 @@ from meterline.llm.components import components
 from meterline.sources.tables import read_table
 from meterline.workspace import stored
 
-#: With these, two vectors with a cosine of 0.95 meet in 99 of 100 cases, and closer ones more often.
-TABLES = 3
-PROBES = 6
-CELL_WIDTH = 1.25
-#: Vectors of one lattice point that a task compares with each other or with as many others.
+
+
+@dataclass(frozen=True)
+class Lattice:
+    """How vectors are hashed: in ``tables`` ways, to cells of ``points`` lattice points, and looked up in ``probes`` more."""
+
+    points: int
+    width: float
+    tables: int
+    probes: int
+
+
+#: The lattice for tables of up to so many distinct vectors, and for larger ones. With
+#: each, two vectors with a cosine of 0.95 meet in about 99 of 100 cases, closer ones more often.
+LATTICES = [
+    (20_000, Lattice(points=1, width=1.25, tables=3, probes=6)),
+    (100_000, Lattice(points=2, width=2.0, tables=4, probes=6)),
+    (500_000, Lattice(points=2, width=1.8, tables=6, probes=6)),
+    (3_000_000, Lattice(points=2, width=1.6, tables=8, probes=6)),
+    (30_000_000, Lattice(points=3, width=2.0, tables=10, probes=6)),
+]
+LARGEST_LATTICE = Lattice(points=3, width=1.6, tables=16, probes=12)
+#: Rows of vectors and cells that a task makes at a time.
+HASHED_ROWS = 20_000
+#: Vectors of one cell that a task compares with each other or with as many others.
 BLOCK_ROWS = 2048
 
 _ROOTS = np.array(
@@ -41,7 +66,7 @@ _ROOTS = np.array(
     ]
     + [signs for signs in product((0.5, -0.5), repeat=8) if sum(x < 0 for x in signs) % 2 == 0]
 )
-_CELLS = "cell long, own boolean, id long, print long, copies long, vector array<double>"
+_CELLS = "cell long, own boolean, id long, print long, copies long, vector array<{}>"
 _LINKS = "id long, print long, links long, nearest long"
 
 
@@ -54,7 +79,7 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.95, seed: int
     linked. Rows without a ``vec_id``, and vectors that are null, empty, zero or
     hold null or non-finite components, link with nothing.
     """
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding").cast(f"array<{_component_type(embeddings)}>")
     rows = embeddings.select(
         "vec_id", vector.alias("vector"), (usable(vector) & F.col("vec_id").isNotNull()).alias("usable")
     ).withColumns({"print": F.xxhash64("vector"), "print2": F.xxhash64(F.lit(seed), "vector")})
@@ -64,7 +89,8 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.95, seed: int
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
         "distinct_vectors",
     )
-    found = stored(_links(classes, least_cosine, seed), "vector_links")
+    lattice = lattice_for(classes.count(), least_cosine)
+    found = stored(_links(classes, least_cosine, lattice, seed), "vector_links")
     totals = found.groupBy("id", "print").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("nearest").alias("b")), "vector_components")
     described = (
@@ -100,9 +126,22 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "embeddings"))
 
 
-def _links(classes: DataFrame, least_cosine: float, seed: int) -> DataFrame:
-    """Per distinct vector and lattice point: rows linked there, and the smallest id they connect to."""
-    cells = classes.select("id", "print", "copies", "vector").mapInArrow(lambda b: _hash(b, seed), _CELLS)
+def lattice_for(vectors: int, least_cosine: float) -> Lattice:
+    """The lattice for so many distinct vectors, as wide as the distance between similar ones asks for."""
+    lattice = next((lattice for most, lattice in LATTICES if vectors <= most), LARGEST_LATTICE)
+    return replace(lattice, width=lattice.width * (max(1 - least_cosine, 1e-4) / 0.05) ** 0.5)
+
+
+def _component_type(embeddings: DataFrame) -> str:
+    """Single precision where the vectors have no more; cosines are taken in double precision all the same."""
+    return "float" if embeddings.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+
+
+def _links(classes: DataFrame, least_cosine: float, lattice: Lattice, seed: int) -> DataFrame:
+    """Per distinct vector and cell: rows linked there, and the smallest id they connect to."""
+    kind = classes.schema["vector"].dataType.elementType.simpleString()
+    hashed = classes.select("id", "print", "copies", "vector")
+    cells = hashed.mapInArrow(lambda b: _hash(b, lattice, seed), _CELLS.format(kind))
     full = cells.groupBy("cell").count().where(F.col("count") > BLOCK_ROWS)
     blocks = F.coalesce(F.ceil(F.col("count") / BLOCK_ROWS), F.lit(1)).cast("int")
     block = F.pmod(F.col("print"), F.col("blocks")).cast("int")
@@ -127,16 +166,17 @@ def _links(classes: DataFrame, least_cosine: float, seed: int) -> DataFrame:
     return (
         split.repartition(*together)
         .sortWithinPartitions(*together)
-        .mapInArrow(lambda b: _compare(b, least_cosine, seed), _LINKS)
+        .mapInArrow(lambda b: _compare(b, least_cosine, lattice, seed), _LINKS)
     )
 
 
 @lru_cache(maxsize=8)
-def _directions(size: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Random projections and shifts of each table, and odd factors that mix a point into a number."""
+def _directions(size: int, lattice: Lattice, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random projections and shifts of each table and point, and odd factors that mix the points of a cell into a number."""
     random = np.random.default_rng([seed, size])
-    factors = random.integers(1, 1 << 62, (TABLES, 9), np.int64) * 2 + 1
-    return random.normal(size=(TABLES, size, 8)) / CELL_WIDTH, random.uniform(size=(TABLES, 1, 8)), factors
+    shape = lattice.tables, lattice.points
+    factors = random.integers(1, 1 << 62, (*shape, 9), np.int64) * 2 + 1
+    return random.normal(size=(*shape, size, 8)) / lattice.width, random.uniform(size=(*shape, 1, 8)), factors
 
 
 def nearest_point(points: np.ndarray) -> np.ndarray:
@@ -157,24 +197,39 @@ def _nearest_even(points: np.ndarray) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def lattice_cells(units: np.ndarray, seed: int) -> np.ndarray:
-    """Numbers of the lattice points of each unit vector: per table its own, then those around it."""
-    projections, shifts, factors = _directions(units.shape[1], seed)
-    cells = np.empty((len(units), TABLES, 1 + PROBES), np.int64)
-    for table in range(TABLES):
-        places = units @ projections[table] + shifts[table]
-        own = nearest_point(places)
-        closest = np.argpartition(-(places - own) @ _ROOTS.T, PROBES, axis=1)[:, :PROBES]
-        around = np.concatenate([own[:, None], own[:, None] + _ROOTS[closest]], axis=1)
-        doubled = np.rint(2 * around).astype(np.int64)
-        cells[:, table] = (doubled * factors[table, :8]).sum(axis=2) + factors[table, 8]
+def lattice_cells(units: np.ndarray, lattice: Lattice, seed: int) -> np.ndarray:
+    """Numbers of the cells of each unit vector: per table its own, then the closest ones around it."""
+    projections, shifts, factors = _directions(units.shape[1], lattice, seed)
+    cells = np.empty((len(units), lattice.tables, 1 + lattice.probes), np.int64)
+    for table in range(lattice.tables):
+        numbers, distances = np.zeros((len(units), 1), np.int64), np.zeros((len(units), 1))
+        for projection, shift, factor in zip(projections[table], shifts[table], factors[table]):
+            points, further = _points_around(units @ projection + shift, lattice.probes)
+            mixed = (np.rint(2 * points).astype(np.int64) * factor[:8]).sum(axis=2) + factor[8]
+            numbers = (numbers[:, :, None] + mixed[:, None]).reshape(len(units), -1)
+            distances = (distances[:, :, None] + further[:, None]).reshape(len(units), -1)
+            if numbers.shape[1] > 1 + lattice.probes:
+                closest = np.argpartition(distances[:, 1:], lattice.probes - 1, axis=1)[:, : lattice.probes] + 1
+                closest = np.concatenate([np.zeros((len(units), 1), np.int64), closest], axis=1)
+                numbers, distances = (np.take_along_axis(all_, closest, axis=1) for all_ in (numbers, distances))
+        cells[:, table] = numbers
     return cells
 
 
+def _points_around(places: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest lattice point of each place and ``count`` around it, and how much further (squared) these are."""
+    own = nearest_point(places)
+    further = 2 - 2 * (places - own) @ _ROOTS.T
+    closest = np.argpartition(further, count, axis=1)[:, :count]
+    points = np.concatenate([own[:, None], own[:, None] + _ROOTS[closest]], axis=1)
+    return points, np.concatenate([np.zeros((len(places), 1)), np.take_along_axis(further, closest, axis=1)], axis=1)
+
+
 def _by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers and matrix of the vectors of each length."""
     sizes = column.value_lengths().to_numpy(zero_copy_only=False)
@@ -183,13 +238,14 @@ def _by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), size)
 
 
-def _hash(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """A row per vector and lattice point where it is to be found or looked up."""
+def _hash(batches: Iterator[pa.RecordBatch], lattice: Lattice, seed: int) -> Iterator[pa.RecordBatch]:
+    """A row per vector and cell where it is to be found or looked up."""
+    at_once = HASHED_ROWS // (lattice.tables * (1 + lattice.probes))
     for whole in batches:
-        for start in range(0, whole.num_rows, 1024):
-            batch = whole.slice(start, 1024)
+        for start in range(0, whole.num_rows, at_once):
+            batch = whole.slice(start, at_once)
             for rows, vectors in _by_length(batch.column("vector")):
-                cells = lattice_cells(_unit(vectors), seed)
+                cells = lattice_cells(_unit(vectors), lattice, seed)
                 per_row = cells.shape[1] * cells.shape[2]
                 own = np.zeros(cells.shape, bool)
                 own[:, :, 0] = True
@@ -201,7 +257,7 @@ def _hash(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBat
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each lattice point and pair of blocks, which arrive one after another."""
+    """The rows of each cell and pair of blocks, which arrive one after another."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         keys = np.stack([batch.column(name).to_numpy() for name in ("cell", "low", "high")], axis=1)
@@ -216,12 +272,14 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(rest)
 
 
-def _compare(batches: Iterator[pa.RecordBatch], least_cosine: float, seed: int) -> Iterator[pa.RecordBatch]:
+def _compare(
+    batches: Iterator[pa.RecordBatch], least_cosine: float, lattice: Lattice, seed: int
+) -> Iterator[pa.RecordBatch]:
     found: list[tuple[np.ndarray, ...]] = []
     for group in _groups(batches):
         if group.num_rows > 1:
             for rows, vectors in _by_length(group.column("vector")):
-                found += _linked(group.take(pa.array(rows)), _unit(vectors), least_cosine, seed)
+                found += _linked(group.take(pa.array(rows)), _unit(vectors), least_cosine, lattice, seed)
         if len(found) >= 1000:
             yield _link_batch(found)
             found = []
@@ -234,8 +292,10 @@ def _link_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["id", "print", "links", "nearest"])
 
 
-def _linked(group: pa.RecordBatch, units: np.ndarray, least_cosine: float, seed: int) -> list[tuple[np.ndarray, ...]]:
-    """Sums of the links that count at this lattice point; nothing if there are none."""
+def _linked(
+    group: pa.RecordBatch, units: np.ndarray, least_cosine: float, lattice: Lattice, seed: int
+) -> list[tuple[np.ndarray, ...]]:
+    """Sums of the links that count in this cell; nothing if there are none."""
     own, block, ids, prints, copies = (
         group.column(name).to_numpy(zero_copy_only=False) for name in ("own", "block", "id", "print", "copies")
     )
@@ -252,7 +312,7 @@ def _linked(group: pa.RecordBatch, units: np.ndarray, least_cosine: float, seed:
         return []
     left = here[left]
     involved, positions = np.unique(np.concatenate([left, right]), return_inverse=True)
-    cells = lattice_cells(units[involved], seed)
+    cells = lattice_cells(units[involved], lattice, seed)
     a, b = positions[: len(left)], positions[len(left) :]
     first = _first_meeting(cells[a], cells[b]) == group.column("cell")[0].as_py()
     left, right, a, b = left[first], right[first], a[first], b[first]
@@ -271,7 +331,7 @@ def _linked(group: pa.RecordBatch, units: np.ndarray, least_cosine: float, seed:
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The first lattice point where pairs of vectors meet: one is at home there, the other too or looks there."""
+    """The first cell where pairs of vectors meet: one is at home there, the other too or looks there."""
     at_a = (a[:, :, :1] == b).any(axis=2)
     at_b = (b[:, :, :1] == a).any(axis=2)
     table = (at_a | at_b).argmax(axis=1)

@@ -41,6 +41,34 @@ def test_links_equal_brute_force(spark, monkeypatch, block_rows):
     assert all(row["kept"] == (row["vec_id"] == row["component_id"]) for row in found.values())
 
 
+@pytest.mark.parametrize("vectors", [10_000, 100_000, 500_000, 3_000_000, 30_000_000, 100_000_000])
+def test_tables_of_any_size_find_similar_vectors_with_few_comparisons(vectors):
+    random = np.random.default_rng(4)
+    lattice = lattice_dedup.lattice_for(vectors, 0.95)
+    bases = random.normal(size=(3000, 64))
+    bases /= np.linalg.norm(bases, axis=1)[:, None]
+    others = np.array([similar(random, base, 0.95) for base in bases])
+    cells, other_cells = (lattice_dedup.lattice_cells(units, lattice, 11) for units in (bases, others))
+    met = (cells[:, :, :1] == other_cells) | (other_cells[:, :, :1] == cells)
+    assert met.any(axis=(1, 2)).mean() > 0.97
+
+    at_home, counts = np.unique(cells[:, :, 0], return_counts=True)
+    looked_up = np.isin(cells, at_home)
+    meetings = counts[np.searchsorted(at_home, cells[looked_up])].sum() - len(bases) * lattice.tables
+    assert meetings / len(bases) ** 2 * vectors < 300
+
+
+@pytest.mark.parametrize("lattice", [lattice for _, lattice in lattice_dedup.LATTICES[1:]])
+def test_links_are_the_same_with_cells_of_several_points(spark, monkeypatch, lattice):
+    monkeypatch.setattr(lattice_dedup, "LATTICES", [(1 << 60, lattice)])
+    random = np.random.default_rng(6)
+    bases = random.normal(size=(100, 64))
+    bases /= np.linalg.norm(bases, axis=1)[:, None]
+    rows = [(2 * i + j, row.tolist()) for i, base in enumerate(bases) for j, row in enumerate([base, similar(random, base, 0.99)])]
+    found = lattice_dedup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(row["vec_id"], row["n_links"], row["component_id"]) for row in found} == {(i, 1, i - i % 2) for i, _ in rows}
+
+
 def test_nearest_lattice_point_is_nearest():
     points = np.random.default_rng(3).normal(size=(500, 8)) * 2
     nearest = lattice_dedup.nearest_point(points)
