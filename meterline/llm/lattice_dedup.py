@@ -233,6 +233,9 @@ def _points_around(places: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarr
 def _by_length(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers and matrix of the vectors of each length."""
     sizes = column.value_lengths().to_numpy(zero_copy_only=False)
+    if len(sizes) and (sizes == sizes[0]).all():
+        yield np.arange(len(sizes)), column.flatten().to_numpy(zero_copy_only=False).reshape(len(sizes), sizes[0])
+        return
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
         yield rows, column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), size)
@@ -257,17 +260,25 @@ def _hash(batches: Iterator[pa.RecordBatch], lattice: Lattice, seed: int) -> Ite
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each cell and pair of blocks, which arrive one after another."""
+    """The rows of each cell and pair of blocks, which arrive one after another; most cells without a pair are left out."""
     rest: list[pa.RecordBatch] = []
+    last = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         keys = np.stack([batch.column(name).to_numpy() for name in ("cell", "low", "high")], axis=1)
-        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
-        for start, end in zip(starts, starts[1:]):
-            part = batch.slice(start, end - start)
-            if rest and any(part.column(name)[0] != rest[0].column(name)[0] for name in ("cell", "low", "high")):
-                yield pa.concat_batches(rest)
+        starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1])
+        sizes = np.diff(starts, append=len(keys))
+        at_home = np.add.reduceat(batch.column("own").to_numpy(zero_copy_only=False).astype(np.int64), starts)
+        needed = (sizes > 1) & (at_home > 0)
+        needed[[0, -1]] = True  # these may go on in the batches before and after
+        for start, size in zip(starts[needed].tolist(), sizes[needed].tolist()):
+            key = tuple(keys[start])
+            if rest and key != last:
+                yield rest[0] if len(rest) == 1 else pa.concat_batches(rest)
                 rest = []
-            rest.append(part)
+            rest.append(batch.slice(start, size))
+            last = key
     if rest:
         yield pa.concat_batches(rest)
 
@@ -279,7 +290,8 @@ def _compare(
     for group in _groups(batches):
         if group.num_rows > 1:
             for rows, vectors in _by_length(group.column("vector")):
-                found += _linked(group.take(pa.array(rows)), _unit(vectors), least_cosine, lattice, seed)
+                same = group if len(rows) == group.num_rows else group.take(pa.array(rows))
+                found += _linked(same, _unit(vectors), least_cosine, lattice, seed)
         if len(found) >= 1000:
             yield _link_batch(found)
             found = []
@@ -296,11 +308,13 @@ def _linked(
     group: pa.RecordBatch, units: np.ndarray, least_cosine: float, lattice: Lattice, seed: int
 ) -> list[tuple[np.ndarray, ...]]:
     """Sums of the links that count in this cell; nothing if there are none."""
-    own, block, ids, prints, copies = (
-        group.column(name).to_numpy(zero_copy_only=False) for name in ("own", "block", "id", "print", "copies")
-    )
+    own = group.column("own").to_numpy(zero_copy_only=False)
     here = np.flatnonzero(own)
     close = units[here] @ units.T >= least_cosine
+    close[np.arange(len(here)), here] = False
+    if not close.any():
+        return []
+    block, ids, prints, copies = (group.column(name).to_numpy() for name in ("block", "id", "print", "copies"))
     # A pair of two vectors at home here is seen from both; it is taken from the one further down.
     places = np.arange(len(own))
     close &= ~own[None, :] | (places[None, :] < here[:, None])
