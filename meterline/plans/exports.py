@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from meterline.feeds import FHV, GREEN, YELLOW
 from meterline.months import Month
+from meterline.operators.clustering import clustered
 from meterline.operators.sketches import ROUTE
 from meterline.plans.facts import DEFAULT_MONTH, LANDED_MONTHS, feed_fact
 from meterline.schemas import FHV_FACT_COLUMNS, METERED_FACT_COLUMNS, ddl
@@ -26,6 +27,9 @@ from meterline.warehouse import (
 )
 from meterline.workspace import run_folder
 
+#: Small enough that a file of clustered trips has many row groups, each with a narrow range.
+ROW_GROUP_BYTES = 16 << 20
+
 
 def _schema(columns) -> T.StructType:
     return T.StructType.fromDDL(ddl(columns))
@@ -147,3 +151,29 @@ def register_existing_fact_files(spark: SparkSession, tables_dir: str, months=LA
     table = f"`{database}`.`FactFhvTaxiTripData`"
     register_external(other, table, path)
     return other.table(table).groupBy("ProcessMonth").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def write_clustered_trips(trips: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES, files: int | None = None) -> None:
+    """Write trips so that a filter on ``PickupLocationId``, ``TripDay`` or both reads few row groups.
+
+    A day counts eight times, so that the days of a month spread about as wide as the zones.
+    """
+    near = clustered(trips, [F.col("PickupLocationId"), F.col("TripDay") * 8], files=files)
+    near.write.option("parquet.block.size", row_group_bytes).parquet(path)
+
+
+def clustered_trip_files(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH, folder: str | None = None) -> DataFrame:
+    """Export the yellow trips of a month clustered by zone and day, and list what each file covers."""
+    path = f"{folder or run_folder(spark, 'clustered_trip_files')}/trips"
+    write_clustered_trips(feed_fact(spark, tables_dir, YELLOW, month), path)
+    return (
+        read_parquet(spark, path)
+        .groupBy(F.col("_metadata.file_name").alias("file_name"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.min("PickupLocationId").alias("least_zone"),
+            F.max("PickupLocationId").alias("greatest_zone"),
+            F.min("TripDay").alias("first_day"),
+            F.max("TripDay").alias("last_day"),
+        )
+    )
