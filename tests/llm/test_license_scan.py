@@ -9,12 +9,12 @@ from meterline.llm import license_scan
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
-def plain_places(text):
+def plain_places(text, templates=license_scan.NAMES):
     lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = WORD.findall(lowered)
     return len(words), sorted(
         (template.label, i)
-        for template in license_scan.NAMES
+        for template in templates
         for i in range(len(words))
         if words[i : i + len(template.key_words)] == template.key_words
     )
@@ -48,3 +48,21 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "MIT License", 1), (1, "a", 2), (1, "a", 2)], "doc_id long, text string, words int")
     assert sorted(len(row["places"]) for row in license_scan.scan(docs).collect()) == [0, 0, 1]
     assert license_scan.scan(docs.limit(0)).count() == 0
+
+
+def test_hundreds_of_templates_are_one_table(spark, rng):
+    vocabulary = [f"w{i}" for i in range(30)]
+    phrases = {" ".join(rng.choices(vocabulary, k=rng.randrange(1, 4))) for _ in range(300)}
+    names = [license_scan.Template(f"l{i}", phrase, phrase) for i, phrase in enumerate(sorted(phrases))]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randrange(200))) for _ in range(40)]
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), names, []).collect()
+    for row in found:
+        assert sorted((x["label"], x["start"]) for x in row["places"]) == plain_places(texts[row["doc_id"]], names)[1]
+
+
+def test_creative_commons_licences_are_told_apart(spark):
+    work = "This work is licensed under a Creative Commons Attribution"
+    texts = [f"{work} 4.0 International License.", f"{work}-ShareAlike 4.0 License", f"{work}-NonCommercial 3.0 License"]
+    found = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["notices"][0]["label"] for row in found} == {0: "cc-by", 1: "cc-by-sa", 2: "cc-by-nc"}
+    assert all(len(row["notices"]) == 1 for row in found)
