@@ -24,6 +24,7 @@ from meterline.plans.facts import (
 from meterline.plans.loads import scratch_warehouse
 from meterline.schemas import TRIP_DETAIL_COLUMNS
 from meterline.warehouse import Warehouse
+from meterline.workspace import stored
 
 #: The same feeds, from the tables whose amounts and times behave like real ones.
 TIMED_FEEDS = (replace(YELLOW, table="timed_yellow_trips"), replace(GREEN, table="timed_green_trips"))
@@ -99,16 +100,16 @@ def net_metered_trips(spark: SparkSession, tables_dir, months=LANDED_MONTHS) ->
     return cancel_reversals(facts)
 
 
-def hourly_forecast(pickups: DataFrame, month: Month, history_start: Month) -> DataFrame:
-    """``(LocationID, hour, weekday, predicted_trips)`` from ``(LocationID, PickupTime)`` before ``month``.
+def hourly_forecast(counts: DataFrame, month: Month, history_start: Month) -> DataFrame:
+    """``(LocationID, hour, weekday, predicted_trips)`` from ``(LocationID, pickup_hour, trips)`` before ``month``.
 
     A zone's mean pickups in an hour of the day, over all days of the history,
     scaled by how busy that weekday is over all zones.
     """
-    past = pickups.where((F.col("PickupTime") >= history_start.start()) & (F.col("PickupTime") < month.start()))
+    past = counts.where((F.col("pickup_hour") >= history_start.start()) & (F.col("pickup_hour") < month.start()))
     days = F.datediff(month.start(), history_start.start())
-    means = past.groupBy("LocationID", F.hour("PickupTime").alias("hour")).agg((F.count("*") / days).alias("mean"))
-    per_day = past.groupBy(F.to_date("PickupTime").alias("day")).agg(F.count("*").alias("trips"))
+    means = past.groupBy("LocationID", F.hour("pickup_hour").alias("hour")).agg((F.sum("trips") / days).alias("mean"))
+    per_day = past.groupBy(F.to_date("pickup_hour").alias("day")).agg(F.sum("trips").alias("trips"))
     busy = per_day.groupBy(F.weekday("day").alias("weekday")).agg(F.avg("trips").alias("trips"))  # seven rows at most
     average = F.avg("trips").over(Window.partitionBy())
     factors = busy.select("weekday", (F.col("trips") / average).alias("busy"))
@@ -117,16 +118,19 @@ def hourly_forecast(pickups: DataFrame, month: Month, history_start: Month) -> D
 
 
 def zone_demand_forecast(spark: SparkSession, tables_dir, month="2024-03", months=LANDED_MONTHS) -> DataFrame:
-    """Forecast and actual pickups for every zone and hour of a month, from the months before it."""
+    """Forecast and actual pickups for every zone and hour of a month, from the months before it.
+
+    The trips are read once, to store their counts per zone and hour; all else comes from those.
+    """
     month, first = Month.parse(month), Month.parse(months[0])
     facts = labelled_facts(spark, tables_dir, months, columns=["PickupLocationId", "PickupTime"])
-    pickups = facts.select(F.col("PickupLocationId").alias("LocationID"), "PickupTime")
+    hourly = facts.groupBy(F.col("PickupLocationId").alias("LocationID"), hour_start("PickupTime").alias("pickup_hour"))
+    counts = stored(hourly.agg(F.count("*").alias("trips")), "zone_demand_counts")
     hours = F.sequence(month.start(), month.end() - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
     grid = zones_dimension(spark, tables_dir).select("LocationID").distinct().withColumn("pickup_hour", F.explode(hours))
-    in_month = pickups.where((F.col("PickupTime") >= month.start()) & (F.col("PickupTime") < month.end()))
-    actual = in_month.groupBy("LocationID", hour_start("PickupTime").alias("pickup_hour")).agg(F.count("*").alias("trips"))
+    actual = counts.where((F.col("pickup_hour") >= month.start()) & (F.col("pickup_hour") < month.end()))
     keyed = grid.withColumns({"hour": F.hour("pickup_hour"), "weekday": F.weekday("pickup_hour")})
-    forecast = broadcast_if_small(hourly_forecast(pickups, month, first))
+    forecast = broadcast_if_small(hourly_forecast(counts, month, first))
     return (
         keyed.join(forecast, ["LocationID", "hour", "weekday"], "left")
         .join(actual, ["LocationID", "pickup_hour"], "left")
