@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 from collections import Counter
 
 import pytest
@@ -81,8 +80,10 @@ def test_an_append_counts_once(spark, tmp_path, monkeypatch):
 
 def test_changed_names_reach_the_months_of_earlier_loads(spark, small_tables, tmp_path):
     changed = tmp_path / "tables"  # the same tables, with boroughs in capitals
-    shutil.copytree(small_tables, changed, copy_function=os.symlink)
-    os.unlink(changed / "zones.parquet")
+    changed.mkdir()
+    for name in os.listdir(small_tables):
+        if name != "zones.parquet":
+            os.symlink(os.path.join(small_tables, name), changed / name)
     zones = spark.read.parquet(f"{small_tables}/zones.parquet")
     zones.withColumn("Borough", F.upper("Borough")).write.parquet(str(changed / "zones.parquet"))
     warehouse = VersionedWarehouse(spark, str(tmp_path / "warehouse"))
