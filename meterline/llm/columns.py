@@ -13,6 +13,16 @@ from pyspark.sql.types import StructField, StructType
 SLICE_ROWS = 256
 
 
+def python_values(column: pa.Array) -> list:
+    """A column's values as Python objects. Lists of whole numbers are converted in bulk, not number by number."""
+    kind = column.type
+    if not (pa.types.is_list(kind) and pa.types.is_integer(kind.value_type)) or column.values.null_count:
+        return column.to_pylist()
+    numbers, edges = column.values.to_numpy(), column.offsets.to_pylist()
+    known = column.is_valid().to_pylist()
+    return [numbers[start:end].tolist() if some else None for start, end, some in zip(edges, edges[1:], known)]
+
+
 def append_columns(
     df: DataFrame,
     inputs: Sequence[str],
@@ -37,7 +47,7 @@ def append_columns(
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS)
-                made = compute(*(rows.column(p).to_pylist() for p in positions))
+                made = compute(*(python_values(rows.column(p)) for p in positions))
                 arrays = [pa.array(values, kind) for values, kind in zip(made, types)]
                 yield pa.RecordBatch.from_arrays([*rows.columns[: len(kept)], *arrays], names=names)
 
