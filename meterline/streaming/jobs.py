@@ -149,7 +149,8 @@ def store_new_rows(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
             return spark.createDataFrame([], batch.schema)
         return spark.read.schema(batch.schema).option("basePath", folder).parquet(*stored).select(batch.columns)
 
-    rows = batch.dropDuplicates(PRINTS)
+    # Dealt out by print first: otherwise each scan task sorts all the rows it reads to find copies among them.
+    rows = batch.repartition(*PRINTS).dropDuplicates(PRINTS)
     earlier = [path for path, number in stored_batches(spark, folder, places).items() if number < batch_id]
     if earlier:
         rows = rows.join(read(earlier).select(PRINTS), PRINTS, "left_anti")
