@@ -119,6 +119,12 @@ def test_classify_fhv_lines(spark):
     assert accepted[2].Pickup_DateTime == dt.datetime(2024, 2, 7, 22, 52, 28) and accepted[2].SR_Flag is None
 
 
+def test_selecting_an_outcome_parses_each_line_once(spark):
+    lines = _lines(spark, "fhv_tripdata_2024-02_001.csv", FHV_LINES)
+    kept = L.classify_fhv_lines(lines).where(F.col("outcome").isin("accepted", "rejected"))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+
+
 def test_tolerant_parse_keeps_good_fields(spark):
     rows = {r.line_no: r for r in L.parse_fhv_lines(_lines(spark, "f.csv", FHV_LINES)).collect()}
     assert 1 not in rows and 4 not in rows and 5 in rows
