shareable_solo_trips: add up trips per five-minute slot before chaining them

Symptom: The query shuffled about ten times the size of its input, and spent most of its time computing the same trips again.
Evidence: Cutting busy routes into days needed three joins of the trips with themselves, so both trip tables were scanned, cleaned and made distinct several times (23 exchanges, 3.70 million rows read where the tables have 1.85 million).
Fix: Trips of a route that begin in the same slot of at most five minutes always belong to the same chain, so they are summed per slot first. One ordered pass over the slots of a route then finds the chains. No join is left, and a busy route brings at most one row per slot to its task.
Effect: at 1 GB of input CPU 952 -> 505 s, shuffle 4.29 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.48 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 520 -> 403 MB; at 6 GB of input CPU 3559 -> 1628 s, shuffle 24.27 -> 13.15 GB, spill 0.00 -> 0.00 GB, read 5.71 -> 2.85 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 923 -> 638 MB; with hot keys, at 1 GB of input CPU 958 -> 453 s, shuffle 4.16 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.47 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 453 -> 403 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,25 +68,26 @@ def shareable_pairs(trips: DataFrame, route: list[str], time: str, within: int =
     """Trips per route, and the most pairs of them that begin at most ``within`` microseconds apart.
 
     Trips of a route that follow each other closely form a chain, and a chain of n
-    trips gives n / 2 pairs, rounded down. To find where chains begin, a busy route
-    is cut into days; of the days before, only their last trip and last beginning
-    of a chain are needed.
+    trips gives n / 2 pairs, rounded down. Trips that begin in the same slot of time,
+    no longer than ``within``, always share a chain. So they are first added up per
+    slot, and a busy route has no more rows to put in order than the time has slots.
+    Trips without a time or a part of their route are left out.
     """
-    instants = trips.groupBy(*route, F.col(time).alias("time")).agg(F.count("*").alias("trips"))
-    timed = instants.withColumn("micros", micros("time")).withColumn("day", F.to_date("time")).drop("time")
-    day, days = Window.partitionBy(*route, "day").orderBy("micros"), Window.partitionBy(*route).orderBy("day")
-    last = timed.groupBy(*route, "day").agg(F.max("micros").alias("last"))
-    earlier = last.select(*route, "day", F.lag("last").over(days).alias("last_before"))
-    before = F.coalesce(F.lag("micros").over(day), F.col("last_before"))
-    begins = F.when(before.isNull() | (F.col("micros") - before > within), F.col("micros"))
-    marked = timed.join(earlier, [*route, "day"]).withColumn("begins", begins).drop("last_before")
-
-    so_far = days.rowsBetween(Window.unboundedPreceding, -1)
-    open_chains = marked.groupBy(*route, "day").agg(F.max("begins").alias("begins")).select(*route, "day", F.max("begins").over(so_far).alias("open"))
-    own = F.max("begins").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    chains = marked.withColumn("own", own).join(open_chains, [*route, "day"]).withColumn("chain", F.coalesce("own", "open"))
-    sizes = chains.groupBy(*route, "chain").agg(F.sum("trips").alias("trips"))
-    return sizes.groupBy(*route).agg(F.sum("trips").alias("solo_trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shareable_pairs"))
+    known = reduce(and_, (F.col(name).isNotNull() for name in [*route, time]))
+    timed = trips.where(known).select(*route, micros(time).alias("micros"))
+    slot = F.col("micros") - F.pmod("micros", F.lit(within + 1))
+    slots = timed.groupBy(*route, slot.alias("slot")).agg(
+        F.min("micros").alias("first"), F.max("micros").alias("last"), F.count("*").alias("trips")
+    )
+    in_order = Window.partitionBy(*route).orderBy("first")
+    earlier = F.sum("trips").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum("trips").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    gap = F.col("first") - F.lag("last").over(in_order)
+    placed = slots.select(*route, "first", gap.alias("gap"), F.coalesce(earlier, F.lit(0)).alias("earlier"), total.alias("total"))
+    # A chain has the trips from its first slot to the first slot of the next chain.
+    begins = placed.where(F.col("gap").isNull() | (F.col("gap") > within))
+    chains = begins.select(*route, (F.coalesce(F.lead("earlier").over(in_order), "total") - F.col("earlier")).alias("trips"))
+    return chains.groupBy(*route).agg(F.sum("trips").alias("solo_trips"), F.sum(F.floor(F.col("trips") / 2)).alias("shareable_pairs"))
 
 
 def shareable_solo_trips(spark: SparkSession, tables_dir, months=LANDED_MONTHS) -> DataFrame:

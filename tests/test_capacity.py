@@ -46,3 +46,20 @@ def test_pairs_of_busy_and_quiet_routes_over_midnight(spark):
     found = {row[0]: (row[1], row[2]) for row in capacity.shareable_pairs(df, ["route"], "time").collect()}
     assert found == {route: (len(some), most_pairs(sorted(some))) for route, some in times.items()}
     assert capacity.shareable_pairs(df.where(F.lit(False)), ["route"], "time").count() == 0
+
+
+def test_trips_of_a_slot_share_a_chain_and_unknown_routes_or_times_are_left_out(spark):
+    at = lambda *seconds: [dt.datetime(1970, 1, 1) + dt.timedelta(seconds=second) for second in seconds]
+    busy = [(1, 1, time) for time in at(-300, -0.5, 0, 0, 0.5, 299.999999, 300, 600, 900.000001)]
+    exact = [(1, 2, time) for time in at(-450, -150, 150.000001)]
+    unknown = [(None, 1, at(0)[0]), (1, None, at(0)[0]), (1, 1, None), (2, 2, None)]
+    df = spark.createDataFrame(busy + exact + unknown, "a int, b int, time timestamp_ntz")
+    found = {tuple(row) for row in capacity.shareable_pairs(df, ["a", "b"], "time").collect()}
+    assert found == {(1, 1, 9, 4), (1, 2, 3, 1)}
+    at_once = {tuple(row) for row in capacity.shareable_pairs(df, ["a", "b"], "time", within=0).collect()}
+    assert at_once == {(1, 1, 9, 1), (1, 2, 3, 0)}
+
+
+def test_shareable_trips_are_read_once(spark, small_tables):
+    scans = capacity.shareable_solo_trips(spark, small_tables)._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+    assert scans == len(capacity.TIMED_FEEDS)
