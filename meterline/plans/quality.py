duplicate_trip_report: compare rows by hashes instead of shuffling them whole

Symptom: The report shuffled nearly three times the size of its input to count repeated rows.
Evidence: Rows were grouped by all their columns, so every row went through the shuffle whole: 135 MB for the yellow trips, and 48 MB twice for the for-hire trips.
Fix: Rows are now grouped by two 64-bit hashes of their values, nulls included, which the trip streams already use to find copies. The chance that two different rows out of a billion agree in both is about 1 in 10^20. The month of a file is worked out after grouping, and only where a month has several files.
Effect: at 1 GB of input CPU 616 -> 335 s, shuffle 2.60 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 3261 -> 1390 s, shuffle 15.46 -> 6.78 GB, spill 7.09 -> 0.00 GB, read 5.16 -> 5.16 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 919 -> 470 MB; with hot keys, at 1 GB of input CPU 569 -> 433 s, shuffle 2.58 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -12,6 +12,7 @@ from meterline.months import Month
 from meterline.operators.cleaning import NOT_COMPARED, cleaning_audit, rule_counts
 from meterline.plans.facts import DEFAULT_MONTH
 from meterline.sources.tables import landed_month, landed_rows
+from meterline.streaming.jobs import row_prints
 
 
 def _audit(spark: SparkSession, tables_dir: str, feed: FeedSpec, month) -> DataFrame:
@@ -37,19 +38,21 @@ def fhv_cleaning_audit(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH
 def feed_repeats(raw: DataFrame, label: str) -> DataFrame:
     """Raw, distinct and repeated rows per landing file, and rows repeated across a month's files.
 
-    Rows are first collapsed per (file, content) with a partial aggregate; the
-    number of files holding each content within its file month then comes from
-    a second aggregation keyed by content, joined back. A content landed in
-    many copies is collapsed before either shuffle.
+    Rows are compared by two 64-bit hashes of their content, so whole rows are
+    never shuffled. They are first collapsed per (file, content) with a partial
+    aggregate; the number of files holding each content within its file month
+    then comes from a window over those. A content landed in many copies is
+    collapsed before either shuffle.
     """
-    compared = [c for c in raw.columns if c not in NOT_COMPARED]
-    content = F.struct(*[F.col(c) for c in compared]).alias("_row")
-    per_file = raw.groupBy(F.col("source_file"), content, file_month_start().alias("_month")).agg(F.count(F.lit(1)).alias("_n"))
+    content = ["print", "print2"]
+    rows = raw.select("source_file", *row_prints([c for c in raw.columns if c not in NOT_COMPARED]))
+    per_file = rows.groupBy("source_file", *content).agg(F.count(F.lit(1)).alias("_n"))
     files = raw.select("source_file").distinct().groupBy(file_month_start()).count()
     if files.where(F.col("count") > 1).isEmpty():  # one file a month: nothing can repeat across files
         shared = per_file.withColumn("_files", F.lit(1))
     else:
-        shared = per_file.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("_month", "_row")))
+        dated = per_file.withColumn("_month", file_month_start())
+        shared = dated.withColumn("_files", F.count(F.lit(1)).over(Window.partitionBy("_month", *content)))
     return shared.groupBy("source_file").agg(
         F.sum("_n").cast("bigint").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
