op7_lattice_dedup: send vectors only to the cells where some meet

Symptom: Finding near-duplicate embeddings moved 31 times the size of its input through shuffles and hashed every vector twice.
Evidence: Each vector went with all its 28 cells through two shuffles and two sorts, though only 0.44 of 1.44 million rows were in cells where vectors meet. Another pass hashed all vectors again just to count the cells.
Fix: The hashing step now returns cells and ids without vectors, and a window counts each cell. Cells without a meeting are dropped. The vectors are then joined to the rows that are left and shuffled to their cells once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 360 -> 247 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 2816 -> 909 s, shuffle 23.37 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.94 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 302 -> 170 MB; with hot keys, at 0.6 GB of input CPU 397 -> 344 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -24,7 +24,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.components import components
@@ -66,7 +66,7 @@ _ROOTS = np.array(
     ]
     + [signs for signs in product((0.5, -0.5), repeat=8) if sum(x < 0 for x in signs) % 2 == 0]
 )
-_CELLS = "cell long, own boolean, id long, print long, copies long, vector array<{}>"
+_CELLS = "cell long, own boolean, id long, print long"
 _LINKS = "id long, print long, links long, nearest long"
 
 
@@ -138,17 +138,18 @@ def _component_type(embeddings: DataFrame) -> str:
 
 
 def _links(classes: DataFrame, least_cosine: float, lattice: Lattice, seed: int) -> DataFrame:
-    """Per distinct vector and cell: rows linked there, and the smallest id they connect to."""
-    kind = classes.schema["vector"].dataType.elementType.simpleString()
-    hashed = classes.select("id", "print", "copies", "vector")
-    cells = hashed.mapInArrow(lambda b: _hash(b, lattice, seed), _CELLS.format(kind))
-    full = cells.groupBy("cell").count().where(F.col("count") > BLOCK_ROWS)
-    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK_ROWS), F.lit(1)).cast("int")
-    block = F.pmod(F.col("print"), F.col("blocks")).cast("int")
-    split = (
-        cells.join(full, "cell", "left")
-        .withColumn("blocks", blocks)
-        .withColumn("block", block)
+    """Per distinct vector and cell: rows linked there, and the smallest id they connect to.
+
+    In most cells no two vectors meet. So the cells are counted without the
+    vectors, which are then sent only to those where some are to be compared.
+    """
+    cells = classes.select("id", "print", "vector").mapInArrow(lambda b: _hash(b, lattice, seed), _CELLS)
+    cell = Window.partitionBy("cell")
+    counted = cells.withColumns({"rows": F.count("*").over(cell), "at_home": F.max("own").over(cell)})
+    meeting = (
+        counted.where(F.col("at_home") & (F.col("rows") > 1))
+        .withColumn("blocks", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int"))
+        .withColumn("block", F.pmod(F.col("print"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "cell",
@@ -158,13 +159,12 @@ def _links(classes: DataFrame, least_cosine: float, lattice: Lattice, seed: int)
             "own",
             "id",
             "print",
-            "copies",
-            "vector",
         )
     )
     together = ["cell", "low", "high"]
     return (
-        split.repartition(*together)
+        meeting.join(classes.select("id", "print", "copies", "vector"), ["id", "print"])
+        .repartition(*together)
         .sortWithinPartitions(*together)
         .mapInArrow(lambda b: _compare(b, least_cosine, lattice, seed), _LINKS)
     )
@@ -252,10 +252,10 @@ def _hash(batches: Iterator[pa.RecordBatch], lattice: Lattice, seed: int) -> Ite
                 per_row = cells.shape[1] * cells.shape[2]
                 own = np.zeros(cells.shape, bool)
                 own[:, :, 0] = True
-                kept = batch.take(pa.array(np.repeat(rows, per_row)))
+                known = batch.select(["id", "print"]).take(pa.array(np.repeat(rows, per_row)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cells.ravel()), pa.array(own.ravel()), *kept.columns],
-                    names=["cell", "own", *kept.schema.names],
+                    [pa.array(cells.ravel()), pa.array(own.ravel()), *known.columns],
+                    names=["cell", "own", *known.schema.names],
                 )
 
 

@@ -88,3 +88,13 @@ def test_odd_vectors_link_with_nothing(spark):
     linked = {row["vec_id"]: (row["n_links"], row["component_id"]) for row in found if row["n_links"]}
     assert linked == {7: (1, 7), 8: (1, 7)}
     assert lattice_dedup.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_vectors_are_hashed_once(spark):
+    random = np.random.default_rng(8)
+    vectors = random.normal(size=(200, 64))
+    rows = [(i, i, 1, vector.tolist()) for i, vector in enumerate([*vectors, vectors[0] * 1.1 + 0.001])]
+    classes = spark.createDataFrame(rows, "id long, print long, copies long, vector array<float>")
+    links = lattice_dedup._links(classes, 0.95, lattice_dedup.lattice_for(100_000, 0.95), 11)
+    assert links._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 2  # to hash and to compare
+    assert {(row["id"], row["links"], row["nearest"]) for row in links.collect() if row["links"]} == {(0, 1, 0), (200, 1, 0)}
