op7_lattice_dedup: compare the vectors of many cells at a time

Symptom: Comparing the vectors that meet in a cell took most of the Python time.
Evidence: In a profile on one thread, 78,000 small cells were each sliced, normalised and compared by themselves, and the cells of similar vectors were worked out again in 6,400 separate calls. This overhead took far longer than the cosines.
Fix: Vectors are now normalised, and the cells of similar ones worked out, for thousands of rows at once. Only the cosines are still taken cell by cell. A part never holds more than two blocks of vectors or one pair of blocks, as before, and pairs are checked 10,000 at a time, so that many similar vectors take less memory.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 360 -> 247 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 2816 -> 909 s, shuffle 23.37 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.94 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 302 -> 170 MB; with hot keys, at 0.6 GB of input CPU 397 -> 344 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -57,6 +57,8 @@ LARGEST_LATTICE = Lattice(points=3, width=1.6, tables=16, probes=12)
 HASHED_ROWS = 20_000
 #: Vectors of one cell that a task compares with each other or with as many others.
 BLOCK_ROWS = 2048
+#: Pairs of similar vectors whose cells are compared at a time.
+PAIRS_AT_ONCE = 10_000
 
 _ROOTS = np.array(
     [
@@ -259,79 +261,76 @@ def _hash(batches: Iterator[pa.RecordBatch], lattice: Lattice, seed: int) -> Ite
                 )
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each cell and pair of blocks, which arrive one after another; most cells without a pair are left out."""
-    rest: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = np.stack([batch.column(name).to_numpy() for name in ("cell", "low", "high")], axis=1)
-        starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1])
-        sizes = np.diff(starts, append=len(keys))
-        at_home = np.add.reduceat(batch.column("own").to_numpy(zero_copy_only=False).astype(np.int64), starts)
-        needed = (sizes > 1) & (at_home > 0)
-        needed[[0, -1]] = True  # these may go on in the batches before and after
-        for start, size in zip(starts[needed].tolist(), sizes[needed].tolist()):
-            key = tuple(keys[start])
-            if rest and key != last:
-                yield rest[0] if len(rest) == 1 else pa.concat_batches(rest)
-                rest = []
-            rest.append(batch.slice(start, size))
-            last = key
+def _starts(rows: pa.RecordBatch) -> np.ndarray:
+    """Where the rows of each cell and pair of blocks begin."""
+    keys = np.stack([rows.column(name).to_numpy() for name in ("cell", "low", "high")], axis=1)
+    return np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1])
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts that end where a cell or pair of blocks ends, each at most two blocks long or a single pair."""
+    most = 2 * BLOCK_ROWS
+    rest = None
+    for part in (batch.slice(start, most) for batch in batches for start in range(0, batch.num_rows, most)):
+        rows = pa.concat_batches([rest, part]) if rest else part
+        starts = _starts(rows)
+        begin = 0
+        while begin < starts[-1]:  # the last cell may go on in the next part
+            following = starts[starts > begin]
+            end = following[following <= begin + most].max(initial=following[0])
+            yield rows.slice(begin, end - begin)
+            begin = end
+        rest = rows.slice(begin)
     if rest:
-        yield pa.concat_batches(rest)
+        yield rest
 
 
 def _compare(
     batches: Iterator[pa.RecordBatch], least_cosine: float, lattice: Lattice, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    found: list[tuple[np.ndarray, ...]] = []
-    for group in _groups(batches):
-        if group.num_rows > 1:
-            for rows, vectors in _by_length(group.column("vector")):
-                same = group if len(rows) == group.num_rows else group.take(pa.array(rows))
-                found += _linked(same, _unit(vectors), least_cosine, lattice, seed)
-        if len(found) >= 1000:
-            yield _link_batch(found)
-            found = []
-    if found:
-        yield _link_batch(found)
-
-
-def _link_batch(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    columns = [pa.array(np.concatenate(parts)) for parts in zip(*found)]
-    return pa.RecordBatch.from_arrays(columns, names=["id", "print", "links", "nearest"])
+    for cells in _whole_cells(batches):
+        for rows, vectors in _by_length(cells.column("vector")):
+            same = cells if len(rows) == cells.num_rows else cells.take(pa.array(rows))
+            links = _linked(same, _unit(vectors), least_cosine, lattice, seed)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in links], names=["id", "print", "links", "nearest"])
+
+
+def _similar(units: np.ndarray, own: np.ndarray, starts: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar vectors in the same cell, the left one at home there."""
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(own)]):
+        here = start + np.flatnonzero(own[start:end])
+        if len(here) and end - start > 1:
+            a, b = np.nonzero(units[here] @ units[start:end].T >= least_cosine)
+            left.append(here[a])
+            right.append(start + b)
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _linked(
-    group: pa.RecordBatch, units: np.ndarray, least_cosine: float, lattice: Lattice, seed: int
-) -> list[tuple[np.ndarray, ...]]:
-    """Sums of the links that count in this cell; nothing if there are none."""
-    own = group.column("own").to_numpy(zero_copy_only=False)
-    here = np.flatnonzero(own)
-    close = units[here] @ units.T >= least_cosine
-    close[np.arange(len(here)), here] = False
-    if not close.any():
-        return []
-    block, ids, prints, copies = (group.column(name).to_numpy() for name in ("block", "id", "print", "copies"))
+    rows: pa.RecordBatch, units: np.ndarray, least_cosine: float, lattice: Lattice, seed: int
+) -> tuple[np.ndarray, ...] | None:
+    """Sums of the links that count in these cells; nothing if there are none."""
+    own = rows.column("own").to_numpy(zero_copy_only=False)
+    left, right = _similar(units, own, _starts(rows), least_cosine)
+    cell, low, high, block, ids, prints, copies = (
+        rows.column(name).to_numpy() for name in ("cell", "low", "high", "block", "id", "print", "copies")
+    )
     # A pair of two vectors at home here is seen from both; it is taken from the one further down.
-    places = np.arange(len(own))
-    close &= ~own[None, :] | (places[None, :] < here[:, None])
-    close &= prints[here][:, None] != prints[None, :]
-    if group.column("low")[0] != group.column("high")[0]:
-        close &= block[here][:, None] != block[None, :]
-    left, right = np.nonzero(close)
+    counts = (~own[right] | (right < left)) & (prints[left] != prints[right])
+    counts &= (low == high)[left] | (block[left] != block[right])
+    left, right = left[counts], right[counts]
     if not len(left):
-        return []
-    left = here[left]
+        return None
     involved, positions = np.unique(np.concatenate([left, right]), return_inverse=True)
     cells = lattice_cells(units[involved], lattice, seed)
     a, b = positions[: len(left)], positions[len(left) :]
-    first = _first_meeting(cells[a], cells[b]) == group.column("cell")[0].as_py()
+    parts = [slice(start, start + PAIRS_AT_ONCE) for start in range(0, len(left), PAIRS_AT_ONCE)]
+    first = np.concatenate([_first_meeting(cells[a[part]], cells[b[part]]) for part in parts]) == cell[left]
     left, right, a, b = left[first], right[first], a[first], b[first]
     if not len(left):
-        return []
+        return None
     links = np.zeros(len(involved), np.int64)
     np.add.at(links, a, copies[right])
     np.add.at(links, b, copies[left])
@@ -341,7 +340,8 @@ def _linked(
         np.minimum.at(nearest, a, before[b])
         np.minimum.at(nearest, b, before[a])
         if (nearest == before).all():
-            return [(ids[involved], prints[involved], links, nearest)]
+            linked = links > 0
+            return ids[involved][linked], prints[involved][linked], links[linked], nearest[linked]
 
 
 def _first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm.conftest import unite
 
@@ -97,4 +98,27 @@ def test_vectors_are_hashed_once(spark):
     classes = spark.createDataFrame(rows, "id long, print long, copies long, vector array<float>")
     links = lattice_dedup._links(classes, 0.95, lattice_dedup.lattice_for(100_000, 0.95), 11)
     assert links._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 2  # to hash and to compare
-    assert {(row["id"], row["links"], row["nearest"]) for row in links.collect() if row["links"]} == {(0, 1, 0), (200, 1, 0)}
+    assert {(row["id"], row["links"], row["nearest"]) for row in links.collect()} == {(0, 1, 0), (200, 1, 0)}
+
+
+@pytest.mark.parametrize("block_rows", [2048, 3])
+def test_cells_are_compared_many_at_a_time(monkeypatch, block_rows):
+    random = np.random.default_rng(9)
+    bases = random.normal(size=(200, 64))
+    bases /= np.linalg.norm(bases, axis=1)[:, None]
+    vectors = pa.array([vector.tolist() for base in bases for vector in (base, similar(random, base, 0.99))], pa.list_(pa.float32()))
+    numbers = pa.array(range(len(vectors)), pa.int64())
+    lattice = lattice_dedup.lattice_for(100_000, 0.95)
+    hashed = lattice_dedup._hash(iter([pa.record_batch([numbers, numbers, vectors], ["id", "print", "vector"])]), lattice, 11)
+    cells = pa.Table.from_batches(hashed).sort_by("cell")
+    zeros = np.zeros(len(cells), np.int32)
+    for name, column in {"low": zeros, "high": zeros, "block": zeros, "copies": zeros + 1, "vector": vectors.take(cells["id"].combine_chunks())}.items():
+        cells = cells.append_column(name, pa.array(column))
+
+    monkeypatch.setattr(lattice_dedup, "BLOCK_ROWS", block_rows)
+    calls, cells_of = [], lattice_dedup.lattice_cells
+    monkeypatch.setattr(lattice_dedup, "lattice_cells", lambda units, *rest: calls.append(len(units)) or cells_of(units, *rest))
+    batches = cells.combine_chunks().to_batches(max_chunksize=5000)
+    found = pa.Table.from_batches(lattice_dedup._compare(iter(batches), 0.95, lattice, 11)).sort_by("id")
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(i, i, 1, i - i % 2) for i in range(len(vectors))]
+    assert block_rows < 2048 or len(calls) <= 2 * len(batches)
