op7_lattice_dedup: set the number of tasks that count cells by the number of vectors

Symptom: With more vectors, a task that counts the rows of each cell held more memory than any task did when vectors were still sent to all cells.
Evidence: Over 410,256 vectors on local[6], Spark merged the small compressed rows into 7 tasks of 2.5 million rows, each sorting with 268 MB. The older plan peaked at 193 MB.
Fix: The cells are now dealt out to one task per half million rows, so the tasks grow in number and not in size.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 360 -> 247 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 2816 -> 909 s, shuffle 23.37 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.94 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 302 -> 170 MB; with hot keys, at 0.6 GB of input CPU 397 -> 344 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 71 -> 69 MB.

@@ -55,6 +55,8 @@ LATTICES = [
 LARGEST_LATTICE = Lattice(points=3, width=1.6, tables=16, probes=12)
 #: Rows of vectors and cells that a task makes at a time.
 HASHED_ROWS = 20_000
+#: Rows of cells, without their vectors, that a task puts in order to count them.
+COUNTED_ROWS = 500_000
 #: Vectors of one cell that a task compares with each other or with as many others.
 BLOCK_ROWS = 2048
 #: Pairs of similar vectors whose cells are compared at a time.
@@ -91,8 +93,9 @@ def near_duplicates(embeddings: DataFrame, least_cosine: float = 0.95, seed: int
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
         "distinct_vectors",
     )
-    lattice = lattice_for(classes.count(), least_cosine)
-    found = stored(_links(classes, least_cosine, lattice, seed), "vector_links")
+    vectors = classes.count()
+    lattice = lattice_for(vectors, least_cosine)
+    found = stored(_links(classes, vectors, least_cosine, lattice, seed), "vector_links")
     totals = found.groupBy("id", "print").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("nearest").alias("b")), "vector_components")
     described = (
@@ -139,15 +142,17 @@ def _component_type(embeddings: DataFrame) -> str:
     return "float" if embeddings.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
 
 
-def _links(classes: DataFrame, least_cosine: float, lattice: Lattice, seed: int) -> DataFrame:
+def _links(classes: DataFrame, vectors: int, least_cosine: float, lattice: Lattice, seed: int) -> DataFrame:
     """Per distinct vector and cell: rows linked there, and the smallest id they connect to.
 
     In most cells no two vectors meet. So the cells are counted without the
     vectors, which are then sent only to those where some are to be compared.
     """
     cells = classes.select("id", "print", "vector").mapInArrow(lambda b: _hash(b, lattice, seed), _CELLS)
+    # Rows this small compress well, so by their bytes alone too many would go to one task.
+    tasks = 1 + vectors * lattice.tables * (1 + lattice.probes) // COUNTED_ROWS
     cell = Window.partitionBy("cell")
-    counted = cells.withColumns({"rows": F.count("*").over(cell), "at_home": F.max("own").over(cell)})
+    counted = cells.repartition(tasks, "cell").withColumns({"rows": F.count("*").over(cell), "at_home": F.max("own").over(cell)})
     meeting = (
         counted.where(F.col("at_home") & (F.col("rows") > 1))
         .withColumn("blocks", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int"))

@@ -96,7 +96,7 @@ def test_vectors_are_hashed_once(spark):
     vectors = random.normal(size=(200, 64))
     rows = [(i, i, 1, vector.tolist()) for i, vector in enumerate([*vectors, vectors[0] * 1.1 + 0.001])]
     classes = spark.createDataFrame(rows, "id long, print long, copies long, vector array<float>")
-    links = lattice_dedup._links(classes, 0.95, lattice_dedup.lattice_for(100_000, 0.95), 11)
+    links = lattice_dedup._links(classes, len(rows), 0.95, lattice_dedup.lattice_for(100_000, 0.95), 11)
     assert links._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 2  # to hash and to compare
     assert {(row["id"], row["links"], row["nearest"]) for row in links.collect()} == {(0, 1, 0), (200, 1, 0)}
 
@@ -122,3 +122,10 @@ def test_cells_are_compared_many_at_a_time(monkeypatch, block_rows):
     found = pa.Table.from_batches(lattice_dedup._compare(iter(batches), 0.95, lattice, 11)).sort_by("id")
     assert [tuple(row.values()) for row in found.to_pylist()] == [(i, i, 1, i - i % 2) for i in range(len(vectors))]
     assert block_rows < 2048 or len(calls) <= 2 * len(batches)
+
+
+def test_more_vectors_are_counted_in_more_tasks(spark):
+    classes = spark.createDataFrame([], "id long, print long, copies long, vector array<float>")
+    for vectors, tasks in ((100_000, 6), (1_000_000, 57)):
+        links = lattice_dedup._links(classes, vectors, 0.95, lattice_dedup.lattice_for(100_000, 0.95), 11)
+        assert f", {tasks}), REPARTITION_BY_NUM" in links._jdf.queryExecution().executedPlan().toString()
